@@ -23,11 +23,27 @@ def snapshot_table(df: DataFrame, target: str) -> DataFrame:
 def write_csv(df: DataFrame, path: str, verify: bool = True) -> DataFrame:
     """Export ``df`` to a CSV folder with a header line per file and no index column.
 
+    Spaces are kept, an empty string is written as ``""`` and a null as ``\\N``,
+    so text survives the round trip exactly.
+
     Returns the folder read back with the same schema.  With ``verify`` the
     read-back rows are compared with ``df`` as multisets and a difference raises.
     """
-    df.write.mode("errorifexists").option("header", True).csv(path)
-    back = df.sparkSession.read.option("header", True).schema(df.schema).csv(path)
+    opts = {
+        "header": "true",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        "escape": '"',
+        "nullValue": "\\N",
+        "emptyValue": '""',
+    }
+    df.write.mode("errorifexists").options(**opts).csv(path)
+    back = (
+        df.sparkSession.read.options(**opts)
+        .options(multiLine="true", emptyValue="")
+        .schema(df.schema)
+        .csv(path)
+    )
     if verify:
         diff = back.exceptAll(df).limit(1).count() + df.exceptAll(back).limit(1).count()
         if diff:
