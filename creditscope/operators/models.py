@@ -162,15 +162,23 @@ def random_forest(
     feature: str,
     label: str,
     trees: int = 100,
-    max_depth: int = 12,
-    max_bins: int = 256,
+    max_depth: int = 10,
+    max_bins: int = 128,
     seed: int = 42,
 ):
-    """Random forest classifier of ``label`` on one numeric ``feature``, fitted on rows."""
+    """Random forest classifier of ``label`` on one numeric ``feature``, fitted on rows.
+
+    Every tree level is one pass over the training rows, so the rows are spread
+    over at least the session's default parallelism first; a large input that
+    already has more partitions is left as it is.
+    """
     data = df.select(
         array_to_vector(F.array(F.col(feature).cast("double"))).alias("features"),
         F.col(label).cast("double").alias("label"),
     )
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if data.rdd.getNumPartitions() < slots:
+        data = data.repartition(slots)
     rf = RandomForestClassifier(
         numTrees=trees,
         maxDepth=max_depth,
@@ -178,6 +186,8 @@ def random_forest(
         seed=seed,
         featureSubsetStrategy="all",
         minInstancesPerNode=1,
+        cacheNodeIds=True,
+        maxMemoryInMB=512,
     )
     return rf.fit(data)
 
@@ -291,6 +301,12 @@ def total_sum_of_squares(vectors: DataFrame, features: str = "features", weight:
     return float(sum(sums[f"q{i}"] - sums[f"s{i}"] ** 2 / n for i in range(dim)))
 
 
+def kmeans_cost(vectors: DataFrame, k: int, seed: int = 42, features: str = "features", weight: str = "w") -> float:
+    """Weighted within-cluster sum of squares of an MLlib k-means clustering (k-means|| start)."""
+    data = vectors.select(array_to_vector(F.col(features)).alias("_v"), F.col(weight))
+    return float(KMeans(k=k, seed=seed, featuresCol="_v", weightCol=weight).fit(data).summary.trainingCost)
+
+
 def kmeans_fit(
     vectors: DataFrame, k: int, seed: int = 42, features: str = "features", weight: str = "w", max_rounds: int = 100
 ) -> tuple[list[list[float]], float]:

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from creditscope.functions.flags import is_yes
 from creditscope.functions.tiers import AGE_BANDS, age_band, band_order
 from creditscope.operators.binning import with_quantile_bands
-from creditscope.operators.models import kmeans_fit, nearest, total_sum_of_squares
+from creditscope.operators.models import kmeans_cost, kmeans_fit, nearest, total_sum_of_squares
 from creditscope.operators.quantiles import drop_outliers, quartile_fences
-from creditscope.operators.sizing import materialize
+from creditscope.operators.sizing import join_small, materialize
 from creditscope.plans.common import FIRST, load, segment_order
 from creditscope.session import run_folder
 
@@ -50,30 +50,24 @@ def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _levels(df: DataFrame, col: str) -> list[str]:
-    """Distinct non-null values of a category column, in code-point order (a short list)."""
-    return [r[0] for r in df.where(F.col(col).isNotNull()).select(col).distinct().orderBy(col).collect()]
+def category_levels(df: DataFrame, cols: list[str]) -> dict[str, list[str]]:
+    """Distinct non-null values of each category column in code-point order, in one aggregate."""
+    row = df.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in cols]).first()
+    return {c: list(row[c]) for c in cols}
 
 
 def with_features(scored: DataFrame) -> DataFrame:
-    """Adds ``features``: total_score, then one 0/1 indicator per level except the first of each category."""
-    levels = {
-        "age_group": AGE_BANDS,
-        "job": _levels(scored, "job"),
-        "marital": _levels(scored, "marital"),
-        "education": _levels(scored, "education"),
-        "balance_category": BALANCE_CATEGORIES,
-    }
-    parts = [F.array(F.col("total_score").cast("double"))]
+    """Adds ``features``: total_score, then one 0/1 indicator per level except the first of each category.
+
+    Indicators are plain comparisons, so the whole vector is generated code.
+    """
+    levels = {"age_group": AGE_BANDS, "balance_category": BALANCE_CATEGORIES}
+    levels.update(category_levels(scored, ["job", "marital", "education"]))
+    parts = [F.col("total_score").cast("double")]
     for col in CATEGORY_COLUMNS:
-        lv = levels[col]
-        if len(lv) < 2:
-            continue
-        idx = F.coalesce(F.array_position(F.array(*[F.lit(v) for v in lv]), F.col(col)), F.lit(0)).cast("int")
-        parts.append(
-            F.transform(F.sequence(F.lit(2), F.lit(len(lv))), lambda i: F.when(i == idx, 1.0).otherwise(0.0))
-        )
-    return scored.withColumn("features", F.concat(*parts))
+        for level in levels[col][1:]:
+            parts.append(F.coalesce((F.col(col) == F.lit(level)).cast("double"), F.lit(0.0)))
+    return scored.withColumn("features", F.array(*parts))
 
 
 def customer_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,21 +81,24 @@ def _weighted_vectors(featured: DataFrame) -> DataFrame:
 
 def kmeans_elbow_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Within-cluster sum of squares for k = 1..10 (k = 1 is the total sum of squares)."""
-    vectors = _weighted_vectors(with_features(scored_customers(spark, data_dir)))
+    vectors = _weighted_vectors(with_features(materialize(scored_customers(spark, data_dir))))
     rows = [(1, total_sum_of_squares(vectors))]
     for k in range(2, 11):
-        _, cost = kmeans_fit(vectors, k, seed=42)
-        rows.append((k, cost))
+        rows.append((k, kmeans_cost(vectors, k, seed=42)))
     return spark.createDataFrame(rows, "k int, cost double")
 
 
 def segment_customers(spark: SparkSession, data_dir: str, k: int = 4) -> tuple[DataFrame, list[list[float]]]:
-    """Scored customers with ``cluster`` 0..k-1 numbered by ascending mean total_score, and the centres."""
-    featured = materialize(with_features(scored_customers(spark, data_dir)))
+    """Scored customers with ``cluster`` 0..k-1 numbered by ascending mean total_score, and the centres.
+
+    Clusters are assigned once per distinct vector and joined back to the rows.
+    """
+    featured = materialize(with_features(materialize(scored_customers(spark, data_dir))))
     vectors = _weighted_vectors(featured)
     centres, _ = kmeans_fit(vectors, k, seed=42)
     j, _ = nearest(F.col("features"), centres)
-    raw_assigned = featured.withColumn("_j", j)
+    assigned_vectors = materialize(vectors.select("features", j.alias("_j")))
+    raw_assigned = join_small(featured, assigned_vectors, on="features", how="inner")
     means = raw_assigned.groupBy("_j").agg(F.avg("total_score").alias("m")).collect()
     ranked = sorted(means, key=lambda r: (r["m"], r["_j"]))
     relabel = {int(r["_j"]): i for i, r in enumerate(ranked)}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -206,7 +207,9 @@ def default_forest_scoring(spark: SparkSession, data_dir: str, out_dir: str | No
     model = random_forest(rows.where(~is_test_row()), "balance", "is_default", trees=100)
     folder = out_dir or run_folder(spark, "default_forest_scoring")
     model.write().save(f"{folder}/model")
-    scored = forest_probability(model, rows.where(is_test_row()), "balance")
+    # Score with the saved model: it carries no training summary, so nothing session-bound is shipped to tasks.
+    saved = RandomForestClassificationModel.load(f"{folder}/model")
+    scored = forest_probability(saved, rows.where(is_test_row()), "balance")
     return scored.select("id", "balance", "is_default", "probability", "prediction")
 
 
