@@ -8,6 +8,7 @@ import pytest
 from creditscope.plans import cleaning, customers, oracles, risk, segments, thresholds, uptake
 from creditscope.streaming import jobs as streaming
 from tests.compare import assert_same_rows
+from tests.conftest import data_root
 
 MODULES = [cleaning, customers, risk, segments, thresholds, uptake, streaming]
 TABLES = ["bank_marketing", "bank_marketing_v2", "bank_marketing_v3"]
@@ -20,19 +21,25 @@ def job(name: str):
     raise LookupError(name)
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+def _duck(folder: str):
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def dataset(request):
+    folder = f"{data_root()}/{request.param}"
+    return folder, _duck(folder)
+
+
 @pytest.mark.parametrize("name", oracles.available())
-def test_job_matches_reference_sql(name, spark, sf001, duck):
+def test_job_matches_reference_sql(name, spark, dataset):
+    folder, duck = dataset
     result = duck.execute(oracles.reference_sql(name))
     want_cols = [d[0] for d in result.description]
     want = result.fetchall()
-    df = job(name)(spark, sf001)
+    df = job(name)(spark, folder)
     assert df.columns == want_cols
     assert_same_rows([tuple(r) for r in df.collect()], want)
