@@ -1,6 +1,6 @@
 """Column expressions shared by the operators."""
 
-from creditscope.functions.flags import flag, is_yes, norm_key
+from creditscope.functions.flags import flag, is_yes, norm_key, recode
 from creditscope.functions.tails import chi2_upper_tail, normal_two_sided
 from creditscope.functions.tiers import (
     AGE_BANDS,
@@ -21,6 +21,7 @@ __all__ = [
     "is_yes",
     "norm_key",
     "normal_two_sided",
+    "recode",
     "tier4_order",
     "tier6_order",
 ]

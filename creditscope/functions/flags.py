@@ -29,3 +29,10 @@ def flag(c: Column | str, keep_null: bool = False) -> Column:
 def norm_key(c: Column | str) -> Column:
     """Grouping key compared as text, trimmed and lower-cased; null stays null."""
     return F.lower(F.trim(_col(c).cast("string")))
+
+
+def recode(c: Column | str, mapping: dict, keep_unmapped: bool = True) -> Column:
+    """Map values through ``mapping``; unmapped values are kept (``replace``) or become null (``map``)."""
+    table = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
+    mapped = F.try_element_at(table, _col(c))
+    return F.coalesce(mapped, _col(c)) if keep_unmapped else mapped

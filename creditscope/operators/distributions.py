@@ -29,6 +29,25 @@ def histogram(df: DataFrame, col: str, bins: int, by: str, levels: list) -> Data
     )
 
 
+def auto_bin_count(df: DataFrame, col: str) -> DataFrame:
+    """One row: the automatic equal-width bin count, the narrower of Sturges and Freedman-Diaconis widths.
+
+    Sturges' width is range / (log2 n + 1); Freedman-Diaconis' is 2 IQR n^(-1/3).
+    The count is ceil(range / width), at least 1.
+    """
+    x = F.col(col).cast("double")
+    s = df.where(F.col(col).isNotNull()).agg(
+        F.count(F.lit(1)).alias("n"), F.min(x).alias("a"), F.max(x).alias("b"),
+        F.percentile(x, [0.25, 0.75]).alias("q"),
+    )
+    rng = F.col("b") - F.col("a")
+    sturges = rng / (F.log2(F.col("n")) + 1)
+    fd = F.lit(2.0) * (F.col("q")[1] - F.col("q")[0]) * F.pow(F.col("n").cast("double"), F.lit(-1.0 / 3))
+    width = F.when(fd > 0, F.least(sturges, fd)).otherwise(sturges)
+    bins = F.when(rng > 0, F.greatest(F.ceil(rng / width), F.lit(1))).otherwise(F.lit(1))
+    return s.select(bins.cast("int").alias("bins"))
+
+
 def kde(df: DataFrame, col: str, by: str, grid: int = 200) -> DataFrame:
     """Gaussian kernel density per group on ``grid`` points from min - 3h to max + 3h.
 

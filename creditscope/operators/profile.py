@@ -177,3 +177,8 @@ def describe(df: DataFrame, cols: list[str], by: list[str] | None = None) -> Dat
             )
         )
     return wide.select(*by, F.inline(F.array(*structs)))
+
+
+def preview(df: DataFrame, order: list[str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows by ``order`` (a top-n, planned as TakeOrderedAndProject)."""
+    return df.orderBy(*order).limit(n)

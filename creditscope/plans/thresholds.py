@@ -298,3 +298,22 @@ def threshold_discovery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
+
+
+def forest_score_profile_by_bin(spark: SparkSession, data_dir: str, empty_value: float = 0.0) -> DataFrame:
+    """Mean forest probability per 100-wide balance bin over (-1700, 500] of the test rows.
+
+    Empty bins keep their count of 0 and get ``empty_value`` as their mean, as
+    the probability chart of the threshold study draws them.
+    """
+    scores = _forest_scores(spark, data_dir).withColumn("bin", fixed_step_bin(F.col("balance"), -1700, 500, 100))
+    per_bin = scores.where(F.col("bin").isNotNull()).groupBy("bin").agg(
+        F.count(F.lit(1)).alias("clients"), F.avg("probability").alias("mean_probability")
+    )
+    bins = fixed_step_bins(spark, -1700, 500, 100)
+    out = bins.join(per_bin, on="bin", how="left")
+    return out.select(
+        "bin", "lo", "hi",
+        F.coalesce(F.col("clients"), F.lit(0)).cast("long").alias("clients"),
+        F.coalesce(F.col("mean_probability"), F.lit(empty_value)).alias("mean_probability"),
+    )

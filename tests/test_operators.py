@@ -268,3 +268,22 @@ def test_kmeans_costs_on_points(spark):
     assert total_sum_of_squares(vectors) == pytest.approx(104.0)
     _, cost = kmeans_fit(vectors, 2, seed=1)
     assert cost == pytest.approx(4.0)
+
+
+def test_recode_replace_and_map(spark):
+    from creditscope.functions.flags import recode
+
+    df = spark.createDataFrame([("married",), ("single",), ("other",), (None,)], "m string")
+    mapping = {"married": "casado", "single": "soltero"}
+    kept = [r[0] for r in df.select(recode("m", mapping, True)).collect()]
+    mapped = [r[0] for r in df.select(recode("m", mapping, False)).collect()]
+    assert kept == ["casado", "soltero", "other", None]
+    assert mapped == ["casado", "soltero", None, None]
+
+
+def test_auto_bin_count_takes_narrower_width(spark):
+    from creditscope.operators.distributions import auto_bin_count
+
+    df = ints(spark, list(range(1, 101)))
+    # Sturges: 99 / (log2 100 + 1) = 12.9; Freedman-Diaconis: 2 * 49.5 / 100^(1/3) = 21.3.
+    assert auto_bin_count(df, "x").first().bins == 8
