@@ -8,21 +8,25 @@ are collapsed first and weighted, which gives the identical fit:
 * the tree's split search needs only class counts per distinct value;
 * k-means on weighted distinct vectors has the same objective.
 
-The forest is fitted on rows, because its bootstrap draws rows.
+* the forest's bootstrap is drawn per (tree, value, class) as Poisson(count),
+  the distribution of per-row Poisson(1) draws, and its unpruned trees grow
+  on the weighted distinct values.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import RandomForestClassifier
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from creditscope.functions.tails import normal_two_sided
 from creditscope.operators.ordered import running_totals
-from creditscope.operators.sizing import materialize
+from creditscope.operators.sizing import join_small, materialize
 
 Z_975 = 1.959964
 
@@ -157,54 +161,150 @@ def tree_thresholds(df: DataFrame, feature: str, label: str, max_depth: int = 3)
     return df.sparkSession.createDataFrame(node_rows, schema)
 
 
-def random_forest(
-    df: DataFrame,
+@F.pandas_udf(LongType())
+def _poisson_counts(counts: pd.Series, keys: pd.Series) -> pd.Series:
+    """Poisson(c) draws for a batch, seeded from the batch's first key so reruns draw the same."""
+    seed = int(keys.iloc[0]) & 0x7FFFFFFFFFFFFFFF if len(keys) else 0
+    rng = np.random.default_rng([seed, len(counts)])
+    return pd.Series(rng.poisson(counts.to_numpy(dtype="float64")), dtype="int64")
+
+
+def bagged_forest(
+    train: DataFrame,
     feature: str,
     label: str,
+    score: DataFrame | None = None,
     trees: int = 100,
     max_depth: int = 10,
-    max_bins: int = 128,
     seed: int = 42,
-):
-    """Random forest classifier of ``label`` on one numeric ``feature``, fitted on rows.
-
-    Every tree level is one pass over the training rows, so the rows are spread
-    over at least the session's default parallelism first; a large input that
-    already has more partitions is left as it is.
+    folder: str | None = None,
+    bootstrap: bool = True,
+) -> DataFrame:
+    """Random forest of unpruned Gini trees on one numeric feature; returns (feature, probability).
+
+    Each tree sees a bootstrap sample of the training rows.  Rows collapse to
+    (value, class, count) and each tree draws Poisson(count) copies per group,
+    which has the same distribution as drawing every row with Poisson(1)
+    weight.  All trees then grow together, level by level: a node with two or
+    more distinct values and both classes splits at the midpoint between
+    adjacent values that minimises the weighted Gini impurity of its children
+    (ties to the lowest threshold), up to ``max_depth``.  The forest's
+    probability at a value is the mean over trees of its leaf's class-1
+    fraction.  Values of ``score`` that never occur in training descend the
+    trees with weight 0, so every value to be scored gets a probability.
+
+    When ``folder`` is given the splits and leaf values (the fitted model) are
+    written there.  ``bootstrap=False`` gives every tree all rows once, so each
+    tree is the exact Gini tree of the training rows.
     """
-    data = df.select(
-        array_to_vector(F.array(F.col(feature).cast("double"))).alias("features"),
-        F.col(label).cast("double").alias("label"),
+    x = F.col(feature).cast("double")
+    counts = materialize(
+        train.where(F.col(feature).isNotNull() & F.col(label).isNotNull())
+        .groupBy(x.alias("x"), F.col(label).cast("int").alias("y"))
+        .agg(F.count(F.lit(1)).alias("c"))
     )
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if data.rdd.getNumPartitions() < slots:
-        data = data.repartition(slots)
-    rf = RandomForestClassifier(
-        numTrees=trees,
-        maxDepth=max_depth,
-        maxBins=max_bins,
-        seed=seed,
-        featureSubsetStrategy="all",
-        minInstancesPerNode=1,
-        cacheNodeIds=True,
-        maxMemoryInMB=512,
+    tree = F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("t")
+    draws = counts.select(tree, "x", "y", "c")
+    if bootstrap:
+        draws = draws.withColumn(
+            "w", _poisson_counts(F.col("c"), F.xxhash64(F.lit(seed), F.col("t"), F.col("x"), F.col("y")))
+        )
+    else:
+        draws = draws.withColumn("w", F.col("c"))
+    weights = draws.groupBy("t", "x").agg(
+        F.sum("w").alias("n"), F.sum(F.col("w") * F.col("y")).alias("pos")
     )
-    return rf.fit(data)
-
-
-def forest_probability(model, df: DataFrame, feature: str) -> DataFrame:
-    """``df`` with ``probability`` of class 1 and ``prediction`` = probability > 0.5.
-
-    Scoring is a narrow map over rows; equal feature values get equal scores.
-    """
-    scored = model.transform(df.withColumn("features", array_to_vector(F.array(F.col(feature).cast("double")))))
-    prob = vector_to_array(F.col("probability"))[1]
-    return scored.select(
-        *df.columns,
-        prob.alias("_p"),
-    ).withColumnRenamed("_p", "probability").withColumn(
-        "prediction", F.when(F.col("probability") > 0.5, F.lit(1)).otherwise(F.lit(0)).cast("tinyint")
+    points = counts.select("x")
+    if score is not None:
+        points = points.unionByName(score.where(F.col(feature).isNotNull()).select(x.alias("x")))
+    points = points.distinct().select(tree, "x")
+    live = materialize(
+        points.join(weights, on=["t", "x"], how="left").select(
+            "t", "x",
+            F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+            F.coalesce(F.col("pos"), F.lit(0)).cast("long").alias("pos"),
+            F.lit(1).cast("long").alias("node"),
+        )
     )
+    w_node = Window.partitionBy("t", "node")
+    w_sorted = Window.partitionBy("t", "node").orderBy("x")
+    leaf_parts: list[DataFrame] = []
+    split_parts: list[DataFrame] = []
+    for depth in range(max_depth + 1):
+        # One pass per level: node totals, running class counts and the next value come from windows
+        # over (tree, node), which hold at most the distinct feature values each.
+        weighted = live.where(F.col("n") > 0)
+        tn = F.sum("n").over(w_node)
+        tp = F.sum("pos").over(w_node)
+        nl = F.sum("n").over(w_sorted.rowsBetween(Window.unboundedPreceding, 0)).cast("double")
+        pl = F.sum("pos").over(w_sorted.rowsBetween(Window.unboundedPreceding, 0)).cast("double")
+        rows = weighted.select(
+            "t", "node", "x", tn.alias("tn"), tp.alias("tp"), nl.alias("nl"), pl.alias("pl"),
+            F.lead("x").over(w_sorted).alias("next_x"),
+        )
+        nr = F.col("tn") - F.col("nl")
+        pr = F.col("tp") - F.col("pl")
+        gain = (F.col("pl") * F.col("pl") + (F.col("nl") - F.col("pl")) ** 2) / F.col("nl") + (
+            pr * pr + (nr - pr) * (nr - pr)
+        ) / nr
+        eligible = F.col("next_x").isNotNull() & (F.col("tp") > 0) & (F.col("tp") < F.col("tn")) & F.lit(depth < max_depth)
+        order = F.when(eligible, F.struct((-gain).alias("g"), F.col("x").alias("v"))).otherwise(
+            F.struct(F.lit(float("inf")).alias("g"), F.lit(float("inf")).alias("v"))
+        )
+        nodes = materialize(
+            rows.groupBy("t", "node").agg(
+                F.first("tn").alias("tn"),
+                F.first("tp").alias("tp"),
+                F.min_by(F.when(eligible, (F.col("x") + F.col("next_x")) / 2), order).alias("threshold"),
+            )
+        )
+        routed = materialize(join_small(live, nodes, on=["t", "node"], how="inner"))
+        leaf_parts.append(
+            routed.where(F.col("threshold").isNull()).select("t", "node", "x", (F.col("tp") / F.col("tn")).alias("value"))
+        )
+        split_parts.append(nodes.where(F.col("threshold").isNotNull()).select("t", "node", "threshold"))
+        live = routed.where(F.col("threshold").isNotNull()).select(
+            "t", "x", "n", "pos",
+            (F.col("node") * 2 + F.when(F.col("x") > F.col("threshold"), F.lit(1)).otherwise(F.lit(0))).alias("node"),
+        )
+        if nodes.where(F.col("threshold").isNotNull()).limit(1).count() == 0:
+            break
+    leaf_rows = leaf_parts[0]
+    for part in leaf_parts[1:]:
+        leaf_rows = leaf_rows.unionByName(part)
+    leaf_rows = materialize(leaf_rows)
+    if folder is not None:
+        model_splits = split_parts[0]
+        for part in split_parts[1:]:
+            model_splits = model_splits.unionByName(part)
+        model_splits.write.mode("errorifexists").parquet(f"{folder}/splits")
+        leaf_rows.select("t", "node", "value").distinct().write.mode("errorifexists").parquet(f"{folder}/leaves")
+    return leaf_rows.groupBy(F.col("x").alias(feature)).agg((F.sum("value") / F.lit(trees)).alias("probability"))
+
+
+def forest_scores(model_folder: str, df: DataFrame, feature: str, trees: int = 100, max_depth: int = 10) -> DataFrame:
+    """Score ``df`` with a forest written by ``bagged_forest``: ``probability`` per row.
+
+    Each distinct value descends every tree by joining the split table level by
+    level; rows are then joined back by value.
+    """
+    spark = df.sparkSession
+    splits = spark.read.parquet(f"{model_folder}/splits")
+    leaves = spark.read.parquet(f"{model_folder}/leaves")
+    x = F.col(feature).cast("double")
+    pts = df.where(F.col(feature).isNotNull()).select(x.alias("x")).distinct()
+    pts = materialize(pts.select(F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("t"), "x", F.lit(1).cast("long").alias("node")))
+    for _ in range(max_depth):
+        stepped = pts.join(splits, on=["t", "node"], how="left").select(
+            "t", "x",
+            F.when(F.col("threshold").isNull(), F.col("node"))
+            .otherwise(F.col("node") * 2 + F.when(F.col("x") > F.col("threshold"), F.lit(1)).otherwise(F.lit(0)))
+            .alias("node"),
+        )
+        pts = materialize(stepped)
+    valued = pts.join(leaves, on=["t", "node"], how="inner")
+    probs = valued.groupBy(F.col("x").alias("_value")).agg((F.sum("value") / F.lit(trees)).alias("probability"))
+    return df.join(probs, x == probs["_value"], "left").drop("_value")
 
 
 def classification_report(df: DataFrame, label: str, prediction: str) -> DataFrame:

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditscope.operators.sizing import join_small, materialize
+
 
 def _bucket_count(df: DataFrame) -> int:
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -33,7 +35,8 @@ def running_totals(
     """Add ``cum_<c>`` (inclusive running sum) and ``before_<c>`` (exclusive) for each column in ``sums``.
 
     Order is ``key`` ascending (numeric), then ``tiebreak``; totals restart for
-    each combination of ``by``.  Rows with equal ``key`` and ``tiebreak`` get a
+    each combination of ``by``.  With ``buckets=1`` each ``by`` group is one
+    window partition, for groups already bounded in size.  Rows with equal ``key`` and ``tiebreak`` get a
     deterministic but arbitrary order among themselves, so collapse them first.
     """
     by = by or []
@@ -63,15 +66,23 @@ def running_totals(
     for c in sums:
         local = local.withColumn(f"_in_{c}", F.sum(c).over(w))
 
+    if n == 1:
+        out = local
+        for c in sums:
+            out = out.withColumn(f"cum_{c}", F.col(f"_in_{c}"))
+            out = out.withColumn(f"before_{c}", F.col(f"cum_{c}") - F.col(c))
+        return out.drop("_bucket", *[f"_in_{c}" for c in sums])
     totals = bucketed.groupBy(*by, "_bucket").agg(*[F.sum(c).alias(f"_tot_{c}") for c in sums])
     wb = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *by,
-        "_bucket",
-        *[F.coalesce(F.sum(f"_tot_{c}").over(wb), F.lit(0)).alias(f"_off_{c}") for c in sums],
+    offsets = materialize(
+        totals.select(
+            *by,
+            "_bucket",
+            *[F.coalesce(F.sum(f"_tot_{c}").over(wb), F.lit(0)).alias(f"_off_{c}") for c in sums],
+        )
     )
-    # At most 256 buckets per group: a bounded, broadcastable side.
-    out = local.join(F.broadcast(offsets), on=[*by, "_bucket"], how="left")
+    # One row per (group, bucket): broadcast only when it measures small.
+    out = join_small(local, offsets, on=[*by, "_bucket"], how="left")
     for c in sums:
         out = out.withColumn(f"cum_{c}", F.col(f"_off_{c}") + F.col(f"_in_{c}"))
         out = out.withColumn(f"before_{c}", F.col(f"cum_{c}") - F.col(c))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,14 +11,13 @@ from creditscope.operators.distributions import box_stats
 from creditscope.operators.models import (
     classification_report,
     cumulative_gain,
-    forest_probability,
-    random_forest,
+    bagged_forest,
     tree_thresholds,
 )
 from creditscope.operators.profile import describe
 from creditscope.operators.quantiles import approx_quantiles, drop_outliers, quartile_fences
 from creditscope.operators.rates import outcome_counts, pct_change_scan, rate_by_bin, tier_summary
-from creditscope.operators.sizing import materialize
+from creditscope.operators.sizing import join_small, materialize
 from creditscope.operators.stat_tests import change_point, dunn_test, kruskal_wallis, two_proportion_z
 from creditscope.plans.common import THIRD, balances_with_default, is_test_row, load
 from creditscope.session import run_folder
@@ -201,16 +199,19 @@ def approx_distinct_balances_by_job(spark: SparkSession, data_dir: str) -> DataF
 def default_forest_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """100-tree random forest on balance over the training rows; probability and class per test row.
 
-    The fitted model is saved for later scoring.
+    The fitted model (split and leaf tables) is saved in the run folder, and
+    ``creditscope.operators.models.forest_scores`` scores later rows with it.
     """
     rows = _rows(spark, data_dir, "id").withColumn("is_default", F.col("is_default").cast("tinyint"))
-    model = random_forest(rows.where(~is_test_row()), "balance", "is_default", trees=100)
+    test = rows.where(is_test_row())
     folder = out_dir or run_folder(spark, "default_forest_scoring")
-    model.write().save(f"{folder}/model")
-    # Score with the saved model: it carries no training summary, so nothing session-bound is shipped to tasks.
-    saved = RandomForestClassificationModel.load(f"{folder}/model")
-    scored = forest_probability(saved, rows.where(is_test_row()), "balance")
-    return scored.select("id", "balance", "is_default", "probability", "prediction")
+    probs = bagged_forest(
+        rows.where(~is_test_row()), "balance", "is_default", score=test, trees=100, folder=f"{folder}/model"
+    )
+    by_balance = probs.select(F.col("balance").cast("int").alias("balance"), "probability")
+    scored = join_small(test, materialize(by_balance), on="balance", how="inner")
+    prediction = F.when(F.col("probability") > 0.5, F.lit(1)).otherwise(F.lit(0)).cast("tinyint")
+    return scored.select("id", "balance", "is_default", "probability", prediction.alias("prediction"))
 
 
 def _forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ def spark() -> SparkSession:
         .appName("creditscope-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "6g")
         .config("spark.sql.session.timeZone", "UTC")
     )
     session = builder.getOrCreate()

@@ -65,3 +65,47 @@ def test_logit_slope_is_negative_on_balance(spark, sf0001):
 @pytest.mark.parametrize("job", ["forest_classification_report", "forest_cumulative_gain", "forest_probability_change_point", "forest_score_rank_test_by_bin"])
 def test_forest_consumers_run(job, spark, sf0001):
     assert getattr(thresholds, job)(spark, sf0001).count() >= 0
+
+
+def _gini_tree_probability(points, depth, max_depth):
+    """Brute-force exact Gini tree: class-1 fraction of the leaf each value falls in."""
+    values = sorted({x for x, _ in points})
+    n = len(points)
+    pos = sum(y for _, y in points)
+    leaf = {x: pos / n for x in values}
+    if depth >= max_depth or len(values) < 2 or pos in (0, n):
+        return leaf
+    best = None
+    for a, b in zip(values, values[1:]):
+        left = [y for x, y in points if x <= a]
+        right = [y for x, y in points if x > a]
+        score = sum(left) ** 2 / len(left) + (len(left) - sum(left)) ** 2 / len(left)
+        score += sum(right) ** 2 / len(right) + (len(right) - sum(right)) ** 2 / len(right)
+        if best is None or score > best[0] + 1e-12:
+            best = (score, (a + b) / 2)
+    cut = best[1]
+    out = _gini_tree_probability([p for p in points if p[0] <= cut], depth + 1, max_depth)
+    out.update(_gini_tree_probability([p for p in points if p[0] > cut], depth + 1, max_depth))
+    return out
+
+
+def test_forest_without_bootstrap_is_the_exact_gini_tree(spark, tmp_path):
+    from creditscope.operators.models import bagged_forest, forest_scores
+
+    # Small made-up rows: repeated values, mixed classes at one value, a null feature and a null label.
+    rows = [(1, 0), (1, 0), (2, 0), (3, 1), (3, 0), (5, 1), (5, 1), (7, 0), (8, 1), (8, 1), (9, 1), (None, 1), (4, None)]
+    train = spark.createDataFrame(rows, "x int, y int")
+    score = spark.createDataFrame([(6,), (0,), (10,), (None,)], "x int")
+    probs = bagged_forest(train, "x", "y", score=score, trees=3, max_depth=2, bootstrap=False, folder=str(tmp_path / "m"))
+    got = {r.x: r.probability for r in probs.collect()}
+    points = [(x, y) for x, y in rows if x is not None and y is not None]
+    tree = _gini_tree_probability(points, 0, 2)
+    for x, p in tree.items():
+        assert got[x] == pytest.approx(p)
+    # Unseen values take the leaf their value descends to.
+    assert set(got) == {1, 2, 3, 5, 7, 8, 9, 6, 0, 10}
+    assert got[0] == pytest.approx(tree[1]) and got[10] == pytest.approx(tree[9])
+    rescored = {r.x: r.probability for r in forest_scores(str(tmp_path / "m"), score, "x", trees=3, max_depth=2).collect()}
+    assert rescored[None] is None
+    for x in (0, 6, 10):
+        assert rescored[x] == pytest.approx(got[x])
