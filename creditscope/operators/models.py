@@ -26,7 +26,7 @@ from pyspark.sql.types import LongType
 
 from creditscope.functions.tails import normal_two_sided
 from creditscope.operators.ordered import running_totals
-from creditscope.operators.sizing import join_small, materialize
+from creditscope.operators.sizing import DEFAULT_BROADCAST_BYTES, join_small, materialize
 
 Z_975 = 1.959964
 
@@ -226,13 +226,17 @@ def bagged_forest(
             F.lit(1).cast("long").alias("node"),
         )
     )
+    parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     w_node = Window.partitionBy("t", "node")
     w_sorted = Window.partitionBy("t", "node").orderBy("x")
     leaf_parts: list[DataFrame] = []
     split_parts: list[DataFrame] = []
     for depth in range(max_depth + 1):
         # One pass per level: node totals, running class counts and the next value come from windows
-        # over (tree, node), which hold at most the distinct feature values each.
+        # over (tree, node), which hold at most the distinct feature values each.  The level is spread
+        # over the session's shuffle partitions by (tree, node) so the windows, the node aggregate and
+        # the routing reuse one shuffle instead of collapsing onto a few coalesced tasks.
+        live = live.repartition(parts, "t", "node")
         weighted = live.where(F.col("n") > 0)
         tn = F.sum("n").over(w_node)
         tp = F.sum("pos").over(w_node)
@@ -251,23 +255,27 @@ def bagged_forest(
         order = F.when(eligible, F.struct((-gain).alias("g"), F.col("x").alias("v"))).otherwise(
             F.struct(F.lit(float("inf")).alias("g"), F.lit(float("inf")).alias("v"))
         )
-        nodes = materialize(
-            rows.groupBy("t", "node").agg(
-                F.first("tn").alias("tn"),
-                F.first("tp").alias("tp"),
-                F.min_by(F.when(eligible, (F.col("x") + F.col("next_x")) / 2), order).alias("threshold"),
-            )
+        nodes = rows.groupBy("t", "node").agg(
+            F.first("tn").alias("tn"),
+            F.first("tp").alias("tp"),
+            F.min_by(F.when(eligible, (F.col("x") + F.col("next_x")) / 2), order).alias("threshold"),
         )
-        routed = materialize(join_small(live, nodes, on=["t", "node"], how="inner"))
+        # A level holds at most trees * 2^depth nodes, so the node table has a size bound known
+        # before it is computed; broadcast it within that bound, measure it beyond.
+        if trees * 2**depth * 64 <= DEFAULT_BROADCAST_BYTES:
+            routed = materialize(live.join(F.broadcast(nodes), on=["t", "node"], how="inner"))
+        else:
+            routed = materialize(join_small(live, materialize(nodes), on=["t", "node"], how="inner"))
         leaf_parts.append(
             routed.where(F.col("threshold").isNull()).select("t", "node", "x", (F.col("tp") / F.col("tn")).alias("value"))
         )
-        split_parts.append(nodes.where(F.col("threshold").isNotNull()).select("t", "node", "threshold"))
-        live = routed.where(F.col("threshold").isNotNull()).select(
+        splitting = routed.where(F.col("threshold").isNotNull())
+        split_parts.append(splitting.select("t", "node", "threshold").distinct())
+        live = splitting.select(
             "t", "x", "n", "pos",
             (F.col("node") * 2 + F.when(F.col("x") > F.col("threshold"), F.lit(1)).otherwise(F.lit(0))).alias("node"),
         )
-        if nodes.where(F.col("threshold").isNotNull()).limit(1).count() == 0:
+        if splitting.limit(1).count() == 0:
             break
     leaf_rows = leaf_parts[0]
     for part in leaf_parts[1:]:
