@@ -79,22 +79,32 @@ def _weighted_vectors(featured: DataFrame) -> DataFrame:
     return materialize(featured.groupBy("features").agg(F.count(F.lit(1)).cast("double").alias("w")))
 
 
-def kmeans_elbow_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Within-cluster sum of squares for k = 1..10 (k = 1 is the total sum of squares)."""
-    vectors = _weighted_vectors(with_features(materialize(scored_customers(spark, data_dir))))
+def _elbow_costs(spark: SparkSession, vectors: DataFrame) -> DataFrame:
     rows = [(1, total_sum_of_squares(vectors))]
     for k in range(2, 11):
         rows.append((k, kmeans_cost(vectors, k, seed=42)))
     return spark.createDataFrame(rows, "k int, cost double")
 
 
-def segment_customers(spark: SparkSession, data_dir: str, k: int = 4) -> tuple[DataFrame, list[list[float]]]:
+def kmeans_elbow_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Within-cluster sum of squares for k = 1..10 (k = 1 is the total sum of squares)."""
+    return _elbow_costs(spark, _weighted_vectors(with_features(materialize(scored_customers(spark, data_dir)))))
+
+
+def _featured_customers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    featured = materialize(with_features(materialize(scored_customers(spark, data_dir))))
+    return featured, _weighted_vectors(featured)
+
+
+def segment_customers(
+    spark: SparkSession, data_dir: str, k: int = 4, prepared: tuple[DataFrame, DataFrame] | None = None
+) -> tuple[DataFrame, list[list[float]]]:
     """Scored customers with ``cluster`` 0..k-1 numbered by ascending mean total_score, and the centres.
 
     Clusters are assigned once per distinct vector and joined back to the rows.
+    ``prepared`` passes featured rows and weighted vectors already built.
     """
-    featured = materialize(with_features(materialize(scored_customers(spark, data_dir))))
-    vectors = _weighted_vectors(featured)
+    featured, vectors = prepared or _featured_customers(spark, data_dir)
     centres, _ = kmeans_fit(vectors, k, seed=42)
     j, _ = nearest(F.col("features"), centres)
     assigned_vectors = materialize(vectors.select("features", j.alias("_j")))
@@ -195,10 +205,11 @@ def customer_value_segmentation(spark: SparkSession, data_dir: str) -> DataFrame
     segment's composition to one run folder and returns the cluster profile.
     """
     folder = run_folder(spark, "customer_value_segmentation")
-    assigned, centres = segment_customers(spark, data_dir, 4)
+    prepared = _featured_customers(spark, data_dir)
+    assigned, centres = segment_customers(spark, data_dir, 4, prepared)
     assigned = materialize(assigned)
     assigned.select("id", "total_score", "cluster").write.parquet(f"{folder}/segments")
-    kmeans_elbow_costs(spark, data_dir).write.parquet(f"{folder}/elbow")
+    _elbow_costs(spark, prepared[1]).write.parquet(f"{folder}/elbow")
     composition(assigned, ["age_group", "marital", "education", "job"]).write.parquet(f"{folder}/top_composition")
     profile_clusters(assigned).write.parquet(f"{folder}/profile")
     return spark.read.parquet(f"{folder}/profile")
