@@ -30,7 +30,7 @@ def _small_parts(match: Column) -> Column:
 
 def _card_number(match: Column) -> Column:
     digits = _digits(match)
-    return (F.length(digits) <= 19) & F.luhn_check(digits)
+    return (F.length(digits) <= 19) & F.call_function("luhn_check", digits)
 
 
 def _phone_length(match: Column) -> Column:
