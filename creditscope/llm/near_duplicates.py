@@ -87,17 +87,22 @@ def _least_overlap(a: Column, b: Column, percent: int) -> Column:
 
 
 def _may_link(x: str, y: str, percent: int) -> Column:
-    """Whether the sizes, the places of the shared n-gram and the ranges allow enough overlap."""
+    """Whether the sizes of both sets and the places of the shared n-gram allow enough overlap."""
     c = lambda name: F.col(name)
-    need = _least_overlap(c(f"{x}.n"), c(f"{y}.n"), percent)
     rest = F.least(c(f"{x}.n") - c(f"{x}.at"), c(f"{y}.n") - c(f"{y}.at"))
-    common = F.aggregate(F.zip_with(f"{x}.ranges", f"{y}.ranges", lambda a, b: F.least(a, b)), F.lit(0), lambda s, v: s + v)
-    return (rest >= need) & (common >= need)
+    return rest >= _least_overlap(c(f"{x}.n"), c(f"{y}.n"), percent)
+
+
+def _in_range(pairs: DataFrame, ranges: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs (a, b) whose n-gram counts in each range of fingerprints allow enough overlap."""
+    both = pairs.distinct().join(ranges.toDF("a", "n_a", "in_a"), "a").join(ranges.toDF("b", "n_b", "in_b"), "b")
+    common = F.aggregate(F.zip_with("in_a", "in_b", lambda x, y: F.least(x, y)), F.lit(0), lambda s, v: s + v)
+    return both.where(common >= _least_overlap(F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of keys whose whole sets overlap enough."""
-    pairs = materialize(pairs.distinct())
+    pairs = materialize(pairs)
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(wanted, "key", "left_semi")
     sets = _map_sets(texts, "key", "text", words, "shingles array<long>", lambda s: (s.view(np.int64),))
@@ -127,18 +132,19 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
         return len(s), s[first].view(np.int64), ranges
 
     prefixes = _map_sets(docs, key, text, words, "n int, prefix array<long>, ranges array<int>", rarest)
-    prefixes = prefixes.join(nodes.select(F.col("node").alias("key")), "key", "left_semi")
-    postings = prefixes.select(F.posexplode("prefix").alias("at", "shingle"), "key", "n", "ranges")
+    prefixes = materialize(prefixes.join(nodes.select(F.col("node").alias("key")), "key", "left_semi"))
+    ranges = prefixes.select("key", "n", "ranges")
+    postings = prefixes.select(F.posexplode("prefix").alias("at", "shingle"), "key", "n")
     shared = postings.groupBy("shingle").agg(F.count("*").alias("sharing")).where("sharing > 1").select("shingle")
     postings = materialize(postings.join(shared, "shingle"))
 
     # One partner for each node and prefix: the one whose shared n-gram comes first in its set, of similar size.
     size_class = F.floor(F.log("n") / np.log(100 / percent))
     classed = postings.withColumn("class", size_class)
-    hub = classed.groupBy("shingle", "class").agg(F.min(F.struct("at", "key", "n", "ranges")).alias("y"))
+    hub = classed.groupBy("shingle", "class").agg(F.min(F.struct("at", "key", "n")).alias("y"))
     near = classed.alias("x").join(hub, ["shingle", "class"]).where((F.col("x.key") != F.col("y.key")) & _may_link("x", "y", percent))
     pair = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-    links = materialize(_verified(near.select(*pair("x.key", "y.key")), docs, key, text, words, percent))
+    links = materialize(_verified(_in_range(near.select(*pair("x.key", "y.key")), ranges, percent), docs, key, text, words, percent))
 
     # Whatever shares a prefix and is not connected yet.
     labels = component_labels(links, "a", "b")
@@ -150,7 +156,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
     x, y = apart.where("label <> main").alias("x"), apart.alias("y")
     once = (F.col("y.label") == F.col("y.main")) | (F.col("x.key") < F.col("y.key"))
     open_ = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.label") != F.col("y.label")) & once & _may_link("x", "y", percent))
-    more = _verified(open_.select(*pair("x.key", "y.key")), docs, key, text, words, percent)
+    more = _verified(_in_range(open_.select(*pair("x.key", "y.key")), ranges, percent), docs, key, text, words, percent)
     labels = component_labels(links.union(more), "a", "b")
 
     placed = sets.join(nodes, "same", "left").join(labels, "node", "left")
