@@ -24,12 +24,12 @@ from pyspark.sql import types as T
 
 from creditscope.llm.components import component_labels
 from creditscope.llm.corpus import hashed_ngrams, hashed_words, read_table, slices
-from creditscope.operators.sizing import materialize
+from creditscope.operators.sizing import join_small, materialize
 
 #: Bits of an n-gram's fingerprint that select its counter; rare n-grams are told from frequent ones by it.
 COUNTER_BITS = 18
 #: Ranges of fingerprints whose n-grams are counted for each set.
-RANGES = 16
+RANGES = 256
 
 
 def shingle_sets(texts: list[str], words: int) -> list[np.ndarray]:
@@ -93,20 +93,29 @@ def _may_link(x: str, y: str, percent: int) -> Column:
     return rest >= _least_overlap(c(f"{x}.n"), c(f"{y}.n"), percent)
 
 
-def _in_range(pairs: DataFrame, ranges: DataFrame, percent: int) -> DataFrame:
-    """The distinct pairs (a, b) whose n-gram counts in each range of fingerprints allow enough overlap."""
-    both = pairs.distinct().join(ranges.toDF("a", "n_a", "in_a"), "a").join(ranges.toDF("b", "n_b", "in_b"), "b")
-    common = F.aggregate(F.zip_with("in_a", "in_b", lambda x, y: F.least(x, y)), F.lit(0), lambda s, v: s + v)
-    return both.where(common >= _least_overlap(F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
+def _range_counts(s: np.ndarray) -> tuple:
+    return len(s), np.bincount((s & np.uint64(RANGES - 1)).astype(np.int64), minlength=RANGES)
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of keys whose whole sets overlap enough."""
-    pairs = materialize(pairs)
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(wanted, "key", "left_semi")
-    sets = _map_sets(texts, "key", "text", words, "shingles array<long>", lambda s: (s.view(np.int64),))
-    sets = materialize(sets)
+    """The distinct pairs (a, b) of keys whose whole sets overlap enough.
+
+    N-gram counts in ranges of fingerprints rule out most false pairs before
+    the sets themselves meet.
+    """
+
+    def sets_of(pairs: DataFrame, schema: str, make) -> DataFrame:
+        wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
+        texts = join_small(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), wanted, "key", "left_semi")
+        return materialize(_map_sets(texts, "key", "text", words, schema, make))
+
+    pairs = materialize(pairs.distinct())
+    counts = sets_of(pairs, "n int, ranges array<int>", _range_counts)
+    both = pairs.join(counts.toDF("a", "n_a", "in_a"), "a").join(counts.toDF("b", "n_b", "in_b"), "b")
+    common = F.aggregate(F.zip_with("in_a", "in_b", lambda x, y: F.least(x, y)), F.lit(0), lambda s, v: s + v)
+    pairs = materialize(both.where(common >= _least_overlap(F.col("n_a"), F.col("n_b"), percent)).select("a", "b"))
+
+    sets = sets_of(pairs, "shingles array<long>", lambda s: (s.view(np.int64),))
     both = pairs.join(sets.toDF("a", "in_a"), "a").join(sets.toDF("b", "in_b"), "b")
     shared = F.size(F.array_intersect("in_a", "in_b"))
     return both.where(shared * 100 >= percent * (F.size("in_a") + F.size("in_b") - shared)).select("a", "b")
@@ -128,12 +137,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
         places = (s >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
         longest = len(s) + 1 - -(-percent * len(s) // 100) if len(s) else 0
         first = np.lexsort((s, counts.value[places]))[:longest]
-        ranges = np.bincount((s & np.uint64(RANGES - 1)).astype(np.int64), minlength=RANGES)
-        return len(s), s[first].view(np.int64), ranges
+        return len(s), s[first].view(np.int64)
 
-    prefixes = _map_sets(docs, key, text, words, "n int, prefix array<long>, ranges array<int>", rarest)
+    prefixes = _map_sets(docs, key, text, words, "n int, prefix array<long>", rarest)
     prefixes = materialize(prefixes.join(nodes.select(F.col("node").alias("key")), "key", "left_semi"))
-    ranges = prefixes.select("key", "n", "ranges")
     postings = prefixes.select(F.posexplode("prefix").alias("at", "shingle"), "key", "n")
     shared = postings.groupBy("shingle").agg(F.count("*").alias("sharing")).where("sharing > 1").select("shingle")
     postings = materialize(postings.join(shared, "shingle"))
@@ -144,7 +151,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
     hub = classed.groupBy("shingle", "class").agg(F.min(F.struct("at", "key", "n")).alias("y"))
     near = classed.alias("x").join(hub, ["shingle", "class"]).where((F.col("x.key") != F.col("y.key")) & _may_link("x", "y", percent))
     pair = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-    links = materialize(_verified(_in_range(near.select(*pair("x.key", "y.key")), ranges, percent), docs, key, text, words, percent))
+    links = materialize(_verified(near.select(*pair("x.key", "y.key")), docs, key, text, words, percent))
 
     # Whatever shares a prefix and is not connected yet.
     labels = component_labels(links, "a", "b")
@@ -156,7 +163,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
     x, y = apart.where("label <> main").alias("x"), apart.alias("y")
     once = (F.col("y.label") == F.col("y.main")) | (F.col("x.key") < F.col("y.key"))
     open_ = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.label") != F.col("y.label")) & once & _may_link("x", "y", percent))
-    more = _verified(_in_range(open_.select(*pair("x.key", "y.key")), ranges, percent), docs, key, text, words, percent)
+    more = _verified(open_.select(*pair("x.key", "y.key")), docs, key, text, words, percent)
     labels = component_labels(links.union(more), "a", "b")
 
     placed = sets.join(nodes, "same", "left").join(labels, "node", "left")
