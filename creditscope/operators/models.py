@@ -9,12 +9,14 @@ are collapsed first and weighted, which gives the identical fit:
 * k-means on weighted distinct vectors has the same objective.
 
 * the forest's bootstrap is drawn per (tree, value, class) as Poisson(count),
-  the distribution of per-row Poisson(1) draws, and its unpruned trees grow
-  on the weighted distinct values.
+  the distribution of per-row Poisson(1) draws, and its unpruned trees are
+  read off the weighted distinct values.
 """
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
@@ -26,7 +28,7 @@ from pyspark.sql.types import LongType
 
 from creditscope.functions.tails import normal_two_sided
 from creditscope.operators.ordered import running_totals
-from creditscope.operators.sizing import DEFAULT_BROADCAST_BYTES, join_small, materialize
+from creditscope.operators.sizing import join_small, materialize
 
 Z_975 = 1.959964
 
@@ -162,11 +164,43 @@ def tree_thresholds(df: DataFrame, feature: str, label: str, max_depth: int = 3)
 
 
 @F.pandas_udf(LongType())
-def _poisson_counts(counts: pd.Series, keys: pd.Series) -> pd.Series:
-    """Poisson(c) draws for a batch, seeded from the batch's first key so reruns draw the same."""
-    seed = int(keys.iloc[0]) & 0x7FFFFFFFFFFFFFFF if len(keys) else 0
-    rng = np.random.default_rng([seed, len(counts)])
-    return pd.Series(rng.poisson(counts.to_numpy(dtype="float64")), dtype="int64")
+def _poisson_counts(counts: pd.Series, uniform: pd.Series) -> pd.Series:
+    """The Poisson quantile of each uniform number, for a mean of ``counts``.
+
+    Means above 64 use the normal quantile with a correction for skew.
+    """
+    mean, u = counts.to_numpy(np.float64), uniform.to_numpy()
+    out = np.zeros(len(mean), np.int64)
+    small = mean <= 64
+    chance = np.exp(-mean[small])
+    reached, k = chance.copy(), 0
+    open_ = u[small] > reached
+    while open_.any() and k < 256:
+        k += 1
+        chance = chance * mean[small] / k
+        reached += chance
+        out[np.flatnonzero(small)[open_]] = k
+        open_ &= u[small] > reached
+    z = np.array([NormalDist().inv_cdf(min(max(v, 1e-15), 1 - 1e-15)) for v in u[~small]])
+    out[~small] = np.maximum(0, np.rint(mean[~small] + np.sqrt(mean[~small]) * z + (z**2 - 1) / 6))
+    return pd.Series(out)
+
+
+def _nearest_shares(values: DataFrame, points: DataFrame, trees: int) -> DataFrame:
+    """``x`` and ``probability`` for each ``x`` of ``points``: the mean over trees of the nearest value's share.
+
+    ``values`` holds the values in each tree's sample (t, x, share).  A point
+    halfway between two of them belongs to the lower one.  The windows hold one
+    row per distinct value of a tree, however many rows the table has.
+    """
+    asked = points.select("x", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("t"))
+    both = values.select("t", "x", "share").unionByName(asked.withColumn("share", F.lit(None).cast("double")))
+    known = F.when(F.col("share").isNotNull(), F.struct("x", "share"))
+    up, down = Window.partitionBy("t").orderBy("x"), Window.partitionBy("t").orderBy(F.col("x").desc())
+    both = both.withColumn("low", F.last(known, ignorenulls=True).over(up)).withColumn("high", F.last(known, ignorenulls=True).over(down))
+    is_low = F.col("high").isNull() | (F.col("x") - F.col("low.x") <= F.col("high.x") - F.col("x"))
+    share = F.when(is_low, F.col("low.share")).otherwise(F.col("high.share"))
+    return both.where(F.col("share").isNull()).groupBy("x").agg(F.avg(share).alias("probability"))
 
 
 def bagged_forest(
@@ -175,27 +209,26 @@ def bagged_forest(
     label: str,
     score: DataFrame | None = None,
     trees: int = 100,
-    max_depth: int = 10,
     seed: int = 42,
     folder: str | None = None,
     bootstrap: bool = True,
 ) -> DataFrame:
     """Random forest of unpruned Gini trees on one numeric feature; returns (feature, probability).
 
-    Each tree sees a bootstrap sample of the training rows.  Rows collapse to
+    Each tree sees a bootstrap sample of the training rows: rows collapse to
     (value, class, count) and each tree draws Poisson(count) copies per group,
     which has the same distribution as drawing every row with Poisson(1)
-    weight.  All trees then grow together, level by level: a node with two or
-    more distinct values and both classes splits at the midpoint between
-    adjacent values that minimises the weighted Gini impurity of its children
-    (ties to the lowest threshold), up to ``max_depth``.  The forest's
-    probability at a value is the mean over trees of its leaf's class-1
-    fraction.  Values of ``score`` that never occur in training descend the
-    trees with weight 0, so every value to be scored gets a probability.
-
-    When ``folder`` is given the splits and leaf values (the fitted model) are
-    written there.  ``bootstrap=False`` gives every tree all rows once, so each
-    tree is the exact Gini tree of the training rows.
+    weight.  A draw depends on the seed, tree, value and class alone, not on the
+    partitioning.
+
+    A tree without a depth limit on one feature ends in leaves that each hold
+    one value of its sample, or several of the same pure class, and it cuts
+    halfway between neighbours.  So its answer at any value is the class-1 share
+    of the nearest value in the sample, and no tree has to be grown.  Trees with
+    an empty sample do not count.
+
+    When ``folder`` is given the model (tree, value, share) is written there.
+    ``bootstrap=False`` gives every tree all rows once.
     """
     x = F.col(feature).cast("double")
     counts = materialize(
@@ -203,116 +236,26 @@ def bagged_forest(
         .groupBy(x.alias("x"), F.col(label).cast("int").alias("y"))
         .agg(F.count(F.lit(1)).alias("c"))
     )
-    tree = F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("t")
-    draws = counts.select(tree, "x", "y", "c")
-    if bootstrap:
-        draws = draws.withColumn(
-            "w", _poisson_counts(F.col("c"), F.xxhash64(F.lit(seed), F.col("t"), F.col("x"), F.col("y")))
-        )
-    else:
-        draws = draws.withColumn("w", F.col("c"))
-    weights = draws.groupBy("t", "x").agg(
-        F.sum("w").alias("n"), F.sum(F.col("w") * F.col("y")).alias("pos")
-    )
+    draws = counts.select(F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("t"), "x", "y", "c")
+    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "t", "x", "y"), 11) / F.lit(2.0**53)
+    draws = draws.withColumn("w", _poisson_counts("c", uniform) if bootstrap else F.col("c"))
+    values = draws.groupBy("t", "x").agg(F.sum("w").alias("n"), (F.sum(F.col("w") * F.col("y"))).alias("pos"))
+    values = materialize(values.where("n > 0").select("t", "x", (F.col("pos") / F.col("n")).alias("share")))
+    if folder is not None:
+        values.write.mode("errorifexists").parquet(f"{folder}/values")
     points = counts.select("x")
     if score is not None:
         points = points.unionByName(score.where(F.col(feature).isNotNull()).select(x.alias("x")))
-    points = points.distinct().select(tree, "x")
-    live = materialize(
-        points.join(weights, on=["t", "x"], how="left").select(
-            "t", "x",
-            F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
-            F.coalesce(F.col("pos"), F.lit(0)).cast("long").alias("pos"),
-            F.lit(1).cast("long").alias("node"),
-        )
-    )
-    parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    w_node = Window.partitionBy("t", "node")
-    w_sorted = Window.partitionBy("t", "node").orderBy("x")
-    leaf_parts: list[DataFrame] = []
-    split_parts: list[DataFrame] = []
-    for depth in range(max_depth + 1):
-        # One pass per level: node totals, running class counts and the next value come from windows
-        # over (tree, node), which hold at most the distinct feature values each.  The level is spread
-        # over the session's shuffle partitions by (tree, node) so the windows, the node aggregate and
-        # the routing reuse one shuffle instead of collapsing onto a few coalesced tasks.
-        live = live.repartition(parts, "t", "node")
-        weighted = live.where(F.col("n") > 0)
-        tn = F.sum("n").over(w_node)
-        tp = F.sum("pos").over(w_node)
-        nl = F.sum("n").over(w_sorted.rowsBetween(Window.unboundedPreceding, 0)).cast("double")
-        pl = F.sum("pos").over(w_sorted.rowsBetween(Window.unboundedPreceding, 0)).cast("double")
-        rows = weighted.select(
-            "t", "node", "x", tn.alias("tn"), tp.alias("tp"), nl.alias("nl"), pl.alias("pl"),
-            F.lead("x").over(w_sorted).alias("next_x"),
-        )
-        nr = F.col("tn") - F.col("nl")
-        pr = F.col("tp") - F.col("pl")
-        gain = (F.col("pl") * F.col("pl") + (F.col("nl") - F.col("pl")) ** 2) / F.col("nl") + (
-            pr * pr + (nr - pr) * (nr - pr)
-        ) / nr
-        eligible = F.col("next_x").isNotNull() & (F.col("tp") > 0) & (F.col("tp") < F.col("tn")) & F.lit(depth < max_depth)
-        order = F.when(eligible, F.struct((-gain).alias("g"), F.col("x").alias("v"))).otherwise(
-            F.struct(F.lit(float("inf")).alias("g"), F.lit(float("inf")).alias("v"))
-        )
-        nodes = rows.groupBy("t", "node").agg(
-            F.first("tn").alias("tn"),
-            F.first("tp").alias("tp"),
-            F.min_by(F.when(eligible, (F.col("x") + F.col("next_x")) / 2), order).alias("threshold"),
-        )
-        # A level holds at most trees * 2^depth nodes, so the node table has a size bound known
-        # before it is computed; broadcast it within that bound, measure it beyond.
-        if trees * 2**depth * 64 <= DEFAULT_BROADCAST_BYTES:
-            routed = materialize(live.join(F.broadcast(nodes), on=["t", "node"], how="inner"))
-        else:
-            routed = materialize(join_small(live, materialize(nodes), on=["t", "node"], how="inner"))
-        leaf_parts.append(
-            routed.where(F.col("threshold").isNull()).select("t", "node", "x", (F.col("tp") / F.col("tn")).alias("value"))
-        )
-        splitting = routed.where(F.col("threshold").isNotNull())
-        split_parts.append(splitting.select("t", "node", "threshold").distinct())
-        live = splitting.select(
-            "t", "x", "n", "pos",
-            (F.col("node") * 2 + F.when(F.col("x") > F.col("threshold"), F.lit(1)).otherwise(F.lit(0))).alias("node"),
-        )
-        if splitting.limit(1).count() == 0:
-            break
-    leaf_rows = leaf_parts[0]
-    for part in leaf_parts[1:]:
-        leaf_rows = leaf_rows.unionByName(part)
-    leaf_rows = materialize(leaf_rows)
-    if folder is not None:
-        model_splits = split_parts[0]
-        for part in split_parts[1:]:
-            model_splits = model_splits.unionByName(part)
-        model_splits.write.mode("errorifexists").parquet(f"{folder}/splits")
-        leaf_rows.select("t", "node", "value").distinct().write.mode("errorifexists").parquet(f"{folder}/leaves")
-    return leaf_rows.groupBy(F.col("x").alias(feature)).agg((F.sum("value") / F.lit(trees)).alias("probability"))
-
+    return _nearest_shares(values, points.distinct(), trees).withColumnRenamed("x", feature)
 
-def forest_scores(model_folder: str, df: DataFrame, feature: str, trees: int = 100, max_depth: int = 10) -> DataFrame:
-    """Score ``df`` with a forest written by ``bagged_forest``: ``probability`` per row.
 
-    Each distinct value descends every tree by joining the split table level by
-    level; rows are then joined back by value.
-    """
-    spark = df.sparkSession
-    splits = spark.read.parquet(f"{model_folder}/splits")
-    leaves = spark.read.parquet(f"{model_folder}/leaves")
+def forest_scores(model_folder: str, df: DataFrame, feature: str, trees: int = 100) -> DataFrame:
+    """Score ``df`` with a forest written by ``bagged_forest``: ``probability`` per row, null for a null feature."""
+    values = df.sparkSession.read.parquet(f"{model_folder}/values")
     x = F.col(feature).cast("double")
-    pts = df.where(F.col(feature).isNotNull()).select(x.alias("x")).distinct()
-    pts = materialize(pts.select(F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("t"), "x", F.lit(1).cast("long").alias("node")))
-    for _ in range(max_depth):
-        stepped = pts.join(splits, on=["t", "node"], how="left").select(
-            "t", "x",
-            F.when(F.col("threshold").isNull(), F.col("node"))
-            .otherwise(F.col("node") * 2 + F.when(F.col("x") > F.col("threshold"), F.lit(1)).otherwise(F.lit(0)))
-            .alias("node"),
-        )
-        pts = materialize(stepped)
-    valued = pts.join(leaves, on=["t", "node"], how="inner")
-    probs = valued.groupBy(F.col("x").alias("_value")).agg((F.sum("value") / F.lit(trees)).alias("probability"))
-    return df.join(probs, x == probs["_value"], "left").drop("_value")
+    points = df.where(F.col(feature).isNotNull()).select(x.alias("x")).distinct()
+    probs = _nearest_shares(values, points, trees).withColumnRenamed("x", "_value")
+    return join_small(df.withColumn("_value", x), materialize(probs), on="_value", how="left").drop("_value")
 
 
 def classification_report(df: DataFrame, label: str, prediction: str) -> DataFrame:

@@ -78,19 +78,27 @@ def _write_report(spark: SparkSession, folder: str, name: str, df: DataFrame) ->
     df.write.mode("errorifexists").parquet(f"{folder}/{name}")
 
 
+def fillable_nulls(filled: DataFrame, raw: DataFrame, step: FillStep) -> int:
+    """Rows of ``filled`` that still lack the value of ``step`` although ``raw`` has a donor for their group."""
+    groups = materialize(donors(raw, step).select(*[F.col(f"_k{i}").alias(k) for i, k in enumerate(step.by)]))
+    missing = filled.where(F.col(step.column).isNull()).select(*step.by)
+    return join_small(missing, groups, on=list(step.by), how="left_semi").count()
+
+
 def run_recipe(
     spark: SparkSession,
     raw: DataFrame,
     steps: list[FillStep],
     table: str,
     remove_copies: bool = False,
-    checks: dict[str, str] | None = None,
+    complete: FillStep | None = None,
     run_id: str | None = None,
 ) -> tuple[DataFrame, dict]:
     """Fill, convert flags and publish ``table`` as a new version; returns (published rows, report).
 
-    ``checks`` maps a fill label to the condition that its fill must leave no
-    fillable null; the version is committed only when every such count is 0.
+    ``complete`` names a fill that must leave no fillable null: the version is
+    committed only if no row still lacks the value although its group has a
+    donor.  Rows without a group, such as a null job, do not hold it back.
     """
     run_id = run_id or new_run_id()
     folder = run_folder(spark, table, run_id)
@@ -108,14 +116,15 @@ def run_recipe(
     final = to_flags(filled.observe(obs, *metrics).drop(*markers))
     report: dict = {"run_id": run_id, "folder": folder}
 
-    def commit_ok() -> bool:
+    def commit_ok(path: str) -> bool:
         values = obs.get
         report["fills"] = {k: v for k, v in values.items() if not k.startswith("nulls_after__")}
         report["nulls_after"] = {k.removeprefix("nulls_after__"): v for k, v in values.items() if k.startswith("nulls_after__")}
+        report["fillable_left"] = 0 if complete is None else fillable_nulls(spark.read.parquet(path), raw, complete)
         spark.createDataFrame([(json.dumps(report),)], "report string").coalesce(1).write.mode(
             "errorifexists"
         ).text(f"{folder}/report")
-        return all(report["nulls_after"].get(c, 0) == 0 for c in (checks or {}).values()) or not checks
+        return report["fillable_left"] == 0
 
     written = write_version(final, tables_root(spark), table, run_id, before_commit=commit_ok)
     if written is None:
@@ -145,7 +154,7 @@ def clean_third_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "bank_marketing_v3_clean", run_id)
     snapshot_table(raw, f"{folder}/backup")
     key_check(raw, "id").write.mode("errorifexists").parquet(f"{folder}/key_check")
-    out, _ = run_recipe(spark, raw, THIRD_RECIPE, "bank_marketing_v3_clean", run_id=run_id)
+    out, _ = run_recipe(spark, raw, THIRD_RECIPE, "bank_marketing_v3_clean", complete=THIRD_RECIPE[1], run_id=run_id)
     return out
 
 
@@ -183,7 +192,7 @@ def publish_marital_fill_checked(spark: SparkSession, data_dir: str) -> DataFram
     ).select(*raw.columns)
     values: dict = {}
 
-    def passes() -> bool:
+    def passes(path: str) -> bool:
         values.update(obs.get)
         return values["fillable_left"] == 0
 

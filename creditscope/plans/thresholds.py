@@ -199,7 +199,7 @@ def approx_distinct_balances_by_job(spark: SparkSession, data_dir: str) -> DataF
 def default_forest_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """100-tree random forest on balance over the training rows; probability and class per test row.
 
-    The fitted model (split and leaf tables) is saved in the run folder, and
+    The fitted model (the values of each tree's sample) is saved in the run folder, and
     ``creditscope.operators.models.forest_scores`` scores later rows with it.
     """
     rows = _rows(spark, data_dir, "id").withColumn("is_default", F.col("is_default").cast("tinyint"))

@@ -5,15 +5,16 @@ Layout under ``root/name``::
     data/v00001-<run id>/   Parquet files of version 1 as one run wrote them
     _log/v00001/            one-line JSON commit record pointing at that folder
 
-A version exists once its commit record exists.  The record is written with
-``errorifexists``, so two writers cannot both commit the same number, and a run
-stopped before its commit leaves no version: rerunning it commits the same
-version number again, with the same content when the job is deterministic.
+A version exists once its commit record is complete.  The record is written with
+``errorifexists``, so a second writer of the same number stops.  A run stopped
+before or while it commits leaves no version: rerunning it commits the same
+number again, beside the incomplete record (``_log/v00001-2/``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,13 +54,13 @@ def write_version(
     root: str,
     name: str,
     run_id: str | None = None,
-    before_commit: Callable[[], bool] | None = None,
+    before_commit: Callable[[str], bool] | None = None,
 ) -> tuple[int, str] | None:
     """Write ``df`` as the next version of ``root/name`` and commit it.
 
     Returns (version, data path).  The data is written before the commit
-    record, so readers never see a partial version.  ``before_commit`` runs
-    after the data is written (for example to read metrics observed during the
+    record, so readers never see a partial version.  ``before_commit`` gets
+    the path of the written data (for example to read metrics observed during the
     write); when it returns False nothing is committed, the previous version
     stays current and None is returned.
     """
@@ -69,11 +70,19 @@ def write_version(
     version = 1 if found is None else found[0] + 1
     path = f"{root}/{name}/data/v{version:05d}-{run_id}"
     df.write.mode("errorifexists").parquet(path)
-    if before_commit is not None and not before_commit():
+    if before_commit is not None and not before_commit(path):
         return None
     rows = spark.read.parquet(path).count()
     record = spark.createDataFrame(
         [(version, path, rows, run_id)], "version int, path string, rows bigint, run_id string"
     )
-    record.coalesce(1).write.mode("errorifexists").json(f"{root}/{name}/_log/v{version:05d}")
+    for attempt in count(1):
+        place = f"{root}/{name}/_log/v{version:05d}" + (f"-{attempt}" if attempt > 1 else "")
+        try:
+            record.coalesce(1).write.mode("errorifexists").json(place)
+            break
+        except AnalysisException:
+            now = current_version(spark, root, name)
+            if now is not None and now[0] >= version:
+                raise
     return version, path

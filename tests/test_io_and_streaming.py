@@ -46,7 +46,7 @@ def test_versions_commit_in_order_and_keep_old(spark):
 def test_failed_check_keeps_previous_version(spark):
     root = fresh()
     write_version(spark.range(3), root, "t")
-    assert write_version(spark.range(9), root, "t", before_commit=lambda: False) is None
+    assert write_version(spark.range(9), root, "t", before_commit=lambda path: False) is None
     assert current_version(spark, root, "t")[0] == 1
     assert read_current(spark, root, "t").count() == 3
     # A stopped run leaves no version: the next run commits the same number.
@@ -109,3 +109,22 @@ def test_streaming_bin_rates_equal_batch(spark, v2, split_copy):
     )
     got = {r.bin: (r.clients, r.defaulters) for r in out.collect()}
     assert got == {r.bin: (r.clients, r.d) for r in want.collect()}
+
+
+def test_a_run_stopped_while_committing_can_be_repeated(spark, tmp_path):
+    root = str(tmp_path)
+    (tmp_path / "t" / "_log" / "v00001" / "_temporary").mkdir(parents=True)
+    assert current_version(spark, root, "t") is None
+    assert write_version(spark.range(3), root, "t")[0] == 1
+    assert read_current(spark, root, "t").count() == 3
+    assert write_version(spark.range(4), root, "t")[0] == 2
+
+
+def test_recipe_is_published_only_if_no_fillable_null_is_left(spark):
+    from creditscope.operators.impute import FillStep
+    from creditscope.plans.cleaning import fillable_nulls
+
+    step = FillStep("marital", ("job",), "mode")
+    raw = spark.createDataFrame([("a", "single"), ("a", None), ("b", None), (None, None)], "job string, marital string")
+    assert fillable_nulls(raw, raw, step) == 1
+    assert fillable_nulls(raw.where("job is distinct from 'a' or marital is not null"), raw, step) == 0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,50 +64,54 @@ def test_logit_slope_is_negative_on_balance(spark, sf0001):
     assert 0 <= table["balance"].pseudo_r2 <= 1
 
 
-@pytest.mark.parametrize("job", ["forest_classification_report", "forest_cumulative_gain", "forest_probability_change_point", "forest_score_rank_test_by_bin"])
-def test_forest_consumers_run(job, spark, sf0001):
-    assert getattr(thresholds, job)(spark, sf0001).count() >= 0
+def test_forest_report_and_gain_agree_with_the_scored_rows(spark, sf0001):
+    scored = thresholds.default_forest_scoring(spark, sf0001).toPandas()
+    report = {r.row_name: r for r in thresholds.forest_classification_report(spark, sf0001).collect()}
+    right = ((scored.prediction == 1) & (scored.is_default == 1)).sum()
+    assert report["1"].support == scored.is_default.sum()
+    assert report["1"].recall == pytest.approx(right / scored.is_default.sum())
+    assert thresholds.forest_cumulative_gain(spark, sf0001).count() > 0
+    assert thresholds.forest_probability_change_point(spark, sf0001).count() == 1
+    tests = thresholds.forest_score_rank_test_by_bin(spark, sf0001).toPandas()
+    assert (tests.test == "kruskal_wallis").sum() == 1 and tests.p_value.dropna().between(0, 1).all()
 
 
-def _gini_tree_probability(points, depth, max_depth):
-    """Brute-force exact Gini tree: class-1 fraction of the leaf each value falls in."""
+def _unpruned_tree(points, asked):
+    """Brute force: split at the midpoint with the lowest Gini impurity until a node is pure or has one value."""
     values = sorted({x for x, _ in points})
-    n = len(points)
     pos = sum(y for _, y in points)
-    leaf = {x: pos / n for x in values}
-    if depth >= max_depth or len(values) < 2 or pos in (0, n):
-        return leaf
+    if len(values) < 2 or pos in (0, len(points)):
+        return {x: pos / len(points) for x in asked}
     best = None
     for a, b in zip(values, values[1:]):
-        left = [y for x, y in points if x <= a]
-        right = [y for x, y in points if x > a]
-        score = sum(left) ** 2 / len(left) + (len(left) - sum(left)) ** 2 / len(left)
-        score += sum(right) ** 2 / len(right) + (len(right) - sum(right)) ** 2 / len(right)
+        sides = [[y for x, y in points if x <= a], [y for x, y in points if x > a]]
+        score = sum((sum(s) ** 2 + (len(s) - sum(s)) ** 2) / len(s) for s in sides)
         if best is None or score > best[0] + 1e-12:
             best = (score, (a + b) / 2)
     cut = best[1]
-    out = _gini_tree_probability([p for p in points if p[0] <= cut], depth + 1, max_depth)
-    out.update(_gini_tree_probability([p for p in points if p[0] > cut], depth + 1, max_depth))
-    return out
+    low = _unpruned_tree([p for p in points if p[0] <= cut], [x for x in asked if x <= cut])
+    return low | _unpruned_tree([p for p in points if p[0] > cut], [x for x in asked if x > cut])
 
 
-def test_forest_without_bootstrap_is_the_exact_gini_tree(spark, tmp_path):
+def test_forest_without_bootstrap_is_the_unpruned_gini_tree(spark, tmp_path):
     from creditscope.operators.models import bagged_forest, forest_scores
 
-    # Small made-up rows: repeated values, mixed classes at one value, a null feature and a null label.
-    rows = [(1, 0), (1, 0), (2, 0), (3, 1), (3, 0), (5, 1), (5, 1), (7, 0), (8, 1), (8, 1), (9, 1), (None, 1), (4, None)]
+    draw = random.Random(5)
+    rows = [(draw.randrange(60), draw.randrange(2)) for _ in range(80)] + [(None, 1), (4, None)]
     train = spark.createDataFrame(rows, "x int, y int")
-    score = spark.createDataFrame([(6,), (0,), (10,), (None,)], "x int")
-    probs = bagged_forest(train, "x", "y", score=score, trees=3, max_depth=2, bootstrap=False, folder=str(tmp_path / "m"))
-    got = {r.x: r.probability for r in probs.collect()}
-    points = [(x, y) for x, y in rows if x is not None and y is not None]
-    tree = _gini_tree_probability(points, 0, 2)
-    for x, p in tree.items():
-        assert got[x] == pytest.approx(p)
-    # Unseen values take the leaf their value descends to.
-    assert set(got) == {1, 2, 3, 5, 7, 8, 9, 6, 0, 10}
-    assert got[0] == pytest.approx(tree[1]) and got[10] == pytest.approx(tree[9])
-    rescored = {r.x: r.probability for r in forest_scores(str(tmp_path / "m"), score, "x", trees=3, max_depth=2).collect()}
-    assert rescored[None] is None
-    for x in (0, 6, 10):
-        assert rescored[x] == pytest.approx(got[x])
+    score = spark.createDataFrame([(x,) for x in range(-5, 70)] + [(None,)], "x int")
+    got = {r.x: r.probability for r in bagged_forest(train, "x", "y", score=score, trees=3, bootstrap=False, folder=str(tmp_path / "m")).collect()}
+    want = _unpruned_tree([p for p in rows if None not in p], range(-5, 70))
+    assert got == pytest.approx(want)
+    rescored = {r.x: r.probability for r in forest_scores(str(tmp_path / "m"), score, "x", trees=3).collect()}
+    assert rescored.pop(None) is None
+    assert rescored == pytest.approx(want)
+
+
+def test_bootstrap_does_not_depend_on_the_partitioning(spark):
+    from creditscope.operators.models import bagged_forest
+
+    train = spark.range(300).selectExpr("id % 50 as x", "cast(id % 7 = 0 as int) as y")
+    once, again = ({r.x: r.probability for r in bagged_forest(t, "x", "y", trees=20).collect()} for t in (train, train.repartition(5)))
+    assert once == pytest.approx(again)
+    assert len(set(once.values())) > 10
