@@ -70,7 +70,7 @@ KINDS = (
     Kind("card", r"[0-9](?:[ -]?+[0-9]){11,}+", _card_number, 0.6, "card|visa|payment|karte|carte|tarjeta"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", _phone_length, 0.6, "tel|phone|call|fax|mobile"),
     Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?+[A-Z0-9]){11,30}+(?![A-Za-z0-9])", _iban_checksum, 0.7, "iban|account|konto|compte|cuenta"),
-    Kind("national_phone", r"(?<![0-9+. ()-])0[0-9][ ().0-9-]+[0-9](?![0-9])", _phone_length, 0.3, "tel|phone|call|fax|mobile"),
+    Kind("national_phone", r"(?<![0-9+])(?<![0-9+)][ .(-])0[0-9][ ().0-9-]+[0-9](?![0-9])", _phone_length, 0.3, "tel|phone|call|fax|mobile"),
 )
 
 
