@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 LETTER, NUMBER, SPACE, OTHER, UNSEEN = range(5)
 NO_RANK = np.iinfo(np.int32).max
 #: Words whose ids a task remembers between slices.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
 
 
 def byte_symbols() -> list[str]:
@@ -223,7 +223,7 @@ class ByteBpe:
         return [np.concatenate(x) for x in out]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def load(path: str) -> ByteBpe:
     """The vocabulary of ``path``, read once in each Python process."""
     return ByteBpe(path)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Characters that a task turns into numpy arrays at a time, unless one text alone is longer.
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 500_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
