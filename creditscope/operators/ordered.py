@@ -21,7 +21,7 @@ from creditscope.operators.sizing import join_small, materialize
 
 def _bucket_count(df: DataFrame) -> int:
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(256, parts * 2))
+    return max(1, parts * 2)
 
 
 def running_totals(
