@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from creditscope.llm import decontamination, near_duplicates, packing, personal_data, quality
 from creditscope.llm.corpus import read_table
 from creditscope.llm.token_counts import vocabulary_path
+from creditscope.operators.sizing import join_small, materialize
 from creditscope.session import run_folder
 
 
@@ -26,13 +27,13 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     """One document of each group whose five-word n-grams agree to 80 per cent: that with the smallest id."""
     groups = near_duplicates.near_duplicate_groups(docs, words=5, percent=80)
     kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    return join_small(docs, materialize(kept), "doc_id", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item, whole or edited."""
     leaks = decontamination.find_leaks(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return join_small(docs, materialize(leaks.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
