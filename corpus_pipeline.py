@@ -24,10 +24,21 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group whose five-word n-grams agree to 80 per cent: that with the smallest id."""
+    """One document of each group whose five-word n-grams agree to 80 per cent: that with the smallest id.
+
+    Rows that repeat both id and text are kept once.  Rows without an id cannot
+    be named as copies of others; they stay, once for each text.
+    """
     groups = near_duplicates.near_duplicate_groups(docs, words=5, percent=80)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return join_small(docs, materialize(kept), "doc_id", "left_semi").select(docs.columns)
+    copies = materialize(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct())
+    kept = join_small(docs, copies, "doc_id", "left_anti")
+    repeated = materialize(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"))
+    nameless = docs.where("doc_id is null")
+    if repeated.isEmpty() and nameless.isEmpty():
+        return kept.select(docs.columns)
+    once = join_small(kept.where("doc_id is not null"), repeated, "doc_id", "left_anti")
+    again = join_small(kept, repeated, "doc_id", "left_semi").union(nameless.select(kept.columns))
+    return once.union(again.dropDuplicates(["doc_id", "text"])).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -26,3 +26,11 @@ def test_stages_keep_clean_documents_and_remove_the_rest(spark, sf001, tmp_path)
             assert personal_data.find_spans(docs).where("size(spans) > 0").count() == 0
             kept = {r.doc_id for r in docs.collect()}
     assert {r.doc_id for r in docs.select("doc_id").distinct().collect()} == kept
+
+
+def test_repeated_and_nameless_rows_stay_once(spark):
+    long = " ".join(f"word{i}" for i in range(30))
+    rows = [(1, long), (1, long), (2, long), (3, "other words"), (None, long), (None, long), (None, None), (4, None), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = pipeline.keep_one_copy(spark, docs, "").collect()
+    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, [(1, long), (3, "other words"), (None, long), (None, None), (4, None), (5, "")]))
