@@ -48,8 +48,8 @@ def auto_bin_count(df: DataFrame, col: str) -> DataFrame:
     return s.select(bins.cast("int").alias("bins"))
 
 
-def kde(df: DataFrame, col: str, by: str, grid: int = 200) -> DataFrame:
-    """Gaussian kernel density per group on ``grid`` points from min - 3h to max + 3h.
+def kde(df: DataFrame, col: str, by: str, grid: int = 200, pad: float = 3.0) -> DataFrame:
+    """Gaussian kernel density per group on ``grid`` points from min - ``pad`` h to max + ``pad`` h.
 
     h = s * n^(-1/5) (s the sample standard deviation); each point's density is
     a count-weighted sum over distinct values, so the work is distinct values x
@@ -73,8 +73,8 @@ def kde(df: DataFrame, col: str, by: str, grid: int = 200) -> DataFrame:
     )
     n = F.col("n").cast("double")
     stats = stats.withColumn("h", F.col("s") * F.pow(n, F.lit(-0.2)))
-    stats = stats.withColumn("g0", F.col("a") - F.lit(3.0) * F.col("h")).withColumn(
-        "step", (F.col("b") + F.lit(3.0) * F.col("h") - F.col("g0")) / F.lit(grid - 1)
+    stats = stats.withColumn("g0", F.col("a") - F.lit(pad) * F.col("h")).withColumn(
+        "step", (F.col("b") + F.lit(pad) * F.col("h") - F.col("g0")) / F.lit(grid - 1)
     )
     joined = counts.join(stats.select(by, "n", "h", "g0", "step"), on=by, how="inner")
     points = F.sequence(F.lit(0), F.lit(grid - 1))

@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Copies of one record that are emitted from one array.
+CHUNK = 10_000
+
 
 def _cols(cols: list[str]):
     return [F.col(f"`{c}`") for c in cols]
@@ -53,9 +56,11 @@ def duplicate_rows(df: DataFrame, cols: list[str], key: str) -> DataFrame:
         per_key[key].alias(key), F.col("_kept"), F.col("_n")
     )
     emit = F.col("_n") - F.when(F.col(key).eqNullSafe(F.col("_kept")), F.lit(1)).otherwise(F.lit(0))
-    return joined.select(
-        F.explode(F.array_repeat(F.struct(F.col(key).alias(key), F.col("_kept").alias("kept_id")), emit.cast("int"))).alias("_r")
-    ).select(f"_r.{key}", "_r.kept_id")
+    # Copies are emitted in chunks, so no array grows with the number of copies.
+    chunks = F.sequence(F.lit(0).cast("long"), F.floor((F.col("_emit") - 1) / CHUNK))
+    parts = joined.withColumn("_emit", emit).where(F.col("_emit") > 0).withColumn("_chunk", F.explode(chunks))
+    size = F.least(F.lit(CHUNK), F.col("_emit") - F.col("_chunk") * CHUNK).cast("int")
+    return parts.withColumn("_one", F.explode(F.array_repeat(F.lit(1), size))).select(key, F.col("_kept").alias("kept_id"))
 
 
 def remove_matching(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:

@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -57,6 +58,8 @@ def logistic_regression(
     )
     model = glr.fit(weighted)
     s = model.summary
+    if s.numIterations >= max_iter:
+        raise RuntimeError(f"the logit has not converged after {max_iter} iterations")
     se = list(s.coefficientStandardErrors)
     n = int(weighted.agg(F.sum("_w")).first()[0])
     ll = -s.deviance / 2.0
@@ -249,9 +252,8 @@ def bagged_forest(
     return _nearest_shares(values, points.distinct(), trees).withColumnRenamed("x", feature)
 
 
-def forest_scores(model_folder: str, df: DataFrame, feature: str, trees: int = 100) -> DataFrame:
-    """Score ``df`` with a forest written by ``bagged_forest``: ``probability`` per row, null for a null feature."""
-    values = df.sparkSession.read.parquet(f"{model_folder}/values")
+def forest_scores(values: DataFrame, df: DataFrame, feature: str, trees: int = 100) -> DataFrame:
+    """Score ``df`` with the ``values`` that ``bagged_forest`` wrote: ``probability`` per row, null for a null feature."""
     x = F.col(feature).cast("double")
     points = df.where(F.col(feature).isNotNull()).select(x.alias("x")).distinct()
     probs = _nearest_shares(values, points, trees).withColumnRenamed("x", "_value")
@@ -302,15 +304,17 @@ def classification_report(df: DataFrame, label: str, prediction: str) -> DataFra
     return m.select(F.inline(rows))
 
 
-def cumulative_gain(df: DataFrame, score: str, label: str) -> DataFrame:
+def cumulative_gain(df: DataFrame, score: str, label: str, count: Column | None = None) -> DataFrame:
     """Gain curve by descending score, one row per distinct score (ties reviewed together).
 
+    With ``count`` a row of ``df`` stands for that many rows, of which ``label`` are positive.
+
     rank, score, rows_reviewed, positives_found, share_reviewed, share_found.
     """
     per = materialize(
         df.where(F.col(score).isNotNull())
         .groupBy(score)
-        .agg(F.count(F.lit(1)).alias("c"), F.sum(F.col(label).cast("long")).alias("pos"))
+        .agg(F.sum(F.lit(1) if count is None else count).alias("c"), F.sum(F.col(label).cast("long")).alias("pos"))
         .withColumn("_neg", -F.col(score).cast("double"))
         .withColumn("one", F.lit(1))
     )
@@ -328,7 +332,8 @@ def cumulative_gain(df: DataFrame, score: str, label: str) -> DataFrame:
 
 
 def _sq_dist(features: Column, centre: list[float]) -> Column:
-    c = F.array(*[F.lit(float(v)) for v in centre])
+    # One text literal keeps the plan small however long the vectors are.
+    c = F.split(F.lit(",".join(repr(float(v)) for v in centre)), ",").cast("array<double>")
     return F.aggregate(F.zip_with(features, c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v)
 
 
@@ -340,16 +345,14 @@ def nearest(features: Column, centres: list[list[float]]) -> tuple[Column, Colum
     return best["j"], best["d"]
 
 
+def _mean_vector(features: str, weight: str) -> Column:
+    return Summarizer.mean(array_to_vector(F.col(features)), F.col(weight))
+
+
 def total_sum_of_squares(vectors: DataFrame, features: str = "features", weight: str = "w") -> float:
     """Weighted squared distance of every vector to the weighted mean vector (k-means cost at k = 1)."""
-    dim = len(vectors.select(features).first()[0])
-    sums = vectors.agg(
-        F.sum(weight).alias("n"),
-        *[F.sum(F.col(weight) * F.col(features)[i]).alias(f"s{i}") for i in range(dim)],
-        *[F.sum(F.col(weight) * F.col(features)[i] * F.col(features)[i]).alias(f"q{i}") for i in range(dim)],
-    ).first()
-    n = float(sums["n"])
-    return float(sum(sums[f"q{i}"] - sums[f"s{i}"] ** 2 / n for i in range(dim)))
+    mean = vectors.select(_mean_vector(features, weight)).first()[0]
+    return float(vectors.agg(F.sum(F.col(weight) * _sq_dist(F.col(features), mean.toArray()))).first()[0])
 
 
 def kmeans_cost(vectors: DataFrame, k: int, seed: int = 42, features: str = "features", weight: str = "w") -> float:
@@ -359,43 +362,38 @@ def kmeans_cost(vectors: DataFrame, k: int, seed: int = 42, features: str = "fea
 
 
 def kmeans_fit(
-    vectors: DataFrame, k: int, seed: int = 42, features: str = "features", weight: str = "w", max_rounds: int = 100
+    vectors: DataFrame, k: int, seed: int = 42, features: str = "features", weight: str = "w"
 ) -> tuple[list[list[float]], float]:
     """k-means on weighted vectors: MLlib's k-means|| start and iterations, then Lloyd rounds to a fixpoint.
 
-    The extra rounds stop when no vector changes cluster, so every vector is at
-    least as close to its own cluster's mean as to any other mean.  An empty
-    cluster is re-seeded with the vector farthest from its centre.  Returns the
-    centres (the cluster means) and the cost.
+    The extra rounds go on until no vector changes cluster, so every vector is at
+    least as close to its own cluster's mean as to any other mean.  Each round
+    lowers the cost, so they end; a round that does not lower it has only moved
+    vectors halfway between two means.  An empty cluster is re-seeded with the
+    vector farthest from its centre.  Returns the centres and the cost.
     """
     data = vectors.select(array_to_vector(F.col(features)).alias("_v"), F.col(features), F.col(weight))
     model = KMeans(k=k, seed=seed, featuresCol="_v", weightCol=weight, maxIter=50, tol=1e-9).fit(data)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
-    dim = len(centres[0])
+    centres += [centres[-1]] * (k - len(centres))  # fewer distinct vectors than clusters
     prev: list[list[float]] | None = None
-    cost = float("nan")
-    for _ in range(max_rounds):
+    least = float("inf")
+    while True:
         j, d = nearest(F.col(features), centres)
-        moved = F.lit(0)
-        if prev is not None:
-            jp, _ = nearest(F.col(features), prev)
-            moved = F.when(jp != j, F.lit(1)).otherwise(F.lit(0))
+        moved = F.lit(1) if prev is None else (nearest(F.col(features), prev)[0] != j).cast("int")
         assigned = vectors.select(F.col(features), F.col(weight), j.alias("j"), d.alias("d"), moved.alias("moved"))
         agg = assigned.groupBy("j").agg(
-            F.sum(weight).alias("n"),
-            *[F.sum(F.col(weight) * F.col(features)[i]).alias(f"s{i}") for i in range(dim)],
+            _mean_vector(features, weight).alias("mean"),
             F.sum(F.col(weight) * F.col("d")).alias("cost"),
             F.max_by(F.col(features), F.col("d")).alias("far"),
             F.max("d").alias("far_d"),
             F.sum("moved").alias("moved"),
         ).collect()
         cost = float(sum(r["cost"] for r in agg))
-        if prev is not None and sum(r["moved"] for r in agg) == 0:
-            break
-        by_j = {int(r["j"]): r for r in agg}
-        new = [[by_j[i][f"s{t}"] / by_j[i]["n"] for t in range(dim)] if i in by_j else None for i in range(k)]
-        if any(c is None for c in new):
-            far = max(agg, key=lambda r: r["far_d"])
-            new = [c if c is not None else list(map(float, far["far"])) for c in new]
-        prev, centres = centres, new
-    return centres, cost
+        if sum(r["moved"] for r in agg) == 0 or cost >= least:
+            return centres, cost
+        if prev is not None:
+            least = cost
+        means = {int(r["j"]): r["mean"].toArray().tolist() for r in agg}
+        far = list(map(float, max(agg, key=lambda r: r["far_d"])["far"]))
+        prev, centres = centres, [means.get(i, far) for i in range(k)]

@@ -25,18 +25,29 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _items_bytes(items: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)):
+        return F.aggregate(items, F.lit(0).cast("long"), lambda total, item: total + _value_bytes(item, kind))
+    return F.size(items).cast("long") * 8
+
+
+def _value_bytes(value: Column, kind: T.DataType) -> Column:
+    """Bytes of one value; text, arrays, maps and structs count by what they hold."""
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        held = F.octet_length(value).cast("long")
+    elif isinstance(kind, T.ArrayType):
+        held = _items_bytes(value, kind.elementType)
+    elif isinstance(kind, T.MapType):
+        held = _items_bytes(F.map_keys(value), kind.keyType) + _items_bytes(F.map_values(value), kind.valueType)
+    elif isinstance(kind, T.StructType):
+        held = sum((_value_bytes(value[f.name], f.dataType) for f in kind.fields), F.lit(0).cast("long"))
+    else:
+        return F.lit(8).cast("long")
+    return F.coalesce(held, F.lit(0).cast("long")) + 8
+
+
 def _row_bytes(schema: T.StructType) -> Column:
-    parts = []
-    for field in schema.fields:
-        c = F.col(f"`{field.name}`")
-        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            parts.append(F.coalesce(F.octet_length(c), F.lit(0)) + F.lit(8))
-        else:
-            parts.append(F.lit(8))
-    total = parts[0]
-    for p in parts[1:]:
-        total = total + p
-    return total.cast("long")
+    return sum((_value_bytes(F.col(f"`{f.name}`"), f.dataType) for f in schema.fields), F.lit(0).cast("long"))
 
 
 def measured_bytes(df: DataFrame) -> int:

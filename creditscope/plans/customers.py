@@ -9,13 +9,16 @@ objective as clustering rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditscope.functions.flags import is_yes
+from creditscope.functions.flags import is_yes, recode
 from creditscope.functions.tiers import AGE_BANDS, age_band, band_order
 from creditscope.operators.binning import with_quantile_bands
 from creditscope.operators.models import kmeans_cost, kmeans_fit, nearest, total_sum_of_squares
+from creditscope.operators.ordered import running_totals
 from creditscope.operators.quantiles import drop_outliers, quartile_fences
 from creditscope.operators.sizing import join_small, materialize
 from creditscope.plans.common import FIRST, load, segment_order
@@ -24,6 +27,16 @@ from creditscope.session import run_folder
 # Balance bands of the value score, lowest first.
 BALANCE_CATEGORIES = ["low", "medium", "high"]
 CATEGORY_COLUMNS = ["age_group", "job", "marital", "education", "balance_category"]
+VECTOR_COLUMNS = ["total_score", *CATEGORY_COLUMNS]
+
+# Spanish labels of the segment charts.
+MARITAL_ES = {"married": "Casado", "single": "Soltero", "divorced": "Divorciado"}
+JOB_ES = {
+    "admin.": "Administrativo", "blue-collar": "Trabajador manual", "entrepreneur": "Empresario", "student": "Estudiante",
+    "technician": "Técnico", "services": "Servicios", "management": "Gestión", "retired": "Jubilado",
+    "self-employed": "Autónomo", "unemployed": "Desempleado", "housemaid": "Ama de casa", "unknown": "Desconocido",
+}
+EDUCATION_ES = {"primary": "Primaria", "secondary": "Secundaria", "tertiary": "Terciaria", "unknown": "Desconocido"}
 
 
 def scored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,24 +63,43 @@ def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def category_levels(df: DataFrame, cols: list[str]) -> dict[str, list[str]]:
-    """Distinct non-null values of each category column in code-point order, in one aggregate."""
-    row = df.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in cols]).first()
-    return {c: list(row[c]) for c in cols}
+def _numbered_levels(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Each distinct non-null value of ``cols`` (category, level) with its number from 0 in code-point order.
 
+    Free text makes the number of levels grow with the data, so they stay in a
+    table, ordered by their first six bytes and then by the whole value.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("category"), F.col(c).alias("level")) for c in cols])).alias("_p")
+    levels = df.select(pairs).select("_p.*").where(F.col("level").isNotNull()).distinct()
+    head = F.conv(F.rpad(F.substring(F.hex("level"), 1, 12), 12, "0"), 16, 10).cast("long")
+    placed = running_totals(
+        materialize(levels.select("*", head.alias("head"), F.lit(1).alias("one"))), "head", ["one"], [F.col("level").asc()], ["category"]
+    )
+    return materialize(placed.select("category", "level", F.col("before_one").cast("int").alias("number")))
 
-def with_features(scored: DataFrame) -> DataFrame:
-    """Adds ``features``: total_score, then one 0/1 indicator per level except the first of each category.
 
-    Indicators are plain comparisons, so the whole vector is generated code.
-    """
-    levels = {"age_group": AGE_BANDS, "balance_category": BALANCE_CATEGORIES}
-    levels.update(category_levels(scored, ["job", "marital", "education"]))
-    parts = [F.col("total_score").cast("double")]
-    for col in CATEGORY_COLUMNS:
-        for level in levels[col][1:]:
-            parts.append(F.coalesce((F.col(col) == F.lit(level)).cast("double"), F.lit(0.0)))
-    return scored.withColumn("features", F.array(*parts))
+def with_features(scored: DataFrame) -> DataFrame:
+    """Adds ``features``: total_score, then one 0/1 indicator per level except the first of each category."""
+    text = ["job", "marital", "education"]
+    numbered = _numbered_levels(scored, text)
+    sizes = {r["category"]: r["count"] for r in numbered.groupBy("category").count().collect()}  # at most three rows
+
+    def indicators(number: Column, levels: int) -> Column:
+        if levels < 2:
+            return F.array().cast("array<double>")
+        return F.transform(F.sequence(F.lit(1), F.lit(levels - 1)), lambda i: F.when(i == number, 1.0).otherwise(0.0))
+
+    out = scored
+    for c in text:
+        numbers = numbered.where(F.col("category") == c).select(F.col("level").alias(c), F.col("number").alias(f"_{c}"))
+        out = join_small(out, numbers, c)
+    features = F.concat(
+        F.array(F.col("total_score").cast("double")),
+        indicators(band_order(F.col("age_group"), AGE_BANDS) - 1, len(AGE_BANDS)),
+        *[indicators(F.col(f"_{c}"), sizes.get(c, 0)) for c in text],
+        indicators(band_order(F.col("balance_category"), BALANCE_CATEGORIES) - 1, len(BALANCE_CATEGORIES)),
+    )
+    return out.withColumn("features", features).select(*scored.columns, "features")
 
 
 def customer_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,8 +107,10 @@ def customer_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_features(scored_customers(spark, data_dir)).select("id", "features")
 
 
-def _weighted_vectors(featured: DataFrame) -> DataFrame:
-    return materialize(featured.groupBy("features").agg(F.count(F.lit(1)).cast("double").alias("w")))
+def _weighted_vectors(scored: DataFrame) -> DataFrame:
+    """Each combination of score and categories once, with its features and its number of rows ``w``."""
+    groups = materialize(scored.groupBy(*VECTOR_COLUMNS).agg(F.count(F.lit(1)).cast("double").alias("w")))
+    return materialize(with_features(groups))
 
 
 def _elbow_costs(spark: SparkSession, vectors: DataFrame) -> DataFrame:
@@ -88,12 +122,12 @@ def _elbow_costs(spark: SparkSession, vectors: DataFrame) -> DataFrame:
 
 def kmeans_elbow_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Within-cluster sum of squares for k = 1..10 (k = 1 is the total sum of squares)."""
-    return _elbow_costs(spark, _weighted_vectors(with_features(materialize(scored_customers(spark, data_dir)))))
+    return _elbow_costs(spark, _weighted_vectors(materialize(scored_customers(spark, data_dir))))
 
 
-def _featured_customers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    featured = materialize(with_features(materialize(scored_customers(spark, data_dir))))
-    return featured, _weighted_vectors(featured)
+def _prepared_customers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    scored = materialize(scored_customers(spark, data_dir))
+    return scored, _weighted_vectors(scored)
 
 
 def segment_customers(
@@ -101,20 +135,21 @@ def segment_customers(
 ) -> tuple[DataFrame, list[list[float]]]:
     """Scored customers with ``cluster`` 0..k-1 numbered by ascending mean total_score, and the centres.
 
-    Clusters are assigned once per distinct vector and joined back to the rows.
-    ``prepared`` passes featured rows and weighted vectors already built.
+    Clusters are assigned once per combination of score and categories and
+    joined back to the rows.  ``prepared`` passes scored rows and weighted
+    vectors already built.
     """
-    featured, vectors = prepared or _featured_customers(spark, data_dir)
+    scored, vectors = prepared or _prepared_customers(spark, data_dir)
     centres, _ = kmeans_fit(vectors, k, seed=42)
-    j, _ = nearest(F.col("features"), centres)
-    assigned_vectors = materialize(vectors.select("features", j.alias("_j")))
-    raw_assigned = join_small(featured, assigned_vectors, on="features", how="inner")
-    means = raw_assigned.groupBy("_j").agg(F.avg("total_score").alias("m")).collect()
-    ranked = sorted(means, key=lambda r: (r["m"], r["_j"]))
-    relabel = {int(r["_j"]): i for i, r in enumerate(ranked)}
-    mapping = F.create_map(*[x for a, b in relabel.items() for x in (F.lit(a), F.lit(b))])
-    ordered_centres = [centres[a] for a, _ in sorted(relabel.items(), key=lambda t: t[1])]
-    return raw_assigned.withColumn("cluster", F.element_at(mapping, F.col("_j")).cast("int")).drop("_j"), ordered_centres
+    placed = vectors.withColumn("_j", nearest(F.col("features"), centres)[0])
+    mean = F.sum(F.col("total_score") * F.col("w")) / F.sum("w")
+    ranked = sorted((r["m"], r["_j"]) for r in placed.groupBy("_j").agg(mean.alias("m")).collect())
+    order = [j for _, j in ranked]
+    cluster = (F.array_position(F.array(*[F.lit(j) for j in order]), F.col("_j")) - 1).cast("int")
+    keys = [F.col(c).alias(f"_{c}") for c in VECTOR_COLUMNS]
+    clusters = materialize(placed.select(*keys, "features", cluster.alias("cluster")))
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in VECTOR_COLUMNS])
+    return join_small(scored, clusters, same, "inner").drop(*[f"_{c}" for c in VECTOR_COLUMNS]), [centres[j] for j in order]
 
 
 def kmeans_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,7 +240,7 @@ def customer_value_segmentation(spark: SparkSession, data_dir: str) -> DataFrame
     segment's composition to one run folder and returns the cluster profile.
     """
     folder = run_folder(spark, "customer_value_segmentation")
-    prepared = _featured_customers(spark, data_dir)
+    prepared = _prepared_customers(spark, data_dir)
     assigned, centres = segment_customers(spark, data_dir, 4, prepared)
     assigned = materialize(assigned)
     assigned.select("id", "total_score", "cluster").write.parquet(f"{folder}/segments")
@@ -213,3 +248,32 @@ def customer_value_segmentation(spark: SparkSession, data_dir: str) -> DataFrame
     composition(assigned, ["age_group", "marital", "education", "job"]).write.parquet(f"{folder}/top_composition")
     profile_clusters(assigned).write.parquet(f"{folder}/profile")
     return spark.read.parquet(f"{folder}/profile")
+
+
+def customer_segments_in_spanish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored customers with their segment, and marital status, job and education in Spanish for the charts."""
+    assigned, _ = segment_customers(spark, data_dir, 4)
+    spanish = {"marital": MARITAL_ES, "job": JOB_ES, "education": EDUCATION_ES}
+    return assigned.select(
+        "id", "balance", F.col("total_score").cast("int").alias("total_score"), "age_group", "cluster",
+        *[recode(c, words).alias(c) for c, words in spanish.items()],
+    )
+
+
+def kmeans_stability_by_seed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sizes and costs of the four segments for ten starting seeds: stable segments differ little."""
+    _, vectors = _prepared_customers(spark, data_dir)
+    rows = []
+    for seed in range(10):
+        centres, _ = kmeans_fit(vectors, 4, seed=seed)
+        j, d = nearest(F.col("features"), centres)
+        w = F.col("w")
+        clusters = vectors.select("total_score", "w", j.alias("j"), d.alias("d")).groupBy("j").agg(
+            (F.sum(F.col("total_score") * w) / F.sum(w)).alias("score"), F.sum(w).alias("n"), F.sum(w * F.col("d")).alias("cost")
+        ).collect()
+        total = float(sum(r["cost"] for r in clusters))
+        for number, r in enumerate(sorted(clusters, key=lambda r: (r["score"], r["j"]))):
+            rows.append((seed, number, int(r["n"]), r["score"], r["cost"], total))
+    return spark.createDataFrame(
+        rows, "seed int, cluster int, client_count long, avg_total_score double, cluster_cost double, total_cost double"
+    )

@@ -6,11 +6,13 @@ computes its cut points in one aggregate that Spark runs as a scalar subquery.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditscope.functions.flags import flag
-from creditscope.functions.tiers import TIER4_LABELS
+from creditscope.functions.tiers import TIER4_LABELS, TIER6_LABELS, tier6_order
 from creditscope.operators.binning import with_equal_width_bin, with_tier4, with_tier6
 from creditscope.operators.distributions import histogram, kde
 from creditscope.operators.models import logistic_probability, logistic_regression
@@ -23,7 +25,7 @@ from creditscope.operators.quantiles import (
 )
 from creditscope.operators.rates import crosstab, outcome_counts, rate, rate_by_bin, waterfall
 from creditscope.operators.stat_tests import chi_square, odds_ratios
-from creditscope.plans.common import FIRST, balances_with_default, is_test_row, load
+from creditscope.plans.common import FIRST, SECOND, THIRD, balances_with_default, is_test_row, load
 from creditscope.session import run_folder
 from creditscope.sources.sinks import write_csv
 
@@ -238,3 +240,38 @@ def balance_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     default_logit_on_balance(spark, data_dir, folder).write.mode("errorifexists").parquet(f"{folder}/logit")
     export_finance_csv(spark, data_dir, f"{folder}/finance_csv")
     return spark.read.parquet(f"{folder}/tiers")
+
+
+def tier_carryover_across_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client share and default rate of the first extract's six balance tiers in all three extracts, empty tiers included."""
+    extracts = [FIRST, SECOND, THIRD]
+    cuts = quartile_fences(load(spark, data_dir, FIRST), "balance").first()
+    order = tier6_order(F.col("balance"), *[F.lit(cuts[c]) for c in ("lower_fence", "q1", "q2", "q3", "upper_fence")])
+    rows = [balances_with_default(load(spark, data_dir, x)).withColumn("extract", F.lit(x)) for x in extracts]
+    counts = reduce(DataFrame.union, rows).groupBy("extract", order.alias("tier_order")).agg(
+        F.count(F.lit(1)).alias("clients"), F.sum(F.col("is_default").cast("long")).alias("defaulters")
+    )
+    grid = spark.createDataFrame(
+        [(x, tier, i) for x in extracts for i, tier in enumerate(TIER6_LABELS, 1)], "extract string, tier string, tier_order int"
+    )
+    full = grid.join(counts, ["extract", "tier_order"], "left").fillna(0, ["clients", "defaulters"])
+    share = rate(F.col("clients"), F.sum("clients").over(Window.partitionBy("extract")))
+    return full.select(
+        "extract", "tier", "tier_order", "clients", share.alias("client_share"), "defaulters",
+        rate(F.col("defaulters"), F.col("clients")).alias("default_rate"),
+    )
+
+
+def balance_histogram_with_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forty histogram bars of balance (x is the left edge) and the density curve over them, both as client counts."""
+    rows = load(spark, data_dir, FIRST).where(F.col("balance").isNotNull()).select("balance", F.lit("curve").alias("series"))
+    s = rows.agg(F.count(F.lit(1)).alias("n"), F.min("balance").alias("a"), F.max("balance").alias("b")).first()
+    if not s["n"]:
+        return spark.createDataFrame([], "series string, point int, x double, clients double")
+    width = s["b"] - s["a"]
+    place = F.least(F.floor((F.col("balance").cast("long") - s["a"]) * 40 / F.lit(width or 1)), F.lit(39)).cast("int")
+    counts = rows.groupBy(place.alias("point")).agg(F.count(F.lit(1)).cast("double").alias("clients"))
+    edges = spark.createDataFrame([(k, s["a"] + width * k / 40) for k in range(40)], "point int, x double")
+    bars = edges.join(counts, "point", "left").select(F.lit("bar").alias("series"), "point", "x", F.coalesce("clients", F.lit(0.0)).alias("clients"))
+    curve = kde(rows, "balance", "series", 200, pad=0.0)
+    return bars.union(curve.select("series", "point", "x", (F.col("density") * F.lit(s["n"] * width / 40)).alias("clients")))

@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from zlib import crc32
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creditscope.functions.flags import flag
+from creditscope.functions.flags import flag, is_yes
 from creditscope.operators.binning import fixed_step_bin, fixed_step_bins, with_tier6
 from creditscope.operators.distributions import box_stats
 from creditscope.operators.models import (
     classification_report,
     cumulative_gain,
     bagged_forest,
+    forest_scores,
     tree_thresholds,
 )
+from creditscope.operators.ordered import running_totals
 from creditscope.operators.profile import describe
 from creditscope.operators.quantiles import approx_quantiles, drop_outliers, quartile_fences
 from creditscope.operators.rates import outcome_counts, pct_change_scan, rate_by_bin, tier_summary
 from creditscope.operators.sizing import join_small, materialize
 from creditscope.operators.stat_tests import change_point, dunn_test, kruskal_wallis, two_proportion_z
-from creditscope.plans.common import THIRD, balances_with_default, is_test_row, load
-from creditscope.session import run_folder
+from creditscope.plans.common import SECOND, THIRD, balances_with_default, is_test_row, load
+from creditscope.session import run_folder, tables_root
+from creditscope.sources.versions import current_version, read_current, write_version
 
 
 def default_rate_by_balance_tier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +93,7 @@ def _bin_rate_score(rows: DataFrame) -> DataFrame:
     b = F.floor(F.col("balance") / F.lit(100)).cast("long")
     with_bin = rows.withColumn("_sbin", b)
     rates = with_bin.groupBy("_sbin").agg(F.avg(F.col("is_default").cast("double")).alias("score"))
-    return with_bin.join(rates, on="_sbin", how="inner").drop("_sbin")
+    return join_small(with_bin, materialize(rates), "_sbin", "inner").drop("_sbin")
 
 
 def attach_labels_to_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +106,11 @@ def attach_labels_to_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_cumulative_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative gain of the bin-rate score over all rows, one row per distinct score."""
-    scored = _bin_rate_score(_rows(spark, data_dir))
-    return cumulative_gain(scored, "score", "is_default")
+    bins = _rows(spark, data_dir).groupBy(F.floor(F.col("balance") / F.lit(100)).alias("bin")).agg(
+        F.count(F.lit(1)).alias("clients"), F.sum(F.col("is_default").cast("long")).alias("defaulters")
+    )
+    scored = bins.withColumn("score", F.col("defaulters") / F.col("clients"))
+    return cumulative_gain(scored, "score", "defaulters", count=F.col("clients"))
 
 
 def rule_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,11 +204,22 @@ def approx_distinct_balances_by_job(spark: SparkSession, data_dir: str) -> DataF
     )
 
 
+def _forest_name(data_dir: str) -> str:
+    return f"default_forest_{crc32(data_dir.rstrip('/').encode()):08x}"
+
+
+def saved_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default forest saved last for this data folder (tree, value, share); fitted and saved first if there is none."""
+    if current_version(spark, tables_root(spark), _forest_name(data_dir)) is None:
+        default_forest_scoring(spark, data_dir)
+    return read_current(spark, tables_root(spark), _forest_name(data_dir))
+
+
 def default_forest_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """100-tree random forest on balance over the training rows; probability and class per test row.
 
-    The fitted model (the values of each tree's sample) is saved in the run folder, and
-    ``creditscope.operators.models.forest_scores`` scores later rows with it.
+    The fitted model (the values of each tree's sample) is written to the run folder and
+    becomes the saved forest of this data folder, which ``saved_forest`` reads.
     """
     rows = _rows(spark, data_dir, "id").withColumn("is_default", F.col("is_default").cast("tinyint"))
     test = rows.where(is_test_row())
@@ -208,6 +227,7 @@ def default_forest_scoring(spark: SparkSession, data_dir: str, out_dir: str | No
     probs = bagged_forest(
         rows.where(~is_test_row()), "balance", "is_default", score=test, trees=100, folder=f"{folder}/model"
     )
+    write_version(spark.read.parquet(f"{folder}/model/values"), tables_root(spark), _forest_name(data_dir))
     by_balance = probs.select(F.col("balance").cast("int").alias("balance"), "probability")
     scored = join_small(test, materialize(by_balance), on="balance", how="inner")
     prediction = F.when(F.col("probability") > 0.5, F.lit(1)).otherwise(F.lit(0)).cast("tinyint")
@@ -242,9 +262,11 @@ def forest_probability_change_point(spark: SparkSession, data_dir: str) -> DataF
 
 def forest_score_rank_test_by_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kruskal-Wallis over 100-wide balance bins of the forest's probability, with Dunn pairs."""
-    scores = _forest_scores(spark, data_dir).withColumn(
-        "bin", fixed_step_bin(F.col("balance"), -1700, 500, 100)
-    ).where(F.col("bin").isNotNull())
+    return _rank_tests(_forest_scores(spark, data_dir))
+
+
+def _rank_tests(scores: DataFrame) -> DataFrame:
+    scores = scores.withColumn("bin", fixed_step_bin(F.col("balance"), -1700, 500, 100)).where(F.col("bin").isNotNull())
     kw = kruskal_wallis(scores, "probability", "bin")
     pairs = dunn_test(scores, "probability", "bin")
     summary = kw.select(
@@ -282,6 +304,11 @@ def threshold_discovery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = spark.read.parquet(f"{folder}/forest_scores")
     classification_report(scores, "is_default", "prediction").write.parquet(f"{folder}/forest_report")
     cumulative_gain(scores, "probability", "is_default").write.parquet(f"{folder}/forest_gain")
+    _rank_tests(scores).write.parquet(f"{folder}/rank_tests")
+    change_point(scores, "balance", "probability").write.parquet(f"{folder}/forest_change_point")
+    written = lambda name: spark.read.parquet(f"{folder}/{name}")
+    none = F.lit(None).cast("double").alias("balance")
+    tenth = F.max(F.when(F.col("share_reviewed") <= 0.1, F.col("share_found"))).alias("value")
     read = {n: spark.read.parquet(f"{folder}/{n}") for n in parts}
     tree = read["tree"].where(F.col("node_id") == 1)
     cp = read["change_point"]
@@ -294,6 +321,16 @@ def threshold_discovery_report(spark: SparkSession, data_dir: str) -> DataFrame:
         read["tiers"].where(F.col("tier") == "very_low").select(
             F.lit("very_low_tier_rate").alias("finding"), F.col("max_balance").cast("double").alias("balance"),
             F.col("default_rate").alias("value")),
+        read["two_proportion"].select(F.lit("negative_balance_z").alias("finding"), F.lit(0.0).alias("balance"), F.col("z").alias("value")),
+        read["gain"].agg(tenth).select(F.lit("bin_rate_gain_first_tenth").alias("finding"), none, "value"),
+        written("forest_gain").agg(tenth).select(F.lit("forest_gain_first_tenth").alias("finding"), none, "value"),
+        written("forest_report").where("row_name = '1'").select(F.lit("forest_recall").alias("finding"), none, F.col("recall").alias("value")),
+        written("forest_change_point").select(
+            F.lit("forest_change_point").alias("finding"), F.col("balance_after").cast("double").alias("balance"), F.col("cost").alias("value")),
+        written("rank_tests").where("test = 'kruskal_wallis'").select(
+            F.lit("forest_rank_test_h").alias("finding"), none, F.col("statistic").alias("value")),
+        written("rank_tests").where("test = 'dunn'").agg(F.count_if("significant").cast("double").alias("value")).select(
+            F.lit("forest_bin_pairs_that_differ").alias("finding"), none, "value"),
     ]
     out = rows[0]
     for r in rows[1:]:
@@ -318,3 +355,98 @@ def forest_score_profile_by_bin(spark: SparkSession, data_dir: str, empty_value:
         F.coalesce(F.col("clients"), F.lit(0)).cast("long").alias("clients"),
         F.coalesce(F.col("mean_probability"), F.lit(empty_value)).alias("mean_probability"),
     )
+
+
+def forest_feature_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balances at which trees of the saved forest cut, with the number of trees that do.
+
+    An unpruned tree cuts halfway between neighbouring values of its sample,
+    unless both hold one and the same class only.
+    """
+    by_tree = Window.partitionBy("t").orderBy("x")
+    pairs = saved_forest(spark, data_dir).select(
+        "t", "x", "share", F.lag("x").over(by_tree).alias("below"), F.lag("share").over(by_tree).alias("share_below")
+    )
+    pure = (F.col("share") == F.col("share_below")) & F.col("share").isin(0.0, 1.0)
+    cuts = pairs.where(F.col("below").isNotNull() & ~pure)
+    return cuts.groupBy(((F.col("below") + F.col("x")) / 2).alias("threshold")).agg(F.count(F.lit(1)).cast("int").alias("trees"))
+
+
+def _predicted(scored: DataFrame) -> DataFrame:
+    prediction = F.when(F.col("probability") > 0.5, F.lit(1)).otherwise(F.lit(0)).cast("tinyint")
+    return scored.select("id", "balance", "is_default", "probability", prediction.alias("prediction"))
+
+
+def score_second_extract_with_saved_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default probability of every second-extract client with a balance, by the forest saved from the third extract.
+
+    The scored clients and the classification report against their own default
+    values are written to one run folder; returns the scored clients.
+    """
+    rows = balances_with_default(load(spark, data_dir, SECOND), "id")
+    folder = run_folder(spark, "score_second_extract_with_saved_forest")
+    _predicted(forest_scores(saved_forest(spark, data_dir), rows, "balance")).write.parquet(f"{folder}/scores")
+    scored = spark.read.parquet(f"{folder}/scores")
+    classification_report(scored, "is_default", "prediction").write.parquet(f"{folder}/report")
+    return scored
+
+
+def threshold_study_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default rate per 100-wide balance bin over (-1600, 900] beside a forest's mean probability, both without outliers.
+
+    The forest learns from the kept training rows; the classification report of
+    the kept test rows and the change point of their probability are written to
+    one run folder.
+    """
+    kept = materialize(balances_with_default(drop_balance_outliers(spark, data_dir), "id"))
+    folder = run_folder(spark, "threshold_study_without_outliers")
+    test = kept.where(is_test_row())
+    probs = bagged_forest(kept.where(~is_test_row()), "balance", "is_default", score=test, folder=f"{folder}/model")
+    probs = materialize(probs.withColumn("balance", F.col("balance").cast("int")))
+    scored = materialize(_predicted(join_small(test, probs, "balance", "inner")))
+    classification_report(scored, "is_default", "prediction").write.parquet(f"{folder}/report")
+    change_point(scored, "balance", "probability").write.parquet(f"{folder}/change_point")
+
+    low, high, step = -1600, 900, 100
+    bins, bin_ = fixed_step_bins(spark, low, high, step), fixed_step_bin(F.col("balance"), low, high, step)
+    scan = rate_by_bin(kept.withColumn("bin", bin_), bins, "is_default")
+    scan = pct_change_scan(scan.withColumn("scan_order", (F.lit(25) - F.col("bin")).cast("int")), "default_rate", "scan_order")
+    means = scored.groupBy(bin_.alias("bin")).agg(F.count(F.lit(1)).alias("tested"), F.avg("probability").alias("mean"))
+    return scan.join(means, "bin", "left").select(
+        "bin", "lo", "hi", "scan_order", "clients", "defaulters", "default_rate", "pct_change",
+        F.coalesce("tested", F.lit(0)).cast("long").alias("test_clients"), F.coalesce("mean", F.lit(0.0)).alias("mean_probability"),
+    )
+
+
+def joint_change_point_by_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The balance at which the rates of default, mortgage, personal loan and deposit together change most.
+
+    For each measure the squared deviations left after the split are divided by
+    those before it; the threshold with the lowest sum wins, the highest on ties.
+    """
+    measures = ["default", "housing", "loan", "deposit"]
+    raw = load(spark, data_dir, THIRD).where(F.col("balance").isNotNull())
+    per = materialize(raw.groupBy("balance").agg(
+        F.count(F.lit(1)).alias("n"), *[F.count_if(is_yes(m)).alias(m) for m in measures]
+    ))
+    total = per.agg(*[F.sum(c).alias(c) for c in ("n", *measures)], F.max("balance").alias("highest")).first()
+    runs = running_totals(per, "balance", ["n", *measures]).where(F.col("balance") < F.lit(total["highest"]))
+    below = F.col("cum_n").cast("double")
+    above = F.lit(total["n"]) - below
+    cost = F.lit(0.0)
+    for m in measures:
+        whole = total[m] - total[m] ** 2 / total["n"] if total["n"] else 0
+        if whole > 0:
+            left, right = F.col(f"cum_{m}").cast("double"), F.lit(total[m]) - F.col(f"cum_{m}")
+            cost += (left - left * left / below + right - right * right / above) / F.lit(whole)
+    rates = F.array(*[
+        F.struct(
+            F.lit(m).alias("measure"),
+            (F.lit(100.0) * F.col(f"cum_{m}") / below).alias("rate_below"),
+            (F.lit(100.0) * (F.lit(total[m]) - F.col(f"cum_{m}")) / above).alias("rate_above"),
+        )
+        for m in measures
+    ])
+    split = F.struct(F.col("balance").alias("threshold"), cost.alias("cost"), rates.alias("rates"))
+    best = runs.agg(F.min_by(split, F.struct(cost, -F.col("balance"))).alias("b")).where(F.col("b").isNotNull())
+    return best.select("b.threshold", "b.cost", F.inline("b.rates")).select("measure", "threshold", "cost", "rate_below", "rate_above")

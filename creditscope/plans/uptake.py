@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditscope.functions.flags import is_yes
 from creditscope.functions.tiers import age_band
+from creditscope.operators.models import Z_975
 from creditscope.operators.rates import rate
-from creditscope.plans.common import FIRST, load
+from creditscope.operators.sizing import join_small, materialize
+from creditscope.plans.common import FIRST, is_test_row, load
 
 # Month abbreviations of the last contact, January first.
 MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
@@ -62,6 +66,22 @@ def multi_product_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def multi_product_profile_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of age band, education and job among customers holding two or more products, most common first in rank.
+
+    Combinations are ranked through their distinct sizes, so no window holds more rows than there are sizes.
+    """
+    held = sum(is_yes(p).cast("int") for p in PRODUCTS)
+    keys = ["age_band", "education", "job"]
+    multi = load(spark, data_dir, FIRST).where(held >= 2).select(age_band(F.col("age"), closed="right").alias("age_band"), "education", "job")
+    counts = materialize(multi.dropna().groupBy(*keys).agg(F.count(F.lit(1)).alias("clients")))
+    sizes = counts.groupBy("clients").agg(F.count(F.lit(1)).alias("_same"))
+    larger = F.sum("_same").over(Window.orderBy(F.col("clients").desc()).rowsBetween(Window.unboundedPreceding, -1))
+    ranks = materialize(sizes.select("clients", (F.coalesce(larger, F.lit(0)) + 1).cast("int").alias("rank")))
+    total = counts.agg(F.sum("clients").alias("n")).select("n").scalar()
+    return join_small(counts, ranks, "clients").select(*keys, "clients", rate(F.col("clients"), total).alias("share"), "rank")
+
+
 def deposit_rate_by_duration_and_contact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deposit uptake by last-call length in whole minutes (10+ pooled) and raw contact channel."""
     raw = load(spark, data_dir, FIRST).where(F.col("duration").isNotNull())
@@ -108,3 +128,36 @@ def deposit_rate_by_weekday(spark: SparkSession, data_dir: str, year: int = 2008
         .withColumn("rate", rate(F.col("takers"), F.col("clients")))
         .select("weekday", "weekday_order", "clients", "takers", "rate")
     )
+
+
+def campaign_response_model(spark: SparkSession, data_dir: str, max_iter: int = 50) -> DataFrame:
+    """Odds of a deposit by minutes on the phone and contact channel together: an unpenalised logit on the training rows.
+
+    The baseline channel is cellular.  Raises ``RuntimeError`` if the likelihood
+    has no unique finite maximum: a channel is missing, has takers only or none,
+    or the fit does not converge.
+    """
+    channel = F.lower(F.trim("contact"))
+    rows = load(spark, data_dir, FIRST).where(F.col("duration").isNotNull() & ~is_test_row())
+    group = F.when(channel == "telephone", "telephone").when(channel == "cellular", "cellular").otherwise("unknown")
+    counts = materialize(
+        rows.groupBy("duration", group.alias("channel"), is_yes("deposit").cast("double").alias("label")).agg(F.count(F.lit(1)).cast("double").alias("w"))
+    )
+    cells = counts.groupBy("channel", "label").agg(F.sum("w").alias("w")).collect()
+    if len(cells) < 6:
+        raise RuntimeError("the model has no finite maximum: every channel needs clients with and without a deposit")
+    terms = [F.col("duration") / F.lit(60.0), *[(F.col("channel") == c).cast("double") for c in ("telephone", "unknown")]]
+    data = counts.select(array_to_vector(F.array(*terms)).alias("features"), "label", "w")
+    glr = GeneralizedLinearRegression(family="binomial", link="logit", maxIter=max_iter, tol=1e-9, regParam=0.0, weightCol="w")
+    model = glr.fit(data)
+    errors = list(model.summary.coefficientStandardErrors)
+    if model.summary.numIterations >= max_iter:
+        raise RuntimeError(f"the model has not converged after {max_iter} iterations")
+    names, values = ["intercept", "minutes", "telephone", "unknown"], [model.intercept, *model.coefficients]
+    fitted = [(name, float(b), float(e)) for name, b, e in zip(names, values, errors[-1:] + errors[:-1], strict=True)]
+    half = F.lit(Z_975) * F.col("std_error")
+    return spark.createDataFrame(fitted, "term string, estimate double, std_error double").select(
+        "term", "estimate", "std_error", F.exp("estimate").alias("odds_ratio"),
+        F.exp(F.col("estimate") - half).alias("ci_low"), F.exp(F.col("estimate") + half).alias("ci_high"),
+        F.lit(int(sum(r["w"] for r in cells))).cast("long").alias("n"),
+    )

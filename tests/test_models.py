@@ -103,7 +103,7 @@ def test_forest_without_bootstrap_is_the_unpruned_gini_tree(spark, tmp_path):
     got = {r.x: r.probability for r in bagged_forest(train, "x", "y", score=score, trees=3, bootstrap=False, folder=str(tmp_path / "m")).collect()}
     want = _unpruned_tree([p for p in rows if None not in p], range(-5, 70))
     assert got == pytest.approx(want)
-    rescored = {r.x: r.probability for r in forest_scores(str(tmp_path / "m"), score, "x", trees=3).collect()}
+    rescored = {r.x: r.probability for r in forest_scores(spark.read.parquet(str(tmp_path / "m" / "values")), score, "x", trees=3).collect()}
     assert rescored.pop(None) is None
     assert rescored == pytest.approx(want)
 
