@@ -1,11 +1,11 @@
 """Streaming jobs: state is kept by Spark, progress in a checkpoint, results in a batch-stamped sink.
 
 Each query is a stateful streaming aggregation.  After every micro-batch,
-``foreachBatch`` appends the rows that changed, stamped with the batch id, to
-a Parquet sink folder: that is the published running result.  A batch that is
-replayed after a restart recomputes exactly the same rows from the same state
-version, so reading the sink as "latest row per key" counts every input row
-once, whatever the arrival order or batch sizes.
+``foreachBatch`` writes the rows that changed to a Parquet sink, stamped with the
+batch id and the attempt, and then records the attempt: that publishes the
+batch.  A batch that is replayed after a restart is not written again once it is
+recorded, and rows of an attempt that was stopped before are not read.  So "latest
+row per key" counts every input row once, whatever the arrival order.
 
 For very large state (the dedupe keeps one entry per distinct record) run the
 session with the RocksDB state store provider.
@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditscope.functions.flags import flag
-from creditscope.session import run_folder
+from creditscope.operators.sizing import join_small
+from creditscope.session import new_run_id, run_folder
 from creditscope.sources.extracts import EXTRACT_SCHEMA, NON_KEY_COLUMNS, extract_path
 
 
@@ -39,33 +40,49 @@ def read_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> Dat
     )
 
 
-def _stamped_sink(sink: str) -> Callable[[DataFrame, int], None]:
+ATTEMPTS = "batch_id long, attempt string"
+
+
+def _stamped_sink(folder: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(sink)
+        spark = batch.sparkSession
+        recorded = spark.read.schema(ATTEMPTS).parquet(f"{folder}/attempts")
+        if not recorded.where(F.col("batch_id") == batch_id).isEmpty():
+            batch.write.format("noop").mode("overwrite").save()  # brings the state up to this batch
+            return
+        attempt = new_run_id()
+        stamped = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("attempt", F.lit(attempt))
+        stamped.write.mode("append").parquet(f"{folder}/sink")
+        spark.createDataFrame([(batch_id, attempt)], ATTEMPTS).coalesce(1).write.mode("append").parquet(f"{folder}/attempts")
 
     return write
 
 
-def run_to_end(agg: DataFrame, mode: str, folder: str) -> str:
-    """Run ``agg`` over everything available, batch by batch, and return the sink folder."""
-    sink = f"{folder}/sink"
+def published(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Rows of all recorded batches, with their ``batch_id``."""
+    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
+    attempts = spark.read.schema(ATTEMPTS).parquet(f"{folder}/attempts")
+    return join_small(spark.read.schema(full).parquet(f"{folder}/sink"), attempts, ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+
+def run_to_end(agg: DataFrame, mode: str, folder: str) -> None:
+    """Run ``agg`` over everything available, batch by batch, into the sink below ``folder``."""
+    agg.sparkSession.createDataFrame([], ATTEMPTS).write.mode("ignore").parquet(f"{folder}/attempts")
     query = (
         agg.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{folder}/checkpoint")
-        .foreachBatch(_stamped_sink(sink))
+        .foreachBatch(_stamped_sink(folder))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
-    return sink
 
 
-def latest(spark: SparkSession, sink: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+def latest(spark: SparkSession, folder: str, schema: T.StructType, keys: list[str]) -> DataFrame:
     """The latest published row per key of a batch-stamped sink."""
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    rows = spark.read.schema(full).parquet(sink)
+    rows = published(spark, folder, schema)
     if not keys:
         last = rows.agg(F.max("batch_id").alias("b")).select("b").scalar()
         return rows.where(F.col("batch_id") == last).drop("batch_id").distinct()
@@ -90,9 +107,9 @@ def streaming_audit(spark: SparkSession, source: str, folder: str, files_per_bat
     """Null, blank and untrimmed counts per column, maintained as rows arrive; returns the final totals."""
     stream = read_stream(spark, source, files_per_batch)
     wide = stream.agg(*_audit_columns(EXTRACT_SCHEMA))
-    sink = run_to_end(wide, "complete", folder)
+    run_to_end(wide, "complete", folder)
     out_schema = T.StructType([T.StructField(n, T.LongType()) for n in wide.columns])
-    totals = latest(spark, sink, out_schema, [])
+    totals = latest(spark, folder, out_schema, [])
     structs = []
     for i, f in enumerate(EXTRACT_SCHEMA.fields):
         text = isinstance(f.dataType, T.StringType)
@@ -114,24 +131,28 @@ def streaming_bin_rates(spark: SparkSession, source: str, folder: str, files_per
     agg = stream.groupBy(F.floor(F.col("balance") / F.lit(100)).cast("long").alias("bin")).agg(
         F.count(F.lit(1)).alias("clients"), F.sum(flag("default").cast("long")).alias("defaulters")
     )
-    sink = run_to_end(agg, "update", folder)
+    run_to_end(agg, "update", folder)
     schema = T.StructType(
         [T.StructField("bin", T.LongType()), T.StructField("clients", T.LongType()), T.StructField("defaulters", T.LongType())]
     )
-    out = latest(spark, sink, schema, ["bin"])
+    out = latest(spark, folder, schema, ["bin"])
     return out.withColumn("default_rate", F.lit(100.0) * F.col("defaulters") / F.col("clients"))
 
 
 def streaming_dedupe(spark: SparkSession, source: str, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Copies removed as rows arrive: per group of equal non-key columns, the lowest id; returns the kept rows."""
+    """Copies removed as rows arrive: per group of equal non-key columns, the lowest id.
+
+    The kept rows are written as a table of their own below ``folder`` and returned.
+    """
     stream = read_stream(spark, source, files_per_batch)
     cols = [F.col(f"`{c}`") for c in NON_KEY_COLUMNS]
     agg = stream.groupBy(*cols).agg(F.min("id").alias("id"))
-    sink = run_to_end(agg, "update", folder)
+    run_to_end(agg, "update", folder)
     schema = T.StructType([EXTRACT_SCHEMA[c] for c in NON_KEY_COLUMNS] + [EXTRACT_SCHEMA["id"]])
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    kept = spark.read.schema(full).parquet(sink).groupBy(*cols).agg(F.min("id").alias("id"))
-    return kept.select(*[F.col(f"`{c}`") for c in EXTRACT_SCHEMA.names])
+    kept = published(spark, folder, schema).groupBy(*cols).agg(F.min("id").alias("id"))
+    table = f"{folder}/kept/{new_run_id()}"
+    kept.select(*[F.col(f"`{c}`") for c in EXTRACT_SCHEMA.names]).write.parquet(table)
+    return spark.read.schema(EXTRACT_SCHEMA).parquet(table)
 
 
 def streaming_extract_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -128,3 +128,15 @@ def test_recipe_is_published_only_if_no_fillable_null_is_left(spark):
     raw = spark.createDataFrame([("a", "single"), ("a", None), ("b", None), (None, None)], "job string, marital string")
     assert fillable_nulls(raw, raw, step) == 1
     assert fillable_nulls(raw.where("job is distinct from 'a' or marital is not null"), raw, step) == 0
+
+
+def test_a_replayed_batch_is_written_once(spark, v2, split_copy, tmp_path):
+    streaming_dedupe(spark, split_copy, str(tmp_path), files_per_batch=2)
+    written = spark.read.parquet(f"{tmp_path}/sink").count()
+    commits = tmp_path / "checkpoint" / "commits"
+    last = max(int(f.name) for f in commits.iterdir() if f.name.isdigit())
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
+    again = streaming_dedupe(spark, split_copy, str(tmp_path), files_per_batch=2)
+    assert spark.read.parquet(f"{tmp_path}/sink").count() == written
+    assert again.exceptAll(dedupe(v2, NON_KEY_COLUMNS, "id")).count() == 0
