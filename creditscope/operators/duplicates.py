@@ -56,9 +56,10 @@ def duplicate_rows(df: DataFrame, cols: list[str], key: str) -> DataFrame:
         per_key[key].alias(key), F.col("_kept"), F.col("_n")
     )
     emit = F.col("_n") - F.when(F.col(key).eqNullSafe(F.col("_kept")), F.lit(1)).otherwise(F.lit(0))
-    # Copies are emitted in chunks, so no array grows with the number of copies.
+    # Copies are emitted in chunks dealt over all tasks, so neither an array nor a task grows with one record.
     chunks = F.sequence(F.lit(0).cast("long"), F.floor((F.col("_emit") - 1) / CHUNK))
     parts = joined.withColumn("_emit", emit).where(F.col("_emit") > 0).withColumn("_chunk", F.explode(chunks))
+    parts = parts.repartition(F.col(key), F.col("_chunk"))
     size = F.least(F.lit(CHUNK), F.col("_emit") - F.col("_chunk") * CHUNK).cast("int")
     return parts.withColumn("_one", F.explode(F.array_repeat(F.lit(1), size))).select(key, F.col("_kept").alias("kept_id"))
 
@@ -67,9 +68,3 @@ def remove_matching(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose key is not in ``ids`` (delete by subquery); null keys stay."""
     listed = ids.select(key).where(F.col(key).isNotNull()).distinct()
     return df.join(listed, on=key, how="left_anti")
-
-
-def matching_rows(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    """Rows of ``df`` whose key is in ``ids``: the rows a ``remove_matching`` deletes."""
-    listed = ids.select(key).where(F.col(key).isNotNull()).distinct()
-    return df.join(listed, on=key, how="left_semi")

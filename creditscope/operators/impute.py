@@ -2,15 +2,17 @@
 
 Donor tables hold one row per key combination, so they are small, but dirty
 keys make their size data-dependent.  Each fill materialises its donor table
-(a reliable checkpoint, which also keeps chained fills from re-reading the
-source exponentially) and broadcasts it only after measuring it.  A row with a
-null key, or in a group without donors, keeps its null; non-null values never
-change.
+(a reliable checkpoint) and broadcasts it only after measuring it.  A chain of
+fills runs on the distinct combinations of the columns it touches, so it reads
+the rows twice however many fills it has.  A row with a null key, or in a group
+without donors, keeps its null; non-null values never change.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,49 +47,47 @@ def _keys(by, normalize: bool) -> list[Column]:
     ]
 
 
-def _stat(df: DataFrame, column: str, statistic: str) -> Column:
-    c = F.col(f"`{column}`")
+def _votes(df: DataFrame, column: str, by, normalize: bool, rows: Column) -> DataFrame:
+    """Rows (``votes``) of each non-null value ``_v`` per group ``_k0..``."""
+    keys = _keys(by, normalize)
+    present = F.col(f"`{column}`").isNotNull()
+    for k in keys:
+        present = present & k.isNotNull()
+    return df.where(present).groupBy(*keys, F.col(f"`{column}`").alias("_v")).agg(F.sum(rows).alias("votes"))
+
+
+def _top() -> Column:
+    """Most frequent value; ties go to the lowest in binary (code-point) order."""
+    return F.min_by(F.col("_v"), F.struct(-F.col("votes"), F.col("_v")))
+
+
+def _stat(statistic: str) -> Column:
     if statistic == "mode":
-        return F.mode(c, deterministic=True)
+        return _top()
     if statistic == "median_floor":
-        return F.floor(F.median(c)).cast(df.schema[column].dataType)
+        return F.floor(F.percentile("_v", F.lit(0.5), F.col("votes")))
     if statistic == "mean_round":
-        return F.round(F.avg(c), 0).cast(df.schema[column].dataType)
+        return F.round(F.sum(F.col("_v") * F.col("votes")) / F.sum("votes"), 0)
     raise ValueError(f"unknown statistic {statistic!r}; use one of {STATISTICS}")
 
 
-def donors(df: DataFrame, step: FillStep) -> DataFrame:
+def donors(df: DataFrame, step: FillStep, rows: Column | None = None) -> DataFrame:
     """One row per key combination with a donor: ``_k0..`` keys, ``donors`` and the ``_fill`` value.
 
-    Ties of the mode go to the lowest value (binary, i.e. code-point, order).
+    ``rows`` says how many rows each row of ``df`` stands for (one by default).
     """
-    keys = _keys(step.by, step.normalize)
-    present = F.col(f"`{step.column}`").isNotNull()
-    for k in keys:
-        present = present & k.isNotNull()
-    return (
-        df.where(present)
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("donors"), _stat(df, step.column, step.statistic).alias("_fill"))
+    votes = _votes(df, step.column, step.by, step.normalize, F.lit(1) if rows is None else rows)
+    return votes.groupBy(*[f"_k{i}" for i in range(len(step.by))]).agg(
+        F.sum("votes").alias("donors"),
+        _stat(step.statistic).cast(df.schema[step.column].dataType).alias("_fill"),
     )
 
 
 def group_mode(df: DataFrame, column: str, by: list[str], normalize: bool = False) -> DataFrame:
-    """Most frequent non-null ``column`` per group (keys ``_k0..``): ``top``, its ``votes`` and all ``donors``.
-
-    Ties go to the lowest value in binary (code-point) order.
-    """
-    keys = _keys(by, normalize)
-    present = F.col(f"`{column}`").isNotNull()
-    for k in keys:
-        present = present & k.isNotNull()
-    counts = df.where(present).groupBy(*keys, F.col(f"`{column}`").alias("_v")).agg(
-        F.count(F.lit(1)).alias("votes")
-    )
-    return counts.groupBy(*[f"_k{i}" for i in range(len(by))]).agg(
-        F.min_by(F.col("_v"), F.struct(-F.col("votes"), F.col("_v"))).alias("top"),
-        F.max("votes").alias("votes"),
-        F.sum("votes").alias("donors"),
+    """Most frequent non-null ``column`` per group (keys ``_k0..``): ``top``, its ``votes`` and all ``donors``."""
+    votes = _votes(df, column, by, normalize, F.lit(1))
+    return votes.groupBy(*[f"_k{i}" for i in range(len(by))]).agg(
+        _top().alias("top"), F.max("votes").alias("votes"), F.sum("votes").alias("donors")
     )
 
 
@@ -115,16 +115,31 @@ def fill(df: DataFrame, step: FillStep, table: DataFrame | None = None) -> DataF
 def fill_chain(df: DataFrame, steps: list[FillStep]) -> tuple[DataFrame, list[str]]:
     """Apply fills in order, each seeing the previous result; returns the frame and marker columns.
 
-    Each step's donor table is computed from the previous step's output and
-    materialised, so the final plan reads the source once and joins one small
-    table per step.
+    All steps run on the distinct combinations of the columns they name, with
+    row counts as weights; the rows then take their values in one null-safe join
+    with the combinations that changed.
     """
-    markers: list[str] = []
-    current = df
+    touched = sorted({c for step in steps for c in (step.column, *step.by)})
+    filled_columns = sorted({step.column for step in steps})
+    markers = [f"_filled__{step.label()}" for step in steps]
+    combinations = materialize(df.groupBy(*[F.col(f"`{c}`") for c in touched]).agg(F.count(F.lit(1)).alias("_rows")))
+    current = combinations.select("*", *[F.col(f"`{c}`").alias(f"_raw__{c}") for c in touched])
     for step in steps:
-        current = fill(current, step)
-        markers.append(f"_filled__{step.label()}")
-    return current, markers
+        current = fill(current, step, materialize(donors(current, step, F.col("_rows"))))
+    changed = materialize(
+        current.where(F.greatest(*[F.col(f"`{m}`") for m in markers], F.lit(False))).select(
+            *[f"`_raw__{c}`" for c in touched],
+            *[F.col(f"`{c}`").alias(f"_new__{c}") for c in filled_columns],
+            *[f"`{m}`" for m in markers],
+        )
+    )
+    same = reduce(and_, [F.col(f"`{c}`").eqNullSafe(F.col(f"`_raw__{c}`")) for c in touched])
+    values = [
+        F.coalesce(F.col(f"`{c}`"), F.col(f"`_new__{c}`")).alias(c) if c in filled_columns else F.col(f"`{c}`")
+        for c in df.columns
+    ]
+    marks = [F.coalesce(F.col(f"`{m}`"), F.lit(False)).alias(m) for m in markers]
+    return join_small(df, changed, same, "left").select(*values, *marks), markers
 
 
 def impute_preview(df: DataFrame, step: FillStep, key: str, show: list[str]) -> DataFrame:

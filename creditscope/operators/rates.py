@@ -26,30 +26,6 @@ def outcome_counts(df: DataFrame, flag: str, by: list[str]) -> DataFrame:
     return out.withColumn("rate", rate(F.col("positives"), F.col("total")))
 
 
-def rate_by(df: DataFrame, flag: str, by: list[str]) -> DataFrame:
-    """100 x mean of a 0/1 flag per group, with the group size; null groups are dropped."""
-    cond = F.lit(True)
-    for b in by:
-        cond = cond & F.col(b).isNotNull()
-    return (
-        df.where(cond)
-        .groupBy(*by)
-        .agg(F.count(F.lit(1)).alias("clients"), F.sum(F.col(flag).cast("long")).alias("takers"))
-        .withColumn("rate", rate(F.col("takers"), F.col("clients")))
-    )
-
-
-def group_stats(df: DataFrame, col: str, by: list[str]) -> DataFrame:
-    """Count, mean, min, max and median of ``col`` per group."""
-    return df.groupBy(*by).agg(
-        F.count(col).alias("n"),
-        F.avg(col).alias("mean"),
-        F.min(col).alias("min"),
-        F.max(col).alias("max"),
-        F.median(col).alias("median"),
-    )
-
-
 def tier_summary(df: DataFrame, tier: str, order: str, flag: str, value: str) -> DataFrame:
     """Clients, defaulters, rate and value range per tier (one row per non-empty tier)."""
     return (

@@ -23,7 +23,8 @@ from creditscope.operators.quantiles import (
     quartile_fences,
     standardize,
 )
-from creditscope.operators.rates import crosstab, outcome_counts, rate, rate_by_bin, waterfall
+from creditscope.operators.rates import crosstab, rate, rate_by_bin, waterfall
+from creditscope.operators.sizing import materialize
 from creditscope.operators.stat_tests import chi_square, odds_ratios
 from creditscope.plans.common import FIRST, SECOND, THIRD, balances_with_default, is_test_row, load
 from creditscope.session import run_folder
@@ -95,22 +96,27 @@ def log_balance_tier_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _tier4_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _tier_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients per quartile tier and default flag: all that the tier tables and tests need of the rows."""
     t = with_tier4(_rows(spark, data_dir), "balance")
-    c = outcome_counts(t, "is_default", ["tier", "tier_order"])
-    return c.select(
-        "tier",
-        F.col("tier_order").cast("int").alias("tier_order"),
-        F.col("positives").alias("defaulters"),
-        F.col("negatives").alias("non_defaulters"),
-        "total",
-        F.col("rate").alias("default_rate"),
+    return t.groupBy("tier", F.col("tier_order").cast("int").alias("tier_order"), "is_default").agg(
+        F.count(F.lit(1)).alias("clients")
+    )
+
+
+def _tier4_counts(cells: DataFrame) -> DataFrame:
+    clients, yes = F.col("clients"), F.col("is_default") == 1
+    counts = cells.groupBy("tier", "tier_order").agg(
+        F.sum(F.when(yes, clients).otherwise(0)).alias("defaulters"),
+        F.sum(F.when(yes, 0).otherwise(clients)).alias("non_defaulters"),
+        F.sum(clients).alias("total"),
     )
+    return counts.withColumn("default_rate", rate(F.col("defaulters"), F.col("total")))
 
 
 def default_counts_by_quartile_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Defaulters, non-defaulters, total and rate per quartile tier (tiers without defaulters kept)."""
-    return _tier4_counts(spark, data_dir)
+    return _tier4_counts(_tier_cells(spark, data_dir))
 
 
 def default_tier_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,11 +125,6 @@ def default_tier_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     return crosstab(t, "tier", "is_default", TIER4_LABELS, [0, 1])
 
 
-def _tier_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = with_tier4(_rows(spark, data_dir), "balance")
-    return t.groupBy("tier", "is_default").agg(F.count(F.lit(1)).alias("clients"))
-
-
 def chi_square_default_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson chi-square test of default against the four quartile tiers."""
     return chi_square(_tier_cells(spark, data_dir), "tier", "is_default")
@@ -131,7 +132,7 @@ def chi_square_default_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def odds_ratios_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Odds per quartile tier and each tier's odds over the next higher tier's."""
-    c = _tier4_counts(spark, data_dir)
+    c = _tier4_counts(_tier_cells(spark, data_dir))
     return odds_ratios(c, "tier_order", "defaulters", "non_defaulters").select(
         "tier", "tier_order", "defaulters", "non_defaulters", "odds", "odds_ratio", "ratio_pct"
     )
@@ -139,7 +140,7 @@ def odds_ratios_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def odds_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first tier's odds, then each step's change, with the running total."""
-    c = _tier4_counts(spark, data_dir).withColumn(
+    c = _tier4_counts(_tier_cells(spark, data_dir)).withColumn(
         "odds", F.try_divide(F.col("defaulters").cast("double"), F.col("non_defaulters").cast("double"))
     )
     return waterfall(c, "odds", "tier_order").select("tier", "tier_order", "odds", "step", "cumulative")
@@ -221,8 +222,9 @@ def balance_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Also writes the tier table, the logit summary and the enriched CSV into one run folder.
     """
     folder = run_folder(spark, "balance_risk_report")
-    tiers = odds_ratios(_tier4_counts(spark, data_dir), "tier_order", "defaulters", "non_defaulters")
-    test = chi_square(_tier_cells(spark, data_dir), "tier", "is_default")
+    cells = materialize(_tier_cells(spark, data_dir))
+    tiers = odds_ratios(_tier4_counts(cells), "tier_order", "defaulters", "non_defaulters")
+    test = chi_square(cells, "tier", "is_default")
     stat, dof, p = [test.select(c).scalar() for c in ("statistic", "dof", "p_value")]
     out = tiers.select(
         "tier",

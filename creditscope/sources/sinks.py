@@ -1,14 +1,10 @@
-"""Sinks: backups, CSV export and checked publication."""
+"""Sinks: backups and CSV export."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditscope.sources.versions import write_version
-
 
 def snapshot_table(df: DataFrame, target: str) -> DataFrame:
     """Exact backup copy of ``df`` at ``target``; fails if the target exists.
@@ -20,6 +16,13 @@ def snapshot_table(df: DataFrame, target: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(target)
 
 
+def _fingerprint(df: DataFrame) -> tuple:
+    """Row count and sum of row hashes: equal for equal multisets of rows, in one pass and without a shuffle of rows."""
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    row_hash = F.xxhash64(*cols, *[c.isNull() for c in cols]).cast("decimal(38,0)")
+    return tuple(df.agg(F.count(F.lit(1)), F.sum(row_hash)).first())
+
+
 def write_csv(df: DataFrame, path: str, verify: bool = True) -> DataFrame:
     """Export ``df`` to a CSV folder with a header line per file and no index column.
 
@@ -27,7 +30,9 @@ def write_csv(df: DataFrame, path: str, verify: bool = True) -> DataFrame:
     so text survives the round trip exactly.
 
     Returns the folder read back with the same schema.  With ``verify`` the
-    read-back rows are compared with ``df`` as multisets and a difference raises.
+    read-back rows are compared with ``df`` by row count and row hashes, and a
+    difference raises.  Other readers need the same ``nullValue`` and
+    ``emptyValue`` to tell a null from an empty string.
     """
     opts = {
         "header": "true",
@@ -44,32 +49,6 @@ def write_csv(df: DataFrame, path: str, verify: bool = True) -> DataFrame:
         .schema(df.schema)
         .csv(path)
     )
-    if verify:
-        diff = back.exceptAll(df).limit(1).count() + df.exceptAll(back).limit(1).count()
-        if diff:
-            raise ValueError(f"CSV round trip of {path} does not reproduce the rows")
+    if verify and _fingerprint(back) != _fingerprint(df):
+        raise ValueError(f"CSV round trip of {path} does not reproduce the rows")
     return back
-
-
-def publish_checked(
-    df: DataFrame,
-    checks: dict[str, Column],
-    passed: Callable[[dict], bool],
-    root: str,
-    name: str,
-) -> tuple[dict, tuple[int, str] | None]:
-    """Evaluate ``checks`` in one aggregate over ``df``; publish a new version only if they pass.
-
-    ``checks`` maps names to aggregate expressions; ``passed`` decides from their
-    values.  Returns the values and the (version, path) written, or None when
-    nothing was written and the previous version stays current.
-    """
-    values = df.agg(*[expr.alias(k) for k, expr in checks.items()]).first().asDict()
-    if not passed(values):
-        return values, None
-    return values, write_version(df, root, name)
-
-
-def count_if(cond: Column) -> Column:
-    """Number of rows where ``cond`` is true."""
-    return F.count_if(cond)
