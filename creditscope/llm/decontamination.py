@@ -1,4 +1,4 @@
-"""Benchmark passages in training text: rare n-grams seed an alignment that tolerates edits.
+"""Benchmark passages in training text: shared n-grams seed an alignment that tolerates edits.
 
 The benchmark is taken in blocks of bounded size, each sent to all tasks, so
 documents are read in place and never shuffled.
@@ -22,8 +22,6 @@ from creditscope.llm.corpus import hashed_ngrams, hashed_words, read_table, slic
 #: Characters of benchmark text in one block.
 BLOCK_CHARS = 8_000_000
 SEED_WORDS = 3
-#: An n-gram is no seed if it is this many times as frequent in the corpus as the median n-gram of its item.
-COMMON = 20
 #: What a replaced, missing or added word costs; an equal word earns 1.
 EDIT_COST = 0.5
 PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
@@ -55,12 +53,6 @@ class Items:
         order = np.argsort(flat, kind="stable")
         return cls(ids, words, flat[order], item[order], place[order])
 
-    def kept(self, counts: np.ndarray) -> Items:
-        """Without the n-grams that are common beside the others of their item."""
-        middle = pd.Series(counts).groupby(self.item).transform("median").to_numpy()
-        rare = counts <= COMMON * np.maximum(middle, 1)
-        return Items(self.ids, self.words, self.grams[rare], self.item[rare], self.place[rare])
-
     def hits(self, hashed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions in a run of words where an n-gram of the block begins, and its first place in ``grams``."""
         found = hashed_ngrams(hashed, SEED_WORDS)
@@ -84,8 +76,18 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int]:
     return best, end
 
 
+def most(item: np.ndarray, text: np.ndarray) -> float:
+    """What no alignment of ``item`` within ``text`` exceeds: every item word inside it stands in the text or costs an edit."""
+    total = np.append(0, np.cumsum(np.where(np.isin(item, text), 1.0, -EDIT_COST)))
+    return float((total - np.minimum.accumulate(total)).max())
+
+
 def _matches(items: Items, hashed: np.ndarray, least: float) -> Iterator[tuple[int, float, int]]:
-    """(item number, score, end) of each item whose alignment earns at least ``least`` of its length."""
+    """(item number, score, end) of each item whose alignment earns at least ``least`` of its length.
+
+    Every shared n-gram counts, however common.  An alignment that earns enough
+    has few edits, so its words lie within a known reach of the n-gram.
+    """
     at, first = items.hits(hashed)
     if not len(at):
         return
@@ -95,15 +97,18 @@ def _matches(items: Items, hashed: np.ndarray, least: float) -> Iterator[tuple[i
     number, start = items.item[gram], at - items.place[gram]
     order = np.lexsort((start, number))
     number, start = number[order], start[order]
-    length = np.array([len(w) for w in items.words])[number]
+    length = np.array([len(items.words[i]) for i in number.tolist()])
     apart = np.append(True, (number[1:] != number[:-1]) | (start[1:] - start[:-1] > length[1:]))
     ends = np.append(np.flatnonzero(apart)[1:], len(start)) - 1
     best: dict[int, tuple[float, int]] = {}
     for a, b in zip(np.flatnonzero(apart).tolist(), ends.tolist(), strict=True):
         item, n = int(number[a]), int(length[a])
-        low = max(0, int(start[a]) - n // 2)
-        score, end = align(items.words[item], hashed[low : int(start[b]) + n + n // 2])
-        best[item] = max(best.get(item, (0.0, 0)), (score / n, low + end))
+        reach = int(n * max(0.0, 1 - least) / EDIT_COST) + 1
+        low = max(0, int(start[a]) - reach)
+        near = hashed[low : int(start[b]) + n + reach]
+        if most(items.words[item], near) / n >= least:
+            score, end = align(items.words[item], near)
+            best[item] = max(best.get(item, (0.0, 0)), (score / n, low + end))
     yield from ((item, score, end) for item, (score, end) in best.items() if score >= least)
 
 
@@ -136,29 +141,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, key: s
     def search(items: Items) -> DataFrame:
         block = spark.sparkContext.broadcast(items)  # bounded by BLOCK_CHARS
 
-        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            total = np.zeros(len(block.value.grams), np.int64)
-            for batch in batches:
-                texts = batch["text"].tolist()
-                for part in slices(texts):
-                    total += np.bincount(block.value.hits(hashed_words([plain_words(t) for t in texts[part]])[0])[1], minlength=len(total))
-            used = np.flatnonzero(total)
-            yield pd.DataFrame({"gram": used, "n": total[used]})
-
-        found = rows.select("text").mapInPandas(count, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
-        counts = np.zeros(len(items.grams), np.int64)
-        counts[found["gram"]] = found["n"]
-        counts = counts[np.searchsorted(items.grams, items.grams)]  # equal n-grams are counted at the first
-        seeds = spark.sparkContext.broadcast(items.kept(counts))
-
         def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 keys, texts = batch[key], batch["text"].tolist()
                 for part in slices(texts):
                     hashed, sizes = hashed_words([plain_words(t) for t in texts[part]])
                     ends = np.cumsum(sizes)
-                    touched = np.unique(np.searchsorted(ends, seeds.value.hits(hashed)[0], side="right"))
-                    out = [(part.start + i, *m) for i in touched.tolist() for m in _matches(seeds.value, hashed[ends[i] - sizes[i] : ends[i]], least)]
+                    touched = np.unique(np.searchsorted(ends, block.value.hits(hashed)[0], side="right"))
+                    out = [(part.start + i, *m) for i in touched.tolist() for m in _matches(block.value, hashed[ends[i] - sizes[i] : ends[i]], least)]
                     if out:
                         row, number, score, end = zip(*out, strict=True)
                         yield pd.DataFrame({key: keys.iloc[list(row)].array, "item": number, "score": score, "end_word": end})

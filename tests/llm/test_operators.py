@@ -139,6 +139,22 @@ def test_leaks_are_found_whole_and_edited(spark):
     assert decontamination.find_leaks(table(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_leaks_are_found_however_many_documents_share_the_edited_passage(spark):
+    draw = random.Random(12)
+    item = words(draw, 30)
+    edited = [w if i % 5 else "other" for i, w in enumerate(item)]
+    texts = [" ".join(words(draw, 20) + edited + words(draw, 20)) for _ in range(40)]
+    found = decontamination.find_leaks(table(spark, texts), spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")).collect()
+    assert {r.doc_id for r in found} == set(range(40)) and all(r.score >= 0.65 for r in found)
+
+
+def test_no_alignment_exceeds_its_bound():
+    draw = np.random.default_rng(5)
+    for _ in range(300):
+        item, text = draw.integers(0, 12, 15), draw.integers(0, 20, 30)
+        assert decontamination.align(item, text)[0] <= decontamination.most(item, text)
+
+
 def test_personal_data_equals_plain_regular_expressions(spark):
     def luhn(digits):
         doubled = [int(c) * (1 + i % 2) for i, c in enumerate(reversed(digits))]
