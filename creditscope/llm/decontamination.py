@@ -13,7 +13,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -114,11 +114,10 @@ def _matches(items: Items, hashed: np.ndarray, least: float) -> Iterator[tuple[i
 
 def _blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[Items]:
     """The benchmark's items with at least one word, in blocks of about BLOCK_CHARS characters."""
-    rows = benchmark.select(F.col(item).alias("id"), F.col(text).alias("text")).dropna()
-    before = F.sum(F.length("text").cast("long")).over(Window.orderBy("id", "text").rowsBetween(Window.unboundedPreceding, -1))
-    rows = rows.withColumn("block", F.floor(F.coalesce(before, F.lit(0)) / BLOCK_CHARS)).persist()
-    for (block,) in rows.select("block").distinct().orderBy("block").collect():
-        part = rows.where(F.col("block") == block).toPandas()
+    rows = benchmark.select(F.col(item).alias("id"), F.col(text).alias("text")).dropna().persist()
+    blocks = 1 + (rows.agg(F.sum(F.length("text").cast("long"))).first()[0] or 0) // BLOCK_CHARS
+    for block in range(blocks):
+        part = rows.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).toPandas()
         part = part[[bool(plain_words(t)) for t in part["text"]]]
         if len(part):
             yield Items.of(part["id"].tolist(), part["text"].tolist())

@@ -148,6 +148,17 @@ def test_leaks_are_found_however_many_documents_share_the_edited_passage(spark):
     assert {r.doc_id for r in found} == set(range(40)) and all(r.score >= 0.65 for r in found)
 
 
+def test_benchmark_blocks_hold_every_item_once_without_a_global_order(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 100)
+    benchmark = spark.createDataFrame([(i, f"some words of item {i}") for i in range(50)], "item_id long, text string")
+    plans, frame = [], type(benchmark)
+    fetch = frame.toPandas
+    monkeypatch.setattr(frame, "toPandas", lambda df: plans.append(df._jdf.queryExecution().toString()) or fetch(df))
+    blocks = [items.ids for items in decontamination._blocks(benchmark, "item_id", "text")]
+    assert len(blocks) > 5 and sorted(sum(blocks, [])) == list(range(50))
+    assert plans and not any("Window" in plan for plan in plans)
+
+
 def test_no_alignment_exceeds_its_bound():
     draw = np.random.default_rng(5)
     for _ in range(300):
