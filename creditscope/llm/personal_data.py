@@ -49,6 +49,22 @@ def _iban_checksum(match: Column) -> Column:
     return F.aggregate(F.split(moved, "(?!^)(?!$)"), F.lit(0), append) == 1
 
 
+#: Countries by the length of their account numbers.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Numbers of the length that their country sets; those of other countries reach as far as capitals and digits do."""
+    known = "|".join(f"(?:{names.replace(' ', '|')})[0-9]{{2}}(?: ?+[A-Z0-9]){{{length - 4}}}" for length, names in IBAN_LENGTHS.items())
+    others = f"(?!{'|'.join(IBAN_LENGTHS.values()).replace(' ', '|')})[A-Z]{{2}}[0-9]{{2}}(?: ?+[A-Z0-9]){{11,30}}+"
+    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{known}|{others})(?![A-Za-z0-9])"
+
+
 @dataclass(frozen=True)
 class Kind:
     """One kind of personal data; matches count if ``confirm`` holds and the score reaches 0.5.
@@ -69,7 +85,7 @@ KINDS = (
     Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _small_parts, 0.6, "ip|address|server|host"),
     Kind("card", r"[0-9](?:[ -]?+[0-9]){11,}+", _card_number, 0.6, "card|visa|payment|karte|carte|tarjeta"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", _phone_length, 0.6, "tel|phone|call|fax|mobile"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?+[A-Z0-9]){11,30}+(?![A-Za-z0-9])", _iban_checksum, 0.7, "iban|account|konto|compte|cuenta"),
+    Kind("iban", _iban_pattern(), _iban_checksum, 0.7, "iban|account|konto|compte|cuenta"),
     Kind("national_phone", r"(?<![0-9+])(?<![0-9+)][ .(-])0[0-9][ ().0-9-]+[0-9](?![0-9])", _phone_length, 0.3, "tel|phone|call|fax|mobile"),
 )
 

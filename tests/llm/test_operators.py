@@ -193,6 +193,13 @@ def test_checksums_context_and_masking(spark):
     assert got == ["mail [email], IBAN [iban], GB83 WEST 1234 5698 7654 32", "tel [national_phone]", "code 030 1234567", None]
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    after = [" Please", " 2024", " BIC COBADEFF", ", then", " GB82 WEST 1234 5698 7654 32"]
+    texts = [number + rest for number in ("DE89370400440532013000", "DE89 3704 0044 0532 0130 00") for rest in after]
+    got = [r.text for r in personal_data.redact(table(spark, texts)).orderBy("doc_id").collect()]
+    assert got == ["[iban]" + rest for rest in [*after[:4], " [iban]"]] * 2
+
+
 def test_url_rules(spark):
     pages = ["http://A.Net/x", "http://a.net", "https://m.example.net/en/1?q", "https://example.net/en", "http://b.org/fr/", "x", None, "http://notnet/", "http://a.net/x"]
     rules = spark.createDataFrame([("net/", "block"), ("example.net/en/", "allow"), ("org/fr/", "allow"), (None, "block")], "rule string, verdict string")
