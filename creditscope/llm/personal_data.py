@@ -17,6 +17,8 @@ from creditscope.llm.corpus import read_table
 
 #: Characters before a match that are searched for context words.
 CONTEXT_CHARS = 40
+#: No kind has a shorter match, so this many characters bound how many matches the context can hold.
+LEAST_CHARS = 4
 SPAN = "struct<start:int,rank:int,end:int,kind:string,score:double>"
 
 
@@ -91,15 +93,24 @@ KINDS = (
 
 
 def _pieces(text: Column, kind: Kind) -> Column:
-    """Each match with the text between it and the match before; the rest of the text comes last, without a match."""
-    return F.arrays_zip(
+    """Each match with its score and the text between it and the match before; the rest of the text comes last, without a match."""
+    cut = F.arrays_zip(
         F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("match"),
         F.split(text, kind.pattern, -1).alias("gap"),
     )
 
+    def scored(pieces: Column) -> Column:
+        return F.transform(pieces, lambda piece, i: F.struct(piece["match"].alias("match"), piece["gap"].alias("gap"), _score(pieces, piece, i, kind).alias("score")))
 
-def _score(piece: Column, kind: Kind) -> Column:
-    near = F.lower(F.substring(piece["gap"], -CONTEXT_CHARS, CONTEXT_CHARS)).rlike(rf"\b(?:{kind.context})")
+    return F.transform(F.array(cut), scored)[0]  # the outer array lets the text be cut once for all pieces
+
+
+def _score(pieces: Column, piece: Column, i: Column, kind: Kind) -> Column:
+    """Score of the match in ``piece``, number ``i``; its context may reach back over earlier matches."""
+    most = CONTEXT_CHARS // LEAST_CHARS
+    earlier = F.slice(pieces, F.greatest(i - most + 1, F.lit(1)), F.least(i, F.lit(most)))
+    before = F.concat(F.array_join(F.transform(earlier, lambda p: F.concat(p["gap"], p["match"])), ""), piece["gap"])
+    near = F.lower(F.substring(before, -CONTEXT_CHARS, CONTEXT_CHARS)).rlike(rf"\b(?:{kind.context})")
     return F.when(piece["match"].isNotNull() & kind.confirm(piece["match"]), kind.score + F.when(near, 0.3).otherwise(0.0))
 
 
@@ -107,9 +118,8 @@ def _spans(text: Column, rank: int, kind: Kind) -> Column:
     def read(done: Column, piece: Column) -> Column:
         start = done["at"] + F.length(piece["gap"])
         end = start + F.coalesce(F.length(piece["match"]), F.lit(0))
-        score = _score(piece, kind)
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind.name).alias("kind"), score.alias("score"))
-        found = F.when(score >= 0.5, F.concat(done["found"], F.array(span.cast(SPAN)))).otherwise(done["found"])
+        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind.name).alias("kind"), piece["score"].alias("score"))
+        found = F.when(piece["score"] >= 0.5, F.concat(done["found"], F.array(span.cast(SPAN)))).otherwise(done["found"])
         return F.struct(end.alias("at"), found.alias("found"))
 
     none = F.array().cast(f"array<{SPAN}>")
@@ -133,7 +143,7 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
 
     def masked(whole: Column, kind: Kind) -> Column:
         def mask(piece: Column) -> Column:
-            shown = F.when(_score(piece, kind) >= 0.5, F.lit(f"[{kind.name}]")).otherwise(F.coalesce(piece["match"], F.lit("")))
+            shown = F.when(piece["score"] >= 0.5, F.lit(f"[{kind.name}]")).otherwise(F.coalesce(piece["match"], F.lit("")))
             return F.concat(piece["gap"], shown)
 
         return F.when(whole.rlike(kind.pattern), F.array_join(F.transform(_pieces(whole, kind), mask), "")).otherwise(whole)

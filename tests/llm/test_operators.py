@@ -200,6 +200,15 @@ def test_account_numbers_end_where_their_country_says(spark):
     assert got == ["[iban]" + rest for rest in [*after[:4], " [iban]"]] * 2
 
 
+def test_context_reaches_back_over_earlier_matches(spark):
+    texts = ["tel 030 1234567, 030 7654321", "tel 030 1234567, 030 7654321, 030 1111111, 030 2222222", "030 1234567, 030 7654321"]
+    got = [r.text for r in personal_data.redact(table(spark, texts)).orderBy("doc_id").collect()]
+    phone = "[national_phone]"
+    assert got == [f"tel {phone}, {phone}", f"tel {phone}, {phone}, {phone}, 030 2222222", texts[2]]
+    spans = [[(s.start, s.end) for s in r.spans] for r in personal_data.find_spans(table(spark, texts)).orderBy("doc_id").collect()]
+    assert spans == [[(4, 15), (17, 28)], [(4, 15), (17, 28), (30, 41)], []]
+
+
 def test_url_rules(spark):
     pages = ["http://A.Net/x", "http://a.net", "https://m.example.net/en/1?q", "https://example.net/en", "http://b.org/fr/", "x", None, "http://notnet/", "http://a.net/x"]
     rules = spark.createDataFrame([("net/", "block"), ("example.net/en/", "allow"), ("org/fr/", "allow"), (None, "block")], "rule string, verdict string")
