@@ -1,10 +1,10 @@
-"""Pseudo-likelihood of documents under a small network that guesses each word from both sides.
+"""Pseudo-likelihood of documents under a small network that guesses each token from both sides.
 
-A word is one of 1024 hash classes, written as two digits of 32 values.  The
-network reads the two words before and the two after the hidden one and predicts
-the first digit, then the second.  Every partition trains its own copy from the
-same start; the copies are averaged, weighted by their words, so what is learnt
-grows with the corpus while each task holds one small model.
+Tokens are those of the byte-level vocabulary; an id is written as two digits of
+240 values.  The network reads the two tokens before and the two after the hidden
+one and predicts the first digit, then the second.  Every partition trains its
+own copy from the same start; the copies are averaged, weighted by their tokens,
+so what is learnt grows with the corpus while each task holds one small model.
 """
 
 from __future__ import annotations
@@ -17,16 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from creditscope.llm.corpus import hashed_words, read_table, slices
+from creditscope.llm import bpe
+from creditscope.llm.corpus import read_table, slices
+from creditscope.llm.token_counts import vocabulary_path
 
-DIGIT = 32
+DIGIT = 240
 CLASSES = DIGIT * DIGIT
-EDGE = CLASSES  # stands before the first and behind the last word of a text
+EDGE = CLASSES  # stands before the first and behind the last token of a text
 OFFSETS = (-2, -1, 1, 2)
 WIDTH = 16
 SHAPES = {"seen": (len(OFFSETS), CLASSES + 1, WIDTH), "high": (WIDTH, DIGIT), "high_bias": (DIGIT,), "low": (WIDTH, DIGIT), "low_bias": (DIGIT, DIGIT)}
-BATCH = 8192
-#: One word in this many is hidden in training; scoring hides every word in turn.
+BATCH = 2048
+#: One token in this many is hidden in training; scoring hides every token in turn.
 TRAIN_STRIDE = 4
 ROUNDS = 2
 
@@ -49,42 +51,56 @@ def fresh_weights() -> np.ndarray:
     return weights
 
 
-def classes(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word classes of all texts with two edge marks around each, positions of the words, and words per text."""
-    hashed, sizes = hashed_words([t.encode("utf-8", "surrogatepass").lower().split() for t in texts])
-    owner = np.repeat(np.arange(len(texts)), sizes)
-    at = np.arange(len(hashed)) + 2 * (owner + 1)
-    line = np.full(len(hashed) + 2 * len(texts) + 2, EDGE, np.int64)
-    line[at] = (hashed >> np.uint64(40)) % np.uint64(CLASSES)
+def tokens(encoder: bpe.ByteBpe, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Token ids of all texts with two edge marks around each, positions of the tokens, and tokens per text."""
+    if encoder.width > CLASSES:
+        raise ValueError(f"the vocabulary has more than {CLASSES} ids")
+    ids = encoder.encode(texts)
+    sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+    flat = np.concatenate(ids)
+    at = np.arange(len(flat)) + 2 * (np.repeat(np.arange(len(texts)), sizes) + 1)
+    line = np.full(len(flat) + 2 * len(texts) + 2, EDGE, np.int64)
+    line[at] = flat
     return line, at, sizes
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(1, keepdims=True))
-    return x / x.sum(1, keepdims=True)
+    x -= x.max(1, keepdims=True)
+    np.exp(x, out=x)
+    x /= x.sum(1, keepdims=True)
+    return x
 
 
 def _guess(w: dict[str, np.ndarray], line: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Hidden layer, both digits of the words at ``at``, and the probabilities of all digits there."""
+    """Hidden layer, both digits of the tokens at ``at``, and the probabilities of all digits there."""
     hidden = np.tanh(sum(w["seen"][k][line[at + o]] for k, o in enumerate(OFFSETS)))
     high, low = np.divmod(line[at], DIGIT)
     return hidden, high, low, _softmax(hidden @ w["high"] + w["high_bias"]), _softmax(hidden @ w["low"] + w["low_bias"][high])
 
 
 def log_likelihood(weights: np.ndarray, line: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Natural logarithm of the probability of each word given its neighbours on both sides."""
+    """Natural logarithm of the probability of each token given its neighbours on both sides."""
     w, out = _split(weights), np.zeros(len(at))
     for first in range(0, len(at), BATCH):
         part = at[first : first + BATCH]
         _, high, low, p, q = _guess(w, line, part)
         rows = np.arange(len(part))
-        out[first : first + BATCH] = np.log(p[rows, high] + 1e-12) + np.log(q[rows, low] + 1e-12)
+        out[first : first + BATCH] = np.log(p[rows, high] + 1e-30) + np.log(q[rows, low] + 1e-30)
     return out
 
 
+def _summed(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct row numbers and the sum of the values of each."""
+    order = np.argsort(rows, kind="stable")
+    rows = rows[order]
+    first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+    return rows[first], np.add.reduceat(values[order], first, axis=0)
+
+
 def train(weights: np.ndarray, squares: np.ndarray, line: np.ndarray, at: np.ndarray, rate: float = 0.1) -> None:
-    """Adagrad steps on the words at ``at``, in place."""
-    w = _split(weights)
+    """Adagrad steps on the tokens at ``at``, in place; only rows of tokens that occur are touched."""
+    w, sums = _split(weights), _split(squares)
+    seen, seen_sums = w["seen"].reshape(-1, WIDTH), sums["seen"].reshape(-1, WIDTH)
     for first in range(0, len(at), BATCH):
         part = at[first : first + BATCH]
         hidden, high, low, p, q = _guess(w, line, part)
@@ -92,61 +108,67 @@ def train(weights: np.ndarray, squares: np.ndarray, line: np.ndarray, at: np.nda
         p[rows, high] -= 1
         q[rows, low] -= 1
         back = (p @ w["high"].T + q @ w["low"].T) * (1 - hidden**2)
-        slope = np.zeros_like(weights)
-        s = _split(slope)
-        s["high"][:], s["low"][:], s["high_bias"][:] = hidden.T @ p, hidden.T @ q, p.sum(0)
-        s["low_bias"][:] = np.bincount((high[:, None] * DIGIT + np.arange(DIGIT)).ravel(), q.ravel(), CLASSES).reshape(DIGIT, DIGIT)
-        for k, o in enumerate(OFFSETS):
-            cell = (line[part + o][:, None] * WIDTH + np.arange(WIDTH)).ravel()
-            s["seen"][k] = np.bincount(cell, back.ravel(), (CLASSES + 1) * WIDTH).reshape(CLASSES + 1, WIDTH)
-        slope /= len(part)
-        squares += slope**2
-        weights -= rate * slope / np.sqrt(squares + 1e-10)
-
-
-def learn(docs: DataFrame, text: str = "text", rounds: int = ROUNDS) -> np.ndarray:
-    """Weights learnt from all texts: each round takes its share of the rows, trains by partition and averages."""
-    weights = fresh_weights()
+        read = np.concatenate([line[part + o] + k * (CLASSES + 1) for k, o in enumerate(OFFSETS)])
+        slopes = [(w[name], sums[name], slice(None), slope) for name, slope in (("high", hidden.T @ p), ("low", hidden.T @ q), ("high_bias", p.sum(0)))]
+        slopes += [(w["low_bias"], sums["low_bias"], *_summed(high, q)), (seen, seen_sums, *_summed(read, np.tile(back, (len(OFFSETS), 1))))]
+        for values, total, place, slope in slopes:
+            slope = slope / len(part)
+            total[place] += slope**2
+            values[place] -= rate * slope / np.sqrt(total[place] + 1e-10)
+
+
+def learn(docs: DataFrame, text: str = "text", rounds: int = ROUNDS, vocabulary: str | None = None) -> np.ndarray:
+    """Weights learnt from all texts.
+
+    Each round takes its share of the rows, trains by partition and averages
+    each row of weights over the copies that changed it.
+    """
+    weights, vocabulary = fresh_weights(), vocabulary or vocabulary_path()
     whole = docs.select(F.col(text).alias("text")).dropna()
+    columns = [f"w{i}" for i in range(WIDTH)]
     for round_ in range(rounds):
-        start = docs.sparkSession.sparkContext.broadcast(weights)  # 0.3 MB
+        start = docs.sparkSession.sparkContext.broadcast(weights)  # 13 MB at every size
 
         def fit(batches: Iterator[pd.DataFrame], start=start) -> Iterator[pd.DataFrame]:
-            own, squares, words = start.value.copy(), np.zeros_like(start.value), 0
+            encoder = bpe.load(vocabulary)
+            own, squares, hidden = start.value.copy(), np.zeros_like(start.value), 0
             for batch in batches:
                 texts = batch["text"].tolist()
                 for part in slices(texts):
-                    line, at, _ = classes(texts[part])
-                    at = np.random.default_rng(len(at)).permutation(at)[::TRAIN_STRIDE]
-                    train(own, squares, line, at)
-                    words += len(at)
-            if words:
-                yield pd.DataFrame({"words": [float(words)], "weights": [own]})
+                    line, at, _ = tokens(encoder, texts[part])
+                    train(own, squares, line, np.random.default_rng(len(at)).permutation(at)[::TRAIN_STRIDE])
+                    hidden += len(at)
+            own = own.reshape(-1, WIDTH)
+            changed = np.flatnonzero((own != start.value.reshape(-1, WIDTH)).any(1))
+            for first in range(0, len(changed), 20_000):
+                place = changed[first : first + 20_000]
+                yield pd.DataFrame(own[place], columns=columns).assign(place=place, tokens=float(hidden))
 
         share = whole.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == round_)
-        copies = share.mapInPandas(fit, "words double, weights array<float>").select("words", F.posexplode("weights").alias("place", "weight"))
-        mean = copies.groupBy("place").agg((F.sum(F.col("weight") * F.col("words")) / F.sum("words")).alias("weight")).toPandas()
-        if len(mean):
-            weights = np.zeros_like(weights)
-            weights[mean["place"]] = mean["weight"]
+        copies = share.mapInPandas(fit, ", ".join(f"{c} float" for c in columns) + ", place int, tokens double")
+        mean = copies.groupBy("place").agg(*((F.sum(F.col(c) * F.col("tokens")) / F.sum("tokens")).cast("float").alias(c) for c in columns)).toPandas()
+        weights = weights.copy()
+        weights.reshape(-1, WIDTH)[mean["place"]] = mean[columns]
     return weights
 
 
-def score(docs: DataFrame, weights: np.ndarray, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, n_words, log_likelihood (summed over all words) and per_word of every whole text.
+def score(docs: DataFrame, weights: np.ndarray, key: str = "doc_id", text: str = "text", vocabulary: str | None = None) -> DataFrame:
+    """``key``, n_words, log_likelihood (summed over all tokens) and per_word of every whole text.
 
-    Texts without words, null included, have the likelihood 0 and a null per_word.
+    Empty texts, null included, have the likelihood 0; those without words have a null per_word.
     """
+    vocabulary = vocabulary or vocabulary_path()
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def rate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder = bpe.load(vocabulary)
         for batch in batches:
             texts = batch.pop("text").tolist()
             for part in slices(texts):
-                line, at, sizes = classes(texts[part])
+                line, at, sizes = tokens(encoder, texts[part])
                 owner = np.repeat(np.arange(len(sizes)), sizes)
                 total = np.bincount(owner, log_likelihood(shared.value, line, at), len(sizes))
-                yield batch[part].assign(n_words=sizes, log_likelihood=total)
+                yield batch[part].assign(n_words=[len(t.encode("utf-8", "surrogatepass").split()) for t in texts[part]], log_likelihood=total)
 
     schema = T.StructType([docs.schema[key], T.StructField("n_words", T.LongType()), T.StructField("log_likelihood", T.DoubleType())])
     rows = docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("text")).mapInPandas(rate, schema)

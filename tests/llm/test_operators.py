@@ -287,3 +287,17 @@ def test_pseudo_likelihood_prefers_word_order_it_has_seen(spark, odd_texts):
     got = likelihood.score(table(spark, odd_texts), weights).orderBy("doc_id").collect()
     assert got[0].per_word is None and got[0].log_likelihood == 0 and all(r.log_likelihood <= 0 for r in got)
     assert [r.n_words for r in got] == [len((t or "").split()) for t in odd_texts]
+
+
+def test_rare_words_are_told_from_frequent_ones(spark):
+    draw = random.Random(10)
+    texts = [" ".join(draw.choice(["the house", "the garden", "the river"]) for _ in range(300)) for _ in range(40)]
+    weights = likelihood.learn(table(spark, texts))
+    encoder = ByteBpe(token_counts.vocabulary_path())
+    line, at, _ = likelihood.tokens(encoder, [" the house the garden the river"])
+    known = likelihood.log_likelihood(weights, line, at)[3]
+    others = np.arange(0, 50_000, 7)
+    others = others[~np.isin(others, line)]
+    lines = np.tile(line, (len(others), 1))
+    lines[:, at[3]] = others
+    assert (likelihood.log_likelihood(weights, lines.ravel(), at[3] + len(line) * np.arange(len(others))) < known).all()
