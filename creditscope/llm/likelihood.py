@@ -28,8 +28,6 @@ OFFSETS = (-2, -1, 1, 2)
 WIDTH = 16
 SHAPES = {"seen": (len(OFFSETS), CLASSES + 1, WIDTH), "high": (WIDTH, DIGIT), "high_bias": (DIGIT,), "low": (WIDTH, DIGIT), "low_bias": (DIGIT, DIGIT)}
 BATCH = 2048
-#: One token in this many is hidden in training; scoring hides every token in turn.
-TRAIN_STRIDE = 4
 ROUNDS = 2
 
 
@@ -118,7 +116,7 @@ def train(weights: np.ndarray, squares: np.ndarray, line: np.ndarray, at: np.nda
 
 
 def learn(docs: DataFrame, text: str = "text", rounds: int = ROUNDS, vocabulary: str | None = None) -> np.ndarray:
-    """Weights learnt from all texts.
+    """Weights learnt from all texts, every token hidden once.
 
     Each round takes its share of the rows, trains by partition and averages
     each row of weights over the copies that changed it.
@@ -136,7 +134,7 @@ def learn(docs: DataFrame, text: str = "text", rounds: int = ROUNDS, vocabulary:
                 texts = batch["text"].tolist()
                 for part in slices(texts):
                     line, at, _ = tokens(encoder, texts[part])
-                    train(own, squares, line, np.random.default_rng(len(at)).permutation(at)[::TRAIN_STRIDE])
+                    train(own, squares, line, np.random.default_rng(len(at)).permutation(at))
                     hidden += len(at)
             own = own.reshape(-1, WIDTH)
             changed = np.flatnonzero((own != start.value.reshape(-1, WIDTH)).any(1))

@@ -301,3 +301,11 @@ def test_rare_words_are_told_from_frequent_ones(spark):
     lines = np.tile(line, (len(others), 1))
     lines[:, at[3]] = others
     assert (likelihood.log_likelihood(weights, lines.ravel(), at[3] + len(line) * np.arange(len(others))) < known).all()
+
+
+def test_every_token_is_hidden_once_in_training(spark):
+    text = " ".join(f"{a}{b}" for a in VOWELS for b in VOWELS)
+    changed = (likelihood.learn(table(spark, [text])) != likelihood.fresh_weights())[: len(likelihood.OFFSETS) * (likelihood.CLASSES + 1) * likelihood.WIDTH]
+    changed = changed.reshape(len(likelihood.OFFSETS), likelihood.CLASSES + 1, likelihood.WIDTH).any(2)
+    line, at, _ = likelihood.tokens(ByteBpe(token_counts.vocabulary_path()), [text])
+    assert all(changed[k, line[at + o]].all() for k, o in enumerate(likelihood.OFFSETS))
