@@ -5,10 +5,9 @@ these prefixes are joined.  Before any pair is verified, the sizes of both
 sets, the places of the shared n-gram, and n-gram counts in hash ranges of the
 whole sets bound the overlap from above.
 
-Groups are found without listing all their pairs.  Equal sets are one node.
-Each node is first compared with one member of every prefix it shares; what is
-connected by then need not be compared again, and only nodes that share a prefix
-but no component yet are joined in full.
+Equal sets are one node, so copies are counted and never paired.  Every pair of
+nodes that shares a rare n-gram is verified once; n-grams that many nodes share
+are joined in parts.
 """
 
 from __future__ import annotations
@@ -30,6 +29,8 @@ from creditscope.operators.sizing import join_small, materialize
 COUNTER_BITS = 18
 #: Ranges of fingerprints whose n-grams are counted for each set.
 RANGES = 256
+#: Nodes that one part of the join on an n-gram compares with all others that share it.
+PART_NODES = 256
 
 
 def shingle_sets(texts: list[str], words: int) -> list[np.ndarray]:
@@ -122,15 +123,15 @@ def _verified(pairs: DataFrame, docs: DataFrame, key: str, text: str, words: int
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, n_shingles and component_id of each row of ``docs``.
+    """``key``, n_shingles, component_id and n_links of each row of ``docs``.
 
     Two texts are linked if their sets of ``words``-word n-grams share at least
     ``percent`` per cent of their union; component_id is the smallest key that
-    links reach.  Texts without words (null, empty, white space) are linked with
+    links reach, n_links the number of other rows that a row is linked with.  Texts without words (null, empty, white space) are linked with
     nothing and keep their own key.  ``key`` should be unique.
     """
     sets = materialize(_map_sets(docs, key, text, words, "n int, same binary", lambda s: (len(s), md5(s.tobytes()).digest())))
-    nodes = materialize(sets.where("n > 0").groupBy("same").agg(F.min("key").alias("node")))
+    nodes = materialize(sets.where("n > 0").groupBy("same").agg(F.min("key").alias("node"), F.count("*").alias("copies")))
     counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, text, words))  # 2 MB at every size
 
     def rarest(s: np.ndarray) -> tuple:
@@ -142,35 +143,24 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
     prefixes = _map_sets(docs, key, text, words, "n int, prefix array<long>", rarest)
     prefixes = materialize(prefixes.join(nodes.select(F.col("node").alias("key")), "key", "left_semi"))
     postings = prefixes.select(F.posexplode("prefix").alias("at", "shingle"), "key", "n")
-    shared = postings.groupBy("shingle").agg(F.count("*").alias("sharing")).where("sharing > 1").select("shingle")
+    parts = F.ceil(F.count("*") / PART_NODES).cast("int").alias("parts")
+    shared = postings.groupBy("shingle").agg(F.count("*").alias("sharing"), parts).where("sharing > 1").drop("sharing")
     postings = materialize(postings.join(shared, "shingle"))
 
-    # One partner for each node and prefix: the one whose shared n-gram comes first in its set, of similar size.
-    size_class = F.floor(F.log("n") / np.log(100 / percent))
-    classed = postings.withColumn("class", size_class)
-    hub = classed.groupBy("shingle", "class").agg(F.min(F.struct("at", "key", "n")).alias("y"))
-    near = classed.alias("x").join(hub, ["shingle", "class"]).where((F.col("x.key") != F.col("y.key")) & _may_link("x", "y", percent))
-    pair = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-    links = materialize(_verified(near.select(*pair("x.key", "y.key")), docs, key, text, words, percent))
+    x = postings.withColumn("part", F.pmod(F.xxhash64("key"), "parts").cast("int")).alias("x")
+    y = postings.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).alias("y")
+    near = x.join(y, ["shingle", "part"]).where((F.col("x.key") < F.col("y.key")) & _may_link("x", "y", percent))
+    links = materialize(_verified(near.select(F.col("x.key").alias("a"), F.col("y.key").alias("b")), docs, key, text, words, percent))
 
-    # Whatever shares a prefix and is not connected yet.
     labels = component_labels(links, "a", "b")
-    known = postings.join(labels.withColumnRenamed("node", "key"), "key", "left").withColumn("label", F.coalesce("label", "key"))
-    known = materialize(known)
-    by_label = known.groupBy("shingle", "label").agg(F.count("*").alias("members"))
-    main = by_label.groupBy("shingle").agg(F.max_by("label", "members").alias("main"), F.count("*").alias("parts")).where("parts > 1").drop("parts")
-    apart = known.join(main, "shingle")
-    x, y = apart.where("label <> main").alias("x"), apart.alias("y")
-    once = (F.col("y.label") == F.col("y.main")) | (F.col("x.key") < F.col("y.key"))
-    open_ = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.label") != F.col("y.label")) & once & _may_link("x", "y", percent))
-    more = _verified(open_.select(*pair("x.key", "y.key")), docs, key, text, words, percent)
-    labels = component_labels(links.union(more), "a", "b")
-
-    placed = sets.join(nodes, "same", "left").join(labels, "node", "left")
+    ends = links.union(links.select("b", "a")).toDF("node", "other")
+    linked = ends.join(nodes.select(F.col("node").alias("other"), "copies"), "other").groupBy("node").agg(F.sum("copies").alias("edited"))
+    placed = sets.join(nodes, "same", "left").join(labels, "node", "left").join(linked, "node", "left")
     component = F.when(F.col("n") > 0, F.coalesce("label", "node")).otherwise(F.col("key"))
-    return placed.select(F.col("key").alias(key), F.col("n").cast("long").alias("n_shingles"), component.alias("component_id"))
+    n_links = F.when(F.col("n") > 0, F.coalesce("edited", F.lit(0)) + F.col("copies") - 1).otherwise(0)
+    return placed.select(F.col("key").alias(key), F.col("n").cast("long").alias("n_shingles"), component.alias("component_id"), n_links.cast("long").alias("n_links"))
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of documents whose three-word n-grams agree to at least 90 per cent."""
+    """Groups and numbers of links of documents whose three-word n-grams agree to at least 90 per cent."""
     return near_duplicate_groups(read_table(spark, folder, "documents"), words=3, percent=90)

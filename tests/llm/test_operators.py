@@ -92,7 +92,9 @@ def test_packing_returns_every_id_once_without_gaps(spark, odd_texts):
     assert len(bins) <= total / 56 + 1
 
 
-def test_near_duplicate_groups_equal_brute_force(spark):
+@pytest.mark.parametrize("part_nodes", [near_duplicates.PART_NODES, 7])
+def test_near_duplicate_groups_and_links_equal_brute_force(spark, monkeypatch, part_nodes):
+    monkeypatch.setattr(near_duplicates, "PART_NODES", part_nodes)
     draw = random.Random(7)
     base = words(draw, 60)
     texts = [None, "", "  ", "solo", "Solo", "solo", "a b", "A  b"]
@@ -106,6 +108,8 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     for t in texts:
         w = (t or "").lower().split()
         sets.append({tuple(w[i : i + 3]) for i in range(len(w) - 2)} if len(w) >= 3 else {tuple(w)} if w else set())
+    alike = lambda a, b: bool(a & b) and 100 * len(a & b) >= 90 * len(a | b)
+    links = [sum(alike(a, b) for b in sets) - bool(a) for a in sets]
     label = list(range(len(texts)))
     changed = True
     while changed:
@@ -115,7 +119,7 @@ def test_near_duplicate_groups_equal_brute_force(spark):
             if label[a] < label[b] and shared and 100 * shared >= 90 * len(sets[a] | sets[b]):
                 label[b], changed = label[a], True
     got = near_duplicates.near_duplicate_groups(table(spark, texts), words=3, percent=90).orderBy("doc_id").collect()
-    assert [tuple(r) for r in got] == [(i, len(s), c) for i, (s, c) in enumerate(zip(sets, label))]
+    assert [tuple(r) for r in got] == [(i, len(s), c, n) for i, (s, c, n) in enumerate(zip(sets, label, links))]
 
 
 def test_component_labels_of_a_path_and_a_star(spark):
