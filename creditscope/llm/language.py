@@ -20,6 +20,8 @@ from creditscope.llm.corpus import key_fold, read_table, slices
 
 #: Texts per language, and characters of each, that the automata are built from, at most.
 SAMPLE_TEXTS, SAMPLE_CHARS = 80, 500
+#: Places of a longer text that these characters come from.
+SAMPLE_PLACES = 5
 #: Characters that are read side by side; a cut adds at most one piece, for all languages alike.
 LANE = 128
 UNKNOWN = "und"
@@ -119,14 +121,22 @@ class LanguageModel:
         return named, np.where(letters > 0, share, 0.0)
 
 
+def _spread(text: Column, chars: int) -> Column:
+    """At most ``chars`` characters of a text, in equal parts from its beginning to its end."""
+    size = max(1, chars // SAMPLE_PLACES - 1)  # a space joins the parts
+    rest = F.length(text) - size
+    parts = [F.substring(text, (F.floor(rest * k / (SAMPLE_PLACES - 1)) + 1).cast("int"), F.lit(size)) for k in range(SAMPLE_PLACES)]
+    return F.when(F.length(text) <= chars, text).otherwise(F.concat_ws(" ", *parts))
+
+
 def learn(docs: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang", sample_texts: int = SAMPLE_TEXTS, sample_chars: int = SAMPLE_CHARS) -> LanguageModel:
     """Automata from the labelled rows of ``docs``.
 
     Each language gives at most ``sample_texts`` texts, chosen by a hash of the
-    key, and of each the first ``sample_chars`` characters, so the model's size
-    does not depend on the table.  Rows with a null text or language are left out.
+    key, and of each at most ``sample_chars`` characters spread over the whole text,
+    so the model's size does not depend on the table.  Rows with a null text or language are left out.
     """
-    labelled = docs.select(F.col(key).alias("key"), F.col(language).alias("lang"), F.substring(F.col(text), 1, sample_chars).alias("text")).dropna()
+    labelled = docs.select(F.col(key).alias("key"), F.col(language).alias("lang"), F.col(text).alias("text")).dropna().withColumn("text", _spread(F.col("text"), sample_chars))
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("key"), "key", "text")
     rows = labelled.withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= sample_texts).orderBy("lang", "n").collect()
     samples: dict[str, str] = {}

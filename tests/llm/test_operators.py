@@ -263,6 +263,16 @@ def test_language_of_odd_texts(spark, odd_texts):
     assert {r.lang_pred for r in language.predict(docs, language.learn(docs.limit(0))).collect()} == {"und"}
 
 
+def test_languages_are_learnt_behind_a_common_header(spark):
+    draw = random.Random(6)
+    own = {"aa": ["wala", "wuli", "wola"], "bb": ["hexe", "hiqe", "hexi"]}
+    body = lambda lang: " ".join(draw.choice(own[lang]) for _ in range(400))
+    header = "printed by the same house " * 25
+    docs = spark.createDataFrame([(i, header + body(lang), lang) for i, lang in enumerate(["aa", "bb"] * 5)], "doc_id long, text string, lang string")
+    got = language.predict(table(spark, [body("aa"), body("bb")]), language.learn(docs)).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in got] == ["aa", "bb"]
+
+
 def test_boosted_trees_learn_a_rule_and_accept_one_label():
     x = np.random.default_rng(0).normal(size=(2000, 4))
     y = ((x[:, 0] > 0) ^ (x[:, 1] > 0.3)).astype(float)
