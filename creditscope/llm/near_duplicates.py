@@ -5,9 +5,8 @@ these prefixes are joined.  Before any pair is verified, the sizes of both
 sets, the places of the shared n-gram, and n-gram counts in hash ranges of the
 whole sets bound the overlap from above.
 
-Equal sets are one node, so copies are counted and never paired.  Every pair of
-nodes that shares a rare n-gram is verified once; n-grams that many nodes share
-are joined in parts.
+Equal sets are one node, so copies are counted and never paired, and groups are
+found without listing all their pairs.
 """
 
 from __future__ import annotations
@@ -17,50 +16,18 @@ from hashlib import md5
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from creditscope.llm.components import component_labels
-from creditscope.llm.corpus import hashed_ngrams, hashed_words, read_table, slices
-from creditscope.operators.sizing import join_small, materialize
+from creditscope.llm.components import placed, spanning_links
+from creditscope.llm.corpus import read_table, slices
+from creditscope.llm.shingles import confirmed, least_overlap, map_sets, sets_of_pairs, shingle_sets
+from creditscope.operators.sizing import materialize
 
 #: Bits of an n-gram's fingerprint that select its counter; rare n-grams are told from frequent ones by it.
 COUNTER_BITS = 18
 #: Ranges of fingerprints whose n-grams are counted for each set.
 RANGES = 256
-#: Nodes that one part of the join on an n-gram compares with all others that share it.
-PART_NODES = 256
-
-
-def shingle_sets(texts: list[str], words: int) -> list[np.ndarray]:
-    """Sorted 64-bit fingerprints of the distinct word n-grams of each text.
-
-    Words are separated by ASCII white space, A-Z count as a-z.  A text with
-    fewer words has one n-gram of all of them, a text without words has none.
-    """
-    hashed, sizes = hashed_words([t.encode("utf-8", "surrogatepass").lower().split() for t in texts])
-    full = hashed_ngrams(hashed, words)
-    sets = []
-    for end, size in zip(np.cumsum(sizes).tolist(), sizes.tolist(), strict=True):
-        first = end - size
-        sets.append(np.unique(full[first : end - words + 1] if size >= words else hashed_ngrams(hashed[first:end], size) if size else full[:0]))
-    return sets
-
-
-def _map_sets(docs: DataFrame, key: str, text: str, words: int, schema: str, make) -> DataFrame:
-    """One row per text: its key and what ``make`` returns for its set, as columns of ``schema``."""
-    out = T.StructType([T.StructField("key", docs.schema[key].dataType), *T._parse_datatype_string(schema).fields])
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = batch["text"].tolist()
-            for part in slices(texts):
-                made = [make(s) for s in shingle_sets(texts[part], words)]
-                columns = dict(zip(out.names[1:], map(list, zip(*made, strict=True)), strict=True))
-                yield pd.DataFrame({"key": batch["key"].iloc[part].array, **columns})
-
-    return docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")).mapInPandas(run, out)
 
 
 def shingle_counts(docs: DataFrame, text: str, words: int) -> np.ndarray:
@@ -83,55 +50,35 @@ def shingle_counts(docs: DataFrame, text: str, words: int) -> np.ndarray:
     return counts
 
 
-def _least_overlap(a: Column, b: Column, percent: int) -> Column:
-    return F.ceil(percent * (a + b) / F.lit(100 + percent))
-
-
-def _may_link(x: str, y: str, percent: int) -> Column:
-    """Whether the sizes of both sets and the places of the shared n-gram allow enough overlap."""
-    c = lambda name: F.col(name)
-    rest = F.least(c(f"{x}.n") - c(f"{x}.at"), c(f"{y}.n") - c(f"{y}.at"))
-    return rest >= _least_overlap(c(f"{x}.n"), c(f"{y}.n"), percent)
-
-
 def _range_counts(s: np.ndarray) -> tuple:
     return len(s), np.bincount((s & np.uint64(RANGES - 1)).astype(np.int64), minlength=RANGES)
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
-    """The distinct pairs (a, b) of keys whose whole sets overlap enough.
+    """The pairs (a, b) of keys whose whole sets overlap enough.
 
     N-gram counts in ranges of fingerprints rule out most false pairs before
     the sets themselves meet.
     """
-
-    def sets_of(pairs: DataFrame, schema: str, make) -> DataFrame:
-        wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
-        texts = join_small(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), wanted, "key", "left_semi")
-        return materialize(_map_sets(texts, "key", "text", words, schema, make))
-
-    pairs = materialize(pairs.distinct())
-    counts = sets_of(pairs, "n int, ranges array<int>", _range_counts)
+    pairs = materialize(pairs)
+    counts = sets_of_pairs(pairs, docs, key, text, words, "n int, ranges array<int>", _range_counts)
     both = pairs.join(counts.toDF("a", "n_a", "in_a"), "a").join(counts.toDF("b", "n_b", "in_b"), "b")
     common = F.aggregate(F.zip_with("in_a", "in_b", lambda x, y: F.least(x, y)), F.lit(0), lambda s, v: s + v)
-    pairs = materialize(both.where(common >= _least_overlap(F.col("n_a"), F.col("n_b"), percent)).select("a", "b"))
-
-    sets = sets_of(pairs, "shingles array<long>", lambda s: (s.view(np.int64),))
-    both = pairs.join(sets.toDF("a", "in_a"), "a").join(sets.toDF("b", "in_b"), "b")
-    shared = F.size(F.array_intersect("in_a", "in_b"))
-    return both.where(shared * 100 >= percent * (F.size("in_a") + F.size("in_b") - shared)).select("a", "b")
+    pairs = materialize(both.where(common >= least_overlap(F.col("n_a"), F.col("n_b"), percent)).select("a", "b"))
+    return confirmed(pairs, docs, key, text, words, percent)
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, n_shingles, component_id and n_links of each row of ``docs``.
+    """``key``, n_shingles, component_id and linked_to of each row of ``docs``.
 
     Two texts are linked if their sets of ``words``-word n-grams share at least
     ``percent`` per cent of their union; component_id is the smallest key that
-    links reach, n_links the number of other rows that a row is linked with.  Texts without words (null, empty, white space) are linked with
-    nothing and keep their own key.  ``key`` should be unique.
+    links reach, linked_to one row that this row is linked with, or null.  Texts
+    without words (null, empty, white space) are linked with nothing and keep
+    their own key.  ``key`` should be unique.
     """
-    sets = materialize(_map_sets(docs, key, text, words, "n int, same binary", lambda s: (len(s), md5(s.tobytes()).digest())))
-    nodes = materialize(sets.where("n > 0").groupBy("same").agg(F.min("key").alias("node"), F.count("*").alias("copies")))
+    sets = materialize(map_sets(docs, key, text, words, "n int, same binary", lambda s: (len(s), md5(s.tobytes()).digest())))
+    nodes = materialize(sets.where("n > 0").groupBy("same").agg(F.min("key").alias("node"), F.max("key").alias("last")))
     counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, text, words))  # 2 MB at every size
 
     def rarest(s: np.ndarray) -> tuple:
@@ -140,27 +87,13 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
         first = np.lexsort((s, counts.value[places]))[:longest]
         return len(s), s[first].view(np.int64)
 
-    prefixes = _map_sets(docs, key, text, words, "n int, prefix array<long>", rarest)
+    prefixes = map_sets(docs, key, text, words, "n int, prefix array<long>", rarest)
     prefixes = materialize(prefixes.join(nodes.select(F.col("node").alias("key")), "key", "left_semi"))
-    postings = prefixes.select(F.posexplode("prefix").alias("at", "shingle"), "key", "n")
-    parts = F.ceil(F.count("*") / PART_NODES).cast("int").alias("parts")
-    shared = postings.groupBy("shingle").agg(F.count("*").alias("sharing"), parts).where("sharing > 1").drop("sharing")
-    postings = materialize(postings.join(shared, "shingle"))
-
-    x = postings.withColumn("part", F.pmod(F.xxhash64("key"), "parts").cast("int")).alias("x")
-    y = postings.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).alias("y")
-    near = x.join(y, ["shingle", "part"]).where((F.col("x.key") < F.col("y.key")) & _may_link("x", "y", percent))
-    links = materialize(_verified(near.select(F.col("x.key").alias("a"), F.col("y.key").alias("b")), docs, key, text, words, percent))
-
-    labels = component_labels(links, "a", "b")
-    ends = links.union(links.select("b", "a")).toDF("node", "other")
-    linked = ends.join(nodes.select(F.col("node").alias("other"), "copies"), "other").groupBy("node").agg(F.sum("copies").alias("edited"))
-    placed = sets.join(nodes, "same", "left").join(labels, "node", "left").join(linked, "node", "left")
-    component = F.when(F.col("n") > 0, F.coalesce("label", "node")).otherwise(F.col("key"))
-    n_links = F.when(F.col("n") > 0, F.coalesce("edited", F.lit(0)) + F.col("copies") - 1).otherwise(0)
-    return placed.select(F.col("key").alias(key), F.col("n").cast("long").alias("n_shingles"), component.alias("component_id"), n_links.cast("long").alias("n_links"))
+    postings = prefixes.select(F.posexplode("prefix").alias("at", "bucket"), "key", "n")
+    links, labels = spanning_links(postings, percent, lambda pairs: _verified(pairs, docs, key, text, words, percent))
+    return placed(sets, nodes, links, labels, key)
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups and numbers of links of documents whose three-word n-grams agree to at least 90 per cent."""
+    """Groups of documents whose three-word n-grams agree to at least 90 per cent."""
     return near_duplicate_groups(read_table(spark, folder, "documents"), words=3, percent=90)

@@ -25,6 +25,7 @@ from creditscope.llm import (
     packing,
     personal_data,
     quality,
+    signature_copies,
     token_counts,
     urls,
 )
@@ -92,9 +93,25 @@ def test_packing_returns_every_id_once_without_gaps(spark, odd_texts):
     assert len(bins) <= total / 56 + 1
 
 
-@pytest.mark.parametrize("part_nodes", [near_duplicates.PART_NODES, 7])
-def test_near_duplicate_groups_and_links_equal_brute_force(spark, monkeypatch, part_nodes):
-    monkeypatch.setattr(near_duplicates, "PART_NODES", part_nodes)
+def brute_force_groups(texts, size, percent):
+    """Set sizes, smallest reachable row and linked rows of each text, by comparing all pairs."""
+    sets = []
+    for t in texts:
+        w = (t or "").lower().split()
+        sets.append({tuple(w[i : i + size]) for i in range(len(w) - size + 1)} if len(w) >= size else {tuple(w)} if w else set())
+    alike = lambda a, b: bool(a & b) and 100 * len(a & b) >= percent * len(a | b)
+    links = [{j for j, b in enumerate(sets) if j != i and alike(a, b)} for i, a in enumerate(sets)]
+    label, changed = list(range(len(texts))), True
+    while changed:
+        least = [min([label[i], *(label[j] for j in links[i])]) for i in range(len(texts))]
+        label, changed = least, least != label
+    return [len(s) for s in sets], label, links
+
+
+@pytest.mark.parametrize("part_nodes", [components.PART_NODES, 7])
+@pytest.mark.parametrize(("find", "size", "percent"), [(near_duplicates.near_duplicate_groups, 3, 90), (signature_copies.signature_groups, 4, 80)])
+def test_groups_of_near_copies_equal_brute_force(spark, monkeypatch, part_nodes, find, size, percent):
+    monkeypatch.setattr(components, "PART_NODES", part_nodes)
     draw = random.Random(7)
     base = words(draw, 60)
     texts = [None, "", "  ", "solo", "Solo", "solo", "a b", "A  b"]
@@ -104,22 +121,39 @@ def test_near_duplicate_groups_and_links_equal_brute_force(spark, monkeypatch, p
             copy[draw.randrange(60)] = "edited" + str(draw.random())
         texts.append(" ".join(copy))
     texts += [" ".join(words(draw, 50)) for _ in range(20)]
-    sets = []
-    for t in texts:
-        w = (t or "").lower().split()
-        sets.append({tuple(w[i : i + 3]) for i in range(len(w) - 2)} if len(w) >= 3 else {tuple(w)} if w else set())
-    alike = lambda a, b: bool(a & b) and 100 * len(a & b) >= 90 * len(a | b)
-    links = [sum(alike(a, b) for b in sets) - bool(a) for a in sets]
-    label = list(range(len(texts)))
-    changed = True
-    while changed:
-        changed = False
-        for a, b in product(range(len(texts)), repeat=2):
-            shared = len(sets[a] & sets[b])
-            if label[a] < label[b] and shared and 100 * shared >= 90 * len(sets[a] | sets[b]):
-                label[b], changed = label[a], True
-    got = near_duplicates.near_duplicate_groups(table(spark, texts), words=3, percent=90).orderBy("doc_id").collect()
-    assert [tuple(r) for r in got] == [(i, len(s), c, n) for i, (s, c, n) in enumerate(zip(sets, label, links))]
+    sizes, label, links = brute_force_groups(texts, size, percent)
+    got = find(table(spark, texts), words=size, percent=percent).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.n_shingles, r.component_id) for r in got] == list(zip(range(len(texts)), sizes, label, strict=True))
+    assert all(r.linked_to in linked if linked else r.linked_to is None for r, linked in zip(got, links, strict=True))
+
+
+def test_near_copies_of_chains_and_empty_tables(spark):
+    draw = random.Random(8)
+    chain = [words(draw, 80)]
+    for _ in range(40):  # each text is near the one before it, and far from the first
+        chain.append([*chain[-1][4:], *words(draw, 4)])
+    texts = [" ".join(c) for c in chain]
+    _, label, _ = brute_force_groups(texts, 4, 80)
+    assert label == [0] * 41
+    got = signature_copies.signature_groups(table(spark, texts), words=4).orderBy("doc_id").collect()
+    assert [r.component_id for r in got] == label
+    for find in (near_duplicates.near_duplicate_groups, signature_copies.signature_groups):
+        assert find(table(spark, [])).count() == 0
+        assert [r.component_id for r in find(table(spark, [None, ""])).orderBy("doc_id").collect()] == [0, 1]
+
+
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_signatures_within_the_distance_share_a_bucket(percent):
+    index = signature_copies.Index.of(percent)
+    draw = np.random.default_rng(3)
+    for distance in (0, 1, index.distance // 2, index.distance, index.distance):
+        one = draw.integers(0, 65536, (200, index.places)).astype(np.uint16)
+        other = one.copy()
+        for row in other:
+            row[draw.permutation(index.places)[:distance]] ^= 1
+        assert ((one != other).sum(1) == distance).all()
+        assert (index.buckets(one) == index.buckets(other)).any(1).all()
+    assert (index.buckets(one) == index.buckets(one[::-1])).mean() < 0.01
 
 
 def test_component_labels_of_a_path_and_a_star(spark):
