@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditscope.llm.corpus import read_table
 from creditscope.operators.sizing import join_small, materialize
 
+#: Rules for the crawled pages: the host with its subdomains, below the path.
+PAGE_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
+
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """Host (A-Z lower-cased) and path of a URL; both empty for null or without ``://``."""
@@ -58,3 +62,8 @@ def judge(pages: DataFrame, rules: DataFrame, key: str = "page_id", url: str = "
     fits = F.when(F.col("said") == F.col("digest"), F.struct(F.length("rule").alias("n"), F.col("verdict"), F.col("rule")))
     best = met.groupBy("row", key, "host", "path").agg(F.max(fits).alias("best"))
     return best.select(key, "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(otherwise)).alias("verdict"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, winning rule and verdict of every page."""
+    return judge(read_table(spark, folder, "pages"), spark.createDataFrame(PAGE_RULES, "rule string, verdict string"))
