@@ -5,13 +5,14 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from creditscope.plans import cleaning, customers, oracles, risk, segments, thresholds, uptake
+from creditscope.plans import cleaning, customers, events, oracles, risk, segments, thresholds, uptake
+from creditscope.streaming import events as event_streams
 from creditscope.streaming import jobs as streaming
 from tests.compare import assert_same_rows
 from tests.conftest import data_root
 
-MODULES = [cleaning, customers, risk, segments, thresholds, uptake, streaming]
-TABLES = ["bank_marketing", "bank_marketing_v2", "bank_marketing_v3"]
+MODULES = [cleaning, customers, events, risk, segments, thresholds, uptake, streaming, event_streams]
+TABLES = ["bank_marketing", "bank_marketing_v2", "bank_marketing_v3", "events"]
 
 
 def job(name: str):
