@@ -48,6 +48,30 @@ def auto_bin_count(df: DataFrame, col: str) -> DataFrame:
     return s.select(bins.cast("int").alias("bins"))
 
 
+def column_histograms(df: DataFrame, columns: list[str], least_width: float = 1.0) -> DataFrame:
+    """A histogram of each of several numeric ``columns``, all in one pass over the table.
+
+    The bars of a column are equally wide and as many as its values suggest: the narrower of
+    the widths by Sturges and by Freedman and Diaconis counts, never below
+    ``least_width``.  Bars are closed on the left, the last one on both sides.  One row per column and
+    bar, empty ones included; nulls are left out, and a column without values has no row.
+    """
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in columns])
+    counts = materialize(df.select(F.inline(values)).where("x is not null").groupBy("column_name", "x").agg(F.count("*").alias("c")))
+    shape = counts.groupBy("column_name").agg(
+        F.sum("c").alias("n"), F.min("x").alias("a"), F.max("x").alias("b"), F.percentile("x", [0.25, 0.75], F.col("c")).alias("q")
+    )
+    sturges = F.expr("(b - a) / (log2(n) + 1)")
+    spread = F.expr("if(q[1] > q[0], 2 * (q[1] - q[0]) / pow(n, 1 / 3D), null)")
+    width = F.greatest(F.least(sturges, spread), F.lit(least_width))
+    bars = materialize(shape.select("column_name", "a", "b", F.when(F.col("b") > F.col("a"), F.ceil((F.col("b") - F.col("a")) / width)).otherwise(1).cast("int").alias("m")))
+    place = F.expr("if(b > a, least(int(floor((x - a) * m / (b - a))), m - 1), 0)").alias("bin")
+    held = counts.join(F.broadcast(bars), "column_name").groupBy("column_name", place).agg(F.sum("c").alias("clients"))
+    grid = bars.select("*", F.explode(F.expr("sequence(0, m - 1)")).alias("bin"))
+    edges = F.expr("a + (b - a) * bin / m").alias("lo"), F.expr("a + (b - a) * (bin + 1) / m").alias("hi")
+    return grid.join(held, ["column_name", "bin"], "left").select("column_name", "bin", *edges, F.coalesce("clients", F.lit(0)).alias("clients"))
+
+
 def kde(df: DataFrame, col: str, by: str, grid: int = 200, pad: float = 3.0) -> DataFrame:
     """Gaussian kernel density per group on ``grid`` points from min - ``pad`` h to max + ``pad`` h.
 

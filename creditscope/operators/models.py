@@ -1,4 +1,4 @@
-"""Models fitted as Spark jobs: logit, an exact one-feature Gini tree, a forest, k-means.
+"""Models fitted as Spark jobs: logit, exact Gini trees, a forest, k-means.
 
 Wherever the model depends on rows only through (value, label) counts, rows
 are collapsed first and weighted, which gives the identical fit:
@@ -15,6 +15,7 @@ are collapsed first and weighted, which gives the identical fit:
 
 from __future__ import annotations
 
+from functools import reduce
 from statistics import NormalDist
 
 import numpy as np
@@ -166,6 +167,73 @@ def tree_thresholds(df: DataFrame, feature: str, label: str, max_depth: int = 3)
     return df.sparkSession.createDataFrame(node_rows, schema)
 
 
+def _met(split: dict) -> Column:
+    """Whether a row meets the condition of a split; a null value does not."""
+    value = F.col(split["column"])
+    met = value <= F.lit(split["threshold"]) if split["level"] is None else value == F.lit(split["level"])
+    return F.coalesce(met, F.lit(False))
+
+
+def profile_tree(df: DataFrame, label: str, numbers: list[str], levels: dict[str, list[str] | None], max_depth: int = 3) -> DataFrame:
+    """Exact Gini classification tree on several columns at once; one row per node.
+
+    A condition is ``number <= t``, with t halfway between neighbouring distinct values
+    of the node, or ``text = v`` for each value of the columns in ``levels``, or for the listed ones
+    only.  Rows of node k that meet it go to node 2k, the others to 2k + 1.  A node
+    below ``max_depth`` with both classes takes the condition with the least
+    size-weighted impurity that leaves rows on both sides; equal minima go to the
+    first column, then to the lowest t or v.  Rows count from ``df`` without nulls in ``numbers``.
+
+    Every level sums up counts by node, column and value, so a level costs the same number
+    of passes whatever the number of conditions.
+    Columns: node_id, depth, split_column, threshold, level, clients, defaulters, gini.
+    """
+    columns = [*numbers, *levels]
+    rows = df.where(F.col(label).isNotNull()).dropna(subset=numbers)
+    rows = materialize(rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("c"), F.sum(F.col(label).cast("long")).alias("pos")).withColumn("node", F.lit(1)))
+    values = []
+    for i, name in enumerate(columns):
+        number = F.col(name).cast("double") if name in numbers else F.lit(None).cast("double")
+        text = F.lit(None).cast("string") if name in numbers else F.col(name)
+        values.append(F.struct(F.lit(i).alias("column"), number.alias("number"), text.alias("text")))
+    nodes, splits = [], {}
+    for depth in range(max_depth + 1):
+        totals = rows.where(F.col("node") >= 2**depth).groupBy("node").agg(F.sum("c").alias("tn"), F.sum("pos").alias("tp"))
+        found = {r["node"]: (r["tn"], r["tp"]) for r in totals.collect()}  # at most 2**depth rows
+        nodes += [(k, depth, n, p) for k, (n, p) in found.items()]
+        open_ = [k for k, (n, p) in found.items() if depth < max_depth and 0 < p < n]
+        if not open_:
+            break
+        tried = rows.where(F.col("node").isin(open_)).select("node", "c", "pos", F.inline(F.array(*values)))
+        tried = materialize(tried.groupBy("node", "column", "number", "text").agg(F.sum("c").alias("c"), F.sum("pos").alias("pos")))
+        below = running_totals(tried.where("number is not null"), "number", ["c", "pos"], by=["node", "column"])
+        below = below.select("node", "column", "number", "text", F.col("cum_c").alias("nl"), F.col("cum_pos").alias("pl"))
+        listed = [F.col("text").isin(v) & (F.col("column") == columns.index(name)) if v else F.col("column") == columns.index(name) for name, v in levels.items()]
+        equal = tried.where(F.col("text").isNotNull() & reduce(Column.__or__, listed, F.lit(False)))
+        sides = below.unionByName(equal.withColumnsRenamed({"c": "nl", "pos": "pl"})).join(F.broadcast(totals), "node").where("nl < tn")
+        nl, pl = F.col("nl").cast("double"), F.col("pl").cast("double")
+        nr, pr = F.col("tn") - nl, F.col("tp") - pl
+        gain = (pl * pl + (nl - pl) * (nl - pl)) / nl + (pr * pr + (nr - pr) * (nr - pr)) / nr
+        best = sides.groupBy("node").agg(F.min(F.struct((-gain).alias("g"), "column", "number", "text")).alias("b")).select("node", "b.column", F.col("b.number").alias("low"), "b.text")
+        after = tried.join(F.broadcast(best.drop("text")), ["node", "column"]).where("number > low").groupBy("node").agg(F.min("number").alias("high"))
+        new = {}
+        for r in best.join(after, "node", "left").collect():  # one row for each node that splits
+            middle = None if r["low"] is None else (r["low"] + r["high"]) / 2
+            new[r["node"]] = {"column": columns[r["column"]], "threshold": middle, "level": r["text"]}
+        if not new:
+            break
+        splits |= new
+        moved = F.col("node")
+        for k, split in new.items():
+            moved = F.when(F.col("node") == k, F.when(_met(split), 2 * k).otherwise(2 * k + 1)).otherwise(moved)
+        rows = materialize(rows.withColumn("node", moved))
+    table = []
+    for k, depth, n, p in nodes:
+        split = splits.get(k, {"column": None, "threshold": None, "level": None})
+        table.append((k, depth, split["column"], split["threshold"], split["level"], n, p, 1 - (p / n) ** 2 - (1 - p / n) ** 2))
+    return df.sparkSession.createDataFrame(table, "node_id int, depth int, split_column string, threshold double, level string, clients long, defaulters long, gini double")
+
+
 @F.pandas_udf(LongType())
 def _poisson_counts(counts: pd.Series, uniform: pd.Series) -> pd.Series:
     """The Poisson quantile of each uniform number, for a mean of ``counts``.

@@ -11,16 +11,18 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditscope.functions.flags import flag
+from creditscope.operators.distributions import column_histograms
 from creditscope.operators.duplicates import dedupe, duplicate_groups, duplicate_rows, remove_matching
 from creditscope.operators.impute import FillStep, donors, fill, fill_chain, group_mode, impute_preview, rank_in_group
 from creditscope.operators.profile import (
     key_check,
     missing_rows,
     null_counts,
+    preview,
     quality_audit,
     table_info,
     untrimmed_rows,
@@ -326,3 +328,15 @@ def job_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def describe_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, std, min, quartiles and max of each numeric column of the first extract."""
     return describe(load(spark, data_dir, FIRST), NUMERIC_PROFILE_COLUMNS)
+
+
+def first_records(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The ``n`` records of the first extract with the lowest ids, all columns as they are."""
+    raw = load(spark, data_dir, FIRST)
+    order = [F.col(f"`{c}`") for c in raw.columns]
+    return preview(raw, raw.columns, n).select(F.row_number().over(Window.orderBy(*order)).alias("position"), *order)
+
+
+def numeric_column_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A histogram of every numeric column of the first extract, with as many bars as its values suggest."""
+    return column_histograms(load(spark, data_dir, FIRST), ["age", "balance", "day", "duration", "campaign", "pdays", "previous"])

@@ -7,7 +7,7 @@ from zlib import crc32
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creditscope.functions.flags import flag, is_yes
+from creditscope.functions.flags import flag, is_yes, norm_key
 from creditscope.operators.binning import fixed_step_bin, fixed_step_bins, with_tier6
 from creditscope.operators.distributions import box_stats
 from creditscope.operators.models import (
@@ -15,6 +15,7 @@ from creditscope.operators.models import (
     cumulative_gain,
     bagged_forest,
     forest_scores,
+    profile_tree,
     tree_thresholds,
 )
 from creditscope.operators.ordered import running_totals
@@ -155,6 +156,13 @@ def default_tree_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     return tree_thresholds(train, "balance", "is_default", max_depth=3)
 
 
+def default_tree_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Depth-3 Gini tree of default on balance, age, job and personal loan together, over the training rows."""
+    train = load(spark, data_dir, THIRD).where(~is_test_row())
+    rows = train.select("balance", "age", norm_key("job").alias("job"), norm_key("loan").alias("loan"), flag("default").alias("is_default"))
+    return profile_tree(rows, "is_default", ["balance", "age"], {"job": None, "loan": ["yes"]})
+
+
 def default_rate_by_exact_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed default rate (a fraction) at each distinct balance."""
     return (

@@ -7,12 +7,13 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creditscope.functions.flags import is_yes
+from creditscope.functions.flags import is_yes, norm_key
 from creditscope.functions.tiers import age_band
 from creditscope.operators.models import Z_975
 from creditscope.operators.rates import rate
 from creditscope.operators.sizing import join_small, materialize
 from creditscope.plans.common import FIRST, is_test_row, load
+from creditscope.session import run_folder
 
 # Month abbreviations of the last contact, January first.
 MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
@@ -94,6 +95,21 @@ def deposit_rate_by_duration_and_contact(spark: SparkSession, data_dir: str) ->
     )
 
 
+def deposit_rate_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deposit uptake by job and education, with subtotals for each of them and for everyone.
+
+    ``level`` tells a subtotal from a group of clients whose job or education is null.
+    """
+    level = F.element_at(F.array(*map(F.lit, ("job_education", "job", "education", "total"))), F.grouping_id().cast("int") + 1)
+    return (
+        load(spark, data_dir, FIRST)
+        .select(norm_key("job").alias("job"), norm_key("education").alias("education"), is_yes("deposit").cast("int").alias("took"))
+        .cube("job", "education")
+        .agg(level.alias("level"), F.count(F.lit(1)).alias("clients"), F.sum("took").alias("takers"))
+        .select("level", "job", "education", "clients", "takers", rate(F.col("takers"), F.col("clients")).alias("rate"))
+    )
+
+
 def deposit_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deposit uptake by normalised month of last contact, January first."""
     raw = load(spark, data_dir, FIRST)
@@ -130,15 +146,19 @@ def deposit_rate_by_weekday(spark: SparkSession, data_dir: str, year: int = 2008
     )
 
 
-def campaign_response_model(spark: SparkSession, data_dir: str, max_iter: int = 50) -> DataFrame:
+def campaign_response_model(spark: SparkSession, data_dir: str, max_iter: int = 50, out_dir: str | None = None) -> DataFrame:
     """Odds of a deposit by minutes on the phone and contact channel together: an unpenalised logit on the training rows.
 
+    The test rows are scored with it and written to ``test_scores`` below ``out_dir``, a
+    fresh run folder if none is given.
+
     The baseline channel is cellular.  Raises ``RuntimeError`` if the likelihood
     has no unique finite maximum: a channel is missing, has takers only or none,
     or the fit does not converge.
     """
     channel = F.lower(F.trim("contact"))
-    rows = load(spark, data_dir, FIRST).where(F.col("duration").isNotNull() & ~is_test_row())
+    known = load(spark, data_dir, FIRST).where(F.col("duration").isNotNull())
+    rows = known.where(~is_test_row())
     group = F.when(channel == "telephone", "telephone").when(channel == "cellular", "cellular").otherwise("unknown")
     counts = materialize(
         rows.groupBy("duration", group.alias("channel"), is_yes("deposit").cast("double").alias("label")).agg(F.count(F.lit(1)).cast("double").alias("w"))
@@ -155,6 +175,10 @@ def campaign_response_model(spark: SparkSession, data_dir: str, max_iter: int =
         raise RuntimeError(f"the model has not converged after {max_iter} iterations")
     names, values = ["intercept", "minutes", "telephone", "unknown"], [model.intercept, *model.coefficients]
     fitted = [(name, float(b), float(e)) for name, b, e in zip(names, values, errors[-1:] + errors[:-1], strict=True)]
+    effect = dict(zip(names, map(float, values), strict=True))
+    eta = F.lit(effect["intercept"]) + F.lit(effect["minutes"]) * F.col("duration") / 60 + F.when(group == "cellular", 0.0).when(group == "telephone", effect["telephone"]).otherwise(effect["unknown"])
+    scored = known.where(is_test_row()).select("id", "duration", "contact", is_yes("deposit").alias("took"), (1 / (1 + F.exp(-eta))).alias("probability"))
+    scored.write.mode("errorifexists").parquet(f"{out_dir or run_folder(spark, 'campaign_response_model')}/test_scores")
     half = F.lit(Z_975) * F.col("std_error")
     return spark.createDataFrame(fitted, "term string, estimate double, std_error double").select(
         "term", "estimate", "std_error", F.exp("estimate").alias("odds_ratio"),
