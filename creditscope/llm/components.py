@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditscope.llm.shingles import least_overlap
-from creditscope.operators.sizing import materialize
+from creditscope.operators.sizing import join_small, materialize
 from creditscope.session import run_folder
 
 #: Nodes of one bucket that a task compares with the others that are not connected with them yet.
@@ -95,8 +95,8 @@ def spanning_links(postings: DataFrame, percent: int, verified: Callable[[DataFr
     is connected by then need not be compared again; the other nodes of a bucket
     meet in parts, so that a bucket with very many of them is spread over tasks.
     """
-    shared = postings.groupBy("bucket").agg(F.count("*").alias("sharing")).where("sharing > 1").select("bucket")
-    postings = materialize(postings.join(shared, "bucket"))
+    shared = materialize(postings.groupBy("bucket").agg(F.count("*").alias("sharing")).where("sharing > 1").select("bucket"))
+    postings = materialize(join_small(postings, shared, "bucket", "inner"))
     pairs = lambda rows: rows.select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
 
     classed = postings.withColumn("class", F.floor(F.log("n") / np.log(100 / percent)))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from hashlib import md5
 
 import numpy as np
@@ -26,11 +27,11 @@ from creditscope.llm.shingles import confirmed, map_sets
 from creditscope.operators.sizing import materialize
 
 CHUNKS = 18
-#: N-grams that are hashed at a time, so that memory does not grow with the text.
-HASHED_ROWS = 4096
+#: N-grams that are hashed at a time, so that the products stay in the processor's cache.
+HASHED_ROWS = 256
 
 
-@dataclass(frozen=True)
+@dataclass
 class Index:
     """Chunks of ``width`` places, each allowed one difference."""
 
@@ -53,15 +54,25 @@ class Index:
         """The largest distance at which some chunk must have at most one difference."""
         return 2 * CHUNKS - 1
 
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """An odd factor and a summand for each hash function."""
+        return np.random.default_rng(11).integers(0, 2**63, (2, self.places), np.uint64) * np.uint64(2) + np.uint64(1)
+
     def signature(self, s: np.ndarray) -> np.ndarray:
         """Sixteen bits of the least value that each hash function gives a set of fingerprints."""
-        random = np.random.default_rng(11)
-        factor, shift = random.integers(0, 2**63, (2, self.places), np.uint64)
+        factor, shift = self.hashes
         least = np.full(self.places, np.iinfo(np.uint64).max)
         for i in range(0, len(s), HASHED_ROWS):
-            least = np.minimum(least, (s[i : i + HASHED_ROWS, None] * (2 * factor + np.uint64(1)) + shift).min(0))
+            hashed = s[i : i + HASHED_ROWS, None] * factor
+            hashed += shift
+            least = np.minimum(least, hashed.min(0))
         return (least >> np.uint64(16)).astype(np.uint16)
 
+    def read(self, signatures: pd.Series) -> np.ndarray:
+        """Signatures that were stored as bytes, one in each row."""
+        return np.frombuffer(b"".join(signatures), np.uint16).reshape(-1, self.places)
+
     def buckets(self, signatures: np.ndarray) -> np.ndarray:
         """For each signature (row), one fingerprint per chunk and place left out of it."""
         chunks = signatures.reshape(len(signatures), CHUNKS, self.width).astype(np.uint64)
@@ -89,26 +100,30 @@ def signature_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: st
     index = Index.of(percent)
 
     def described(s: np.ndarray) -> tuple:
-        return len(s), md5(s.tobytes()).digest(), index.signature(s).astype(np.int32) if len(s) else None
+        return len(s), md5(s.tobytes()).digest(), index.signature(s).tobytes() if len(s) else None
 
-    sets = materialize(map_sets(docs, key, text, words, "n int, same binary, signature array<int>", described))
+    sets = materialize(map_sets(docs, key, text, words, "n int, same binary, signature binary", described))
     equal = F.min("key").alias("node"), F.max("key").alias("last"), F.first("n").alias("n"), F.first("signature").alias("signature")
     nodes = materialize(sets.where("n > 0").groupBy("same").agg(*equal))
 
     def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            buckets = index.buckets(np.stack(batch["signature"].to_numpy()))
+            buckets = index.buckets(index.read(batch["signature"]))
             rows = np.repeat(np.arange(len(batch)), buckets.shape[1])
             yield pd.DataFrame({"bucket": buckets.ravel(), "key": batch["node"].iloc[rows].array, "n": batch["n"].to_numpy()[rows], "at": 0})
 
     schema = T.StructType([T.StructField("bucket", T.LongType()), T.StructField("key", docs.schema[key].dataType), *T._parse_datatype_string("n int, at int").fields])
-    postings = nodes.select("node", "n", "signature").mapInPandas(post, schema)
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    postings = nodes.select("node", "n", "signature").repartition(parts, "node").mapInPandas(post, schema)
+
+    def near(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.loc[(index.read(batch["in_a"]) != index.read(batch["in_b"])).sum(1) <= index.distance, ["a", "b"]]
 
     def verified(pairs: DataFrame) -> DataFrame:
         signature = lambda end: nodes.select(F.col("node").alias(end), F.col("signature").alias(f"in_{end}"))
         both = pairs.join(signature("a"), "a").join(signature("b"), "b")
-        differ = F.size(F.filter(F.zip_with("in_a", "in_b", lambda x, y: x != y), lambda unlike: unlike))
-        return confirmed(materialize(both.where(differ <= index.distance).select("a", "b")), docs, key, text, words, percent)
+        return confirmed(materialize(both.mapInPandas(near, pairs.schema)), docs, key, text, words, percent)
 
     links, labels = spanning_links(postings, percent, verified)
     return placed(sets.drop("signature"), nodes.select("same", "node", "last"), links, labels, key)
