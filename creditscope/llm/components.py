@@ -84,7 +84,9 @@ def _may_link(percent: int) -> Column:
     return F.least(x("n") - x("at"), y("n") - y("at")) >= least_overlap(x("n"), y("n"), percent)
 
 
-def spanning_links(postings: DataFrame, percent: int, verified: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+def spanning_links(
+    postings: DataFrame, percent: int, verified: Callable[[DataFrame], DataFrame], unshared: Callable[[DataFrame], DataFrame] | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Verified links (a, b) that connect whatever all links together would connect, and the label of each linked node.
 
     ``postings`` says which sets share a bucket: bucket, key, n (size of the
@@ -94,6 +96,8 @@ def spanning_links(postings: DataFrame, percent: int, verified: Callable[[DataFr
     Each node is first compared with one member of every bucket it is in.  What
     is connected by then need not be compared again; the other nodes of a bucket
     meet in parts, so that a bucket with very many of them is spread over tasks.
+    Before that, ``unshared`` may count for a table of keys the members that no other of these sets
+    has (key, alone): what is edited too much to be linked with any other meets none.
     """
     shared = materialize(postings.groupBy("bucket").agg(F.count("*").alias("sharing")).where("sharing > 1").select("bucket"))
     postings = materialize(join_small(postings, shared, "bucket", "inner"))
@@ -110,6 +114,10 @@ def spanning_links(postings: DataFrame, percent: int, verified: Callable[[DataFr
     parts = F.ceil(F.sum("members") / PART_NODES).cast("int").alias("parts")
     main = by_label.groupBy("bucket").agg(F.max_by("label", "members").alias("main"), F.count("*").alias("labels"), parts).where("labels > 1").drop("labels")
     apart = known.join(main, "bucket")
+    if unshared is not None:
+        apart = materialize(apart)
+        alone = materialize(unshared(materialize(apart.select("key").distinct())))
+        apart = join_small(apart, alone, "key").withColumn("at", F.greatest("at", "alone")).drop("alone")
     x = apart.where("label <> main").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).alias("x")
     y = apart.withColumn("part", F.pmod(F.xxhash64("key"), "parts").cast("int")).alias("y")
     once = (F.col("y.label") == F.col("y.main")) | (F.col("x.key") < F.col("y.key"))

@@ -56,6 +56,14 @@ def sets_of_pairs(pairs: DataFrame, docs: DataFrame, key: str, text: str, words:
     return materialize(map_sets(texts, "key", "text", words, schema, make))
 
 
+def unshared_counts(keys: DataFrame, docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
+    """``key`` and alone: how many n-grams of its set occur in no other set of ``keys``, where there are any."""
+    texts = join_small(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), keys, "key", "left_semi")
+    sets = map_sets(texts, "key", "text", words, "shingles array<long>", lambda s: (s.view(np.int64),))
+    held = sets.select("key", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.min("key").alias("key"), F.count("*").alias("holders"))
+    return held.where("holders = 1").groupBy("key").agg(F.count("*").cast("int").alias("alone"))
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
     """Those of the distinct ``pairs`` (a, b) of keys whose whole sets agree to ``percent`` per cent of their union."""
     sets = sets_of_pairs(pairs, docs, key, text, words, "shingles array<long>", lambda s: (s.view(np.int64),))

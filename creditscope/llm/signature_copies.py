@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from creditscope.llm.components import placed, spanning_links
 from creditscope.llm.corpus import read_table
-from creditscope.llm.shingles import confirmed, map_sets
+from creditscope.llm.shingles import confirmed, map_sets, unshared_counts
 from creditscope.operators.sizing import materialize
 
 CHUNKS = 18
@@ -125,7 +125,8 @@ def signature_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: st
         both = pairs.join(signature("a"), "a").join(signature("b"), "b")
         return confirmed(materialize(both.mapInPandas(near, pairs.schema)), docs, key, text, words, percent)
 
-    links, labels = spanning_links(postings, percent, verified)
+    unshared = lambda keys: unshared_counts(keys, docs, key, text, words)
+    links, labels = spanning_links(postings, percent, verified, unshared)
     return placed(sets.drop("signature"), nodes.select("same", "node", "last"), links, labels, key)
 
 
