@@ -171,13 +171,19 @@ class ByteBpe:
         return np.fromiter(map(known.__getitem__, distinct), np.int64, len(distinct))[number], counts
 
     def _fingerprints(self, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-        """A 64-bit fingerprint of each word's bytes; equal words of a slice are found by it."""
+        """A 64-bit number for each word; equal words of a slice are found by it.
+
+        Longer words than there are powers get numbers by their bytes, because
+        sums of powers are equal for some of them.
+        """
         sizes = np.diff(np.append(cuts, len(data)))
-        place = np.arange(len(data)) - np.repeat(cuts, sizes)
-        if sizes.max() > len(self.powers):
-            self.powers = np.cumprod(np.append(np.uint64(1), np.full(2 * sizes.max(), self.powers[1])))
+        place = np.minimum(np.arange(len(data)) - np.repeat(cuts, sizes), len(self.powers) - 1)
         sums = np.add.reduceat(self.noise[data] * self.powers[place], cuts)
-        return sums ^ (sums >> np.uint64(31))
+        sums ^= sums >> np.uint64(31)
+        numbers: dict[bytes, int] = {}
+        for i in np.flatnonzero(sizes > len(self.powers)).tolist():
+            sums[i] = numbers.setdefault(data[cuts[i] : cuts[i] + sizes[i]].tobytes(), len(numbers))
+        return sums
 
     def _segments(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Texts cut at special strings; owner of each part, and the special id behind it (-1: none)."""

@@ -74,18 +74,18 @@ def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, ke
     return boosting.fit(x, rows["label"].to_numpy(np.float64))
 
 
-def score(docs: DataFrame, model: boosting.BoostedTrees, text: str = "text") -> DataFrame:
-    """``docs`` with a column score: the probability that the text is good.
+def score(docs: DataFrame, model: boosting.BoostedTrees, text: str = "text", column: str = "score") -> DataFrame:
+    """``docs`` with a column ``column``: the probability that the text is good.
 
-    Every text is read whole; null counts as empty.  A column named score is
+    Every text is read whole; null counts as empty.  A column of that name is
     replaced; all others stay.
     """
-    docs = docs.drop("score")
-    schema = T.StructType([*docs.schema.fields, T.StructField("score", T.DoubleType())])
+    docs = docs.drop(column)
+    schema = T.StructType([*docs.schema.fields, T.StructField(column, T.DoubleType())])
 
     def rate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.assign(score=model.probability(_matrix(batch[text].fillna("").astype(object))))
+            yield batch.assign(**{column: model.probability(_matrix(batch[text].fillna("").astype(object)))})
 
     return docs.mapInPandas(rate, schema)
 

@@ -66,6 +66,13 @@ def test_ids_equal_those_of_the_library():
     assert bpe.count(texts).tolist() == [len(x) for x in want]
 
 
+def test_long_words_are_told_apart_by_their_bytes():
+    signs = ["ab"[i.bit_count() % 2] for i in range(1024)]
+    texts = ["".join(signs), "".join(signs).translate(str.maketrans("ab", "ba")), "a" * 5000, "a" * 5000]
+    bpe = ByteBpe(token_counts.vocabulary_path())
+    assert [x.tolist() for x in bpe.encode(texts)] == reference_ids(texts)
+
+
 def test_token_counts_of_odd_texts(spark, odd_texts):
     got = token_counts.count_tokens(table(spark, odd_texts), token_counts.vocabulary_path(), limit=100).orderBy("doc_id").collect()
     want = reference_ids(odd_texts)

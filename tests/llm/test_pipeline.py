@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline as pipeline
+from pyspark.sql import functions as F
 
 from creditscope.llm import decontamination, near_duplicates, personal_data
 
@@ -34,3 +35,10 @@ def test_repeated_and_nameless_rows_stay_once(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = pipeline.keep_one_copy(spark, docs, "").collect()
     assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, [(1, long), (3, "other words"), (None, long), (None, None), (4, None), (5, "")]))
+
+
+def test_the_classifier_leaves_a_column_called_score_as_it_is(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").limit(300).withColumn("score", F.concat(F.lit("own "), "doc_id"))
+    kept = pipeline.keep_good_quality(spark, docs, sf001)
+    assert kept.columns == docs.columns and kept.count() > 200
+    assert kept.where(F.col("score") == F.concat(F.lit("own "), "doc_id")).count() == kept.count()
