@@ -20,7 +20,10 @@ from creditscope.session import run_folder
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier, learnt from the labels table, does not reject."""
     model = quality.learn(docs, read_table(spark, folder, "labels"))
-    return quality.score(docs, model).where("score >= 0.5").select(docs.columns)
+    column = "score"
+    while column in docs.columns:
+        column += "_"
+    return quality.score(docs, model, column=column).where(F.col(column) >= 0.5).select(docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
