@@ -22,8 +22,8 @@ from creditscope.llm.corpus import key_fold, read_table, slices
 SAMPLE_TEXTS, SAMPLE_CHARS = 80, 500
 #: Places of a longer text that these characters come from.
 SAMPLE_PLACES = 5
-#: Characters that are read side by side; a cut adds at most one piece, for all languages alike.
-LANE = 128
+#: Characters of one lane; lanes are read side by side.  The cut between two adds one piece at most, for all languages alike.
+LANE = 1024
 UNKNOWN = "und"
 
 
@@ -104,9 +104,9 @@ class LanguageModel:
             for row, valid in zip(grid, used, strict=True):
                 after = flat[state * width + row]
                 stuck = after == 0
-                count += stuck & valid
+                count += valid & (stuck | (state == 1))  # a piece begins; a letter that the sample lacks is one by itself
                 state = np.where(stuck, start[row], after)
-            found[k] = np.bincount(lane_owner, count, len(texts)) + 1
+            found[k] = np.bincount(lane_owner, count, len(texts))
         return letters, found
 
     def predict(self, texts: list[str], symbols: np.ndarray) -> tuple[list[str], np.ndarray]:
@@ -153,6 +153,7 @@ def learn(docs: DataFrame, key: str = "doc_id", text: str = "text", language: st
 def predict(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, lang_pred and score (0 to 1) of every whole text.
 
+    Of languages that need equally few pieces the first in the order of their names is taken.
     ``und`` with score 0 marks null texts, texts without a letter, and every
     text when the model has seen no labelled row.
     """

@@ -292,6 +292,29 @@ def test_suffix_automaton_accepts_exactly_the_substrings():
             assert (state > 0) == (path in parts)
 
 
+def test_pieces_equal_those_of_a_plain_parse():
+    def parse(text: str, sample: str) -> int:
+        count, at = 0, 0
+        while at < len(text):
+            size = 1
+            while at + size < len(text) and text[at : at + size + 1] in sample:
+                size += 1
+            count, at = count + 1, at + size
+        return count
+
+    samples = ["banana bandana ", "ab ba cab "]
+    letters = "abcdn"
+    number = {c: i for i, c in enumerate(letters, 1)} | {" ": 0}
+    tables = [language.suffix_automaton([number[c] for c in s], len(letters) + 2) for s in samples]
+    model = language.LanguageModel(["x", "y"], letters, tables, np.ones(2))
+    draw = random.Random(13)
+    texts = ["bxanxa", "x", "xx", *("x" + "".join(draw.choice("aabbnncdx ") for _ in range(draw.randint(0, 60))) for _ in range(300))]
+    found = model.pieces(texts, model.symbols_of())[1]
+    assert found[0][0] == 5
+    for k, sample in enumerate(samples):
+        assert found[k].tolist() == [parse(" ".join(t.split()) + " ", sample) for t in texts]
+
+
 def test_languages_on_held_out_documents(spark, sf001):
     named = language.document_languages(spark, sf001).join(spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang"), "doc_id")
     assert named.where("held_out").agg(F.avg(F.expr("int(lang = lang_pred)"))).first()[0] > 0.97
