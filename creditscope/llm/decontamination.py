@@ -1,4 +1,4 @@
-"""Benchmark passages in training text: shared n-grams seed an alignment that tolerates edits.
+"""Benchmark passages in training text: shared word pairs, the rarest first, seed an alignment that tolerates edits.
 
 The benchmark is taken in blocks of bounded size, each sent to all tasks, so
 documents are read in place and never shuffled.
@@ -17,11 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from creditscope.llm.corpus import hashed_ngrams, hashed_words, read_table, slices
+from creditscope.llm.corpus import hashed_words, read_table, slices
 
 #: Characters of benchmark text in one block.
 BLOCK_CHARS = 8_000_000
-SEED_WORDS = 3
+#: Pairs of a seed in a text with a place in an item, and cells of an alignment table, that a task holds at a time.
+PAIRS, CELLS = 1_000_000, 2_000_000
+#: Words of a text are counted by class, for each stretch of so many, to rule out items before they are aligned.
+CLASSES, STRETCH = 1024, 128
 #: What a replaced, missing or added word costs; an equal word earns 1.
 EDIT_COST = 0.5
 PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
@@ -32,84 +35,151 @@ def plain_words(text: str) -> list[bytes]:
     return text.lower().encode("utf-8", "surrogatepass").translate(PUNCTUATION).split()
 
 
+def align(items: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Best local alignment score of each row of ``items`` within the same row of ``texts``, and the position behind its last word."""
+    steps = (EDIT_COST * np.arange(texts.shape[1] + 1)).astype(np.float32)
+    row = np.zeros((len(texts), texts.shape[1] + 1), np.float32)
+    best, end = np.zeros(len(texts), np.float32), np.zeros(len(texts), np.int64)
+    for word in items.T:
+        new = np.maximum(row - np.float32(EDIT_COST), 0)
+        replaced = row[:, :-1] + np.where(texts == word[:, None], np.float32(1), np.float32(-EDIT_COST))
+        np.maximum(new[:, 1:], replaced, out=new[:, 1:])
+        row = np.maximum.accumulate(new + steps, axis=1) - steps  # words that only the text has
+        better = np.flatnonzero(row.max(1) > best)
+        end[better] = row[better].argmax(1)
+        best[better] = row[better, end[better]]
+    return best, end
+
+
+def most(inside: np.ndarray) -> np.ndarray:
+    """What no alignment exceeds if ``inside`` tells which words of an item (row) the text has: each other word costs an edit."""
+    total = np.zeros((len(inside), inside.shape[1] + 1), np.float32)
+    np.cumsum(np.where(inside, np.float32(1), np.float32(-EDIT_COST)), axis=1, out=total[:, 1:])
+    return (total - np.minimum.accumulate(total, axis=1)).max(1)
+
+
+def class_counts(words: np.ndarray) -> np.ndarray:
+    """How many words of each class (number modulo CLASSES) stand before each stretch of a text; the last row counts all."""
+    stretches = -(-len(words) // STRETCH)
+    known = np.flatnonzero(words >= 0)
+    counts = np.bincount((known // STRETCH + 1) * CLASSES + words[known] % CLASSES, minlength=(stretches + 1) * CLASSES)
+    return np.cumsum(counts.astype(np.int32).reshape(-1, CLASSES), axis=0, dtype=np.int32)
+
+
+def enough(score: np.ndarray, length: np.ndarray, least: float) -> np.ndarray:
+    """Whether alignments of items with ``length`` words count as finds.
+
+    More than half of ``length`` + 1 means that two equal words stand side by
+    side, as each gap between equal words costs an edit.  So no find lacks a seed.
+    """
+    return (score >= least * length) & ((2 * score > length + 1) | (score == length))
+
+
 @dataclass
 class Items:
-    """One block of benchmark items with their n-grams, sorted by fingerprint."""
+    """One block of benchmark items; words are numbered, ``seeds`` holds each pair of neighbours, sorted."""
 
     ids: list
-    words: list[np.ndarray]
-    grams: np.ndarray
+    vocabulary: np.ndarray
+    words: np.ndarray
+    first: np.ndarray
+    length: np.ndarray
+    seeds: np.ndarray
     item: np.ndarray
     place: np.ndarray
 
     @classmethod
     def of(cls, ids: list, texts: list[str]) -> Items:
-        hashed, sizes = hashed_words([plain_words(t) for t in texts])
-        words = np.split(hashed, np.cumsum(sizes)[:-1])
-        grams = [hashed_ngrams(w, min(SEED_WORDS, max(1, len(w)))) for w in words]
-        item = np.repeat(np.arange(len(ids)), [len(g) for g in grams])
-        place = np.concatenate([np.arange(len(g)) for g in grams])
-        flat = np.concatenate(grams)
-        order = np.argsort(flat, kind="stable")
-        return cls(ids, words, flat[order], item[order], place[order])
-
-    def hits(self, hashed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions in a run of words where an n-gram of the block begins, and its first place in ``grams``."""
-        found = hashed_ngrams(hashed, SEED_WORDS)
-        if not len(self.grams) or not len(found):
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        first = np.searchsorted(self.grams, found)
-        at = np.flatnonzero(self.grams[np.minimum(first, len(self.grams) - 1)] == found)
-        return at, first[at]
-
-
-def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int]:
-    """Best local alignment score of ``item`` within ``text``, and the position behind its last word."""
-    steps = EDIT_COST * np.arange(len(text) + 1)
-    row, best, end = np.zeros(len(text) + 1), 0.0, 0
-    for word in item:
-        replaced = row[:-1] + np.where(text == word, 1.0, -EDIT_COST)
-        new = np.maximum(np.append(0, replaced), np.maximum(row - EDIT_COST, 0))
-        row = np.maximum.accumulate(new + steps) - steps  # words that only the text has
-        if row.max() > best:
-            best, end = float(row.max()), int(row.argmax())
-    return best, end
-
-
-def most(item: np.ndarray, text: np.ndarray) -> float:
-    """What no alignment of ``item`` within ``text`` exceeds: every item word inside it stands in the text or costs an edit."""
-    total = np.append(0, np.cumsum(np.where(np.isin(item, text), 1.0, -EDIT_COST)))
-    return float((total - np.minimum.accumulate(total)).max())
-
-
-def _matches(items: Items, hashed: np.ndarray, least: float) -> Iterator[tuple[int, float, int]]:
-    """(item number, score, end) of each item whose alignment earns at least ``least`` of its length.
-
-    Every shared n-gram counts, however common.  An alignment that earns enough
-    has few edits, so its words lie within a known reach of the n-gram.
-    """
-    at, first = items.hits(hashed)
-    if not len(at):
-        return
-    repeats = np.searchsorted(items.grams, items.grams[first], side="right") - first
-    at = np.repeat(at, repeats)
-    gram = np.repeat(first - (np.cumsum(repeats) - repeats), repeats) + np.arange(len(at))
-    number, start = items.item[gram], at - items.place[gram]
-    order = np.lexsort((start, number))
-    number, start = number[order], start[order]
-    length = np.array([len(items.words[i]) for i in number.tolist()])
-    apart = np.append(True, (number[1:] != number[:-1]) | (start[1:] - start[:-1] > length[1:]))
-    ends = np.append(np.flatnonzero(apart)[1:], len(start)) - 1
-    best: dict[int, tuple[float, int]] = {}
-    for a, b in zip(np.flatnonzero(apart).tolist(), ends.tolist(), strict=True):
-        item, n = int(number[a]), int(length[a])
-        reach = int(n * max(0.0, 1 - least) / EDIT_COST) + 1
-        low = max(0, int(start[a]) - reach)
-        near = hashed[low : int(start[b]) + n + reach]
-        if most(items.words[item], near) / n >= least:
-            score, end = align(items.words[item], near)
-            best[item] = max(best.get(item, (0.0, 0)), (score / n, low + end))
-    yield from ((item, score, end) for item, (score, end) in best.items() if score >= least)
+        hashed, length = hashed_words([plain_words(t) for t in texts])
+        vocabulary, words = np.unique(hashed, return_inverse=True)
+        first = np.cumsum(length) - length
+        item = np.repeat(np.arange(len(ids)), length)
+        place = np.arange(len(words)) - first[item]
+        at = np.flatnonzero((place + 1 < length[item]) | (length[item] == 1))
+        seeds = np.where(length[item[at]] == 1, words[at] - len(vocabulary), words[at] * len(vocabulary) + np.append(words, 0)[at + 1])
+        order = np.argsort(seeds, kind="stable")
+        at = at[order]
+        return cls(ids, vocabulary, words, first, length, seeds[order], item[at], place[at])
+
+    def numbered(self, hashed: np.ndarray) -> np.ndarray:
+        """Numbers of words by their fingerprints; -1: in no item."""
+        at = np.minimum(np.searchsorted(self.vocabulary, hashed), len(self.vocabulary) - 1)
+        return np.where(self.vocabulary[at] == hashed, at, -1)
+
+    def hits(self, words: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Positions where a seed begins, its first place in ``seeds`` and how many places hold it; rare seeds come first."""
+        pair = np.flatnonzero((words[:-1] >= 0) & (words[1:] >= 0) & (owner[:-1] == owner[1:]))
+        single = np.flatnonzero(words >= 0) if self.seeds[0] < 0 else pair[:0]  # items of one word
+        at = np.append(pair, single)
+        seed = np.append(words[pair] * len(self.vocabulary) + words[pair + 1], words[single] - len(self.vocabulary))
+        first = np.searchsorted(self.seeds, seed)
+        holders = np.searchsorted(self.seeds, seed, side="right") - first
+        order = np.argsort(holders, kind="stable")
+        order = order[np.searchsorted(holders[order], 1) :]
+        return at[order], first[order], holders[order]
+
+    def matches(self, hashed: np.ndarray, sizes: np.ndarray, least: float) -> pd.DataFrame:
+        """row, item, score and end_word of each find in texts of ``sizes`` words, given one after another.
+
+        Every seed counts, however common.  Rare ones are tried first, and an
+        item that they show to be in a text as a whole is not tried there again.
+        """
+        words, owner = self.numbered(hashed), np.repeat(np.arange(len(sizes)), sizes)
+        ends = np.cumsum(sizes)
+        at, first, holders = self.hits(words, owner)
+        counts = class_counts(words)
+        found = [pd.DataFrame({"row": at[:0], "item": at[:0], "score": np.zeros(0), "end_word": at[:0]})]
+        whole = at[:0]
+        load = np.cumsum(holders)
+        cuts = np.flatnonzero(np.diff(load // PAIRS)) + 1
+        for a, f, n in zip(np.split(at, cuts), np.split(first, cuts), np.split(holders, cuts), strict=True):
+            seed = np.repeat(f - (np.cumsum(n) - n), n) + np.arange(n.sum())
+            a, item = np.repeat(a, n), self.item[seed]
+            start, row = a - self.place[seed], owner[a]
+            name = row * len(self.ids) + item
+            # alignments whose diagonals start within one length of the item are judged together
+            area = pd.DataFrame({"name": name, "cell": start // self.length[item], "start": start})
+            if len(whole):
+                area = area[~np.isin(name, whole)]
+            area = area.groupby(["name", "cell"], sort=False)["start"].agg(["min", "max"]).reset_index()
+            row, item = np.divmod(area["name"].to_numpy(), len(self.ids))
+            length = self.length[item]
+            reach = np.minimum(length, (length * max(0.0, 1 - least) / EDIT_COST).astype(np.int64) + 1)
+            low = np.maximum(area["min"].to_numpy() - reach, ends[row] - sizes[row])
+            high = np.minimum(area["max"].to_numpy() + length + reach, ends[row])
+            which, score, end = self._judged(words, counts, item, low, high, least)
+            row, item = row[which], item[which]
+            found.append(pd.DataFrame({"row": row, "item": item, "score": score / self.length[item], "end_word": end - (ends[row] - sizes[row])}))
+            whole = np.append(whole, (row * len(self.ids) + item)[score == self.length[item]])
+        return pd.concat(found).sort_values(["row", "item", "score", "end_word"], ascending=[True, True, False, True]).drop_duplicates(["row", "item"])
+
+    def _judged(self, words: np.ndarray, counts: np.ndarray, item: np.ndarray, low: np.ndarray, high: np.ndarray, least: float) -> tuple[np.ndarray, ...]:
+        """Number, score and end of each stretch of ``words`` (from ``low`` to ``high``) that holds its item."""
+        out = [(item[:0], np.zeros(0, np.float32), item[:0])]
+        for part in self._batches(item, 1):
+            length = self.length[item[part]]
+            classes = self._words_of(item[part]) % CLASSES
+            before, behind = (low[part] // STRETCH)[:, None], ((high[part] - 1) // STRETCH + 1)[:, None]
+            inside = (counts[behind, classes] > counts[before, classes]) & (np.arange(classes.shape[1]) < length[:, None])
+            near = part[enough(most(inside), length, least)]
+            for some in self._batches(item[near], 4):  # a stretch is at most four times as long as its item
+                some = near[some]
+                place = low[some][:, None] + np.arange((high - low)[some].max())
+                texts = np.where(place < high[some][:, None], words[np.minimum(place, len(words) - 1)], -1)
+                score, end = align(self._words_of(item[some]), texts)
+                good = enough(score, self.length[item[some]], least)
+                out.append((some[good], score[good], (low[some] + end)[good]))
+        return tuple(map(np.concatenate, zip(*out, strict=True)))
+
+    def _batches(self, item: np.ndarray, width: int) -> Iterator[np.ndarray]:
+        """Places in ``item`` by the length of the items, in batches of about CELLS cells, ``width`` for each word."""
+        order = np.argsort(self.length[item], kind="stable")
+        return iter(np.split(order, np.flatnonzero(np.diff(np.cumsum(self.length[item[order]] * width) // CELLS)) + 1) if len(order) else [])
+
+    def _words_of(self, item: np.ndarray) -> np.ndarray:
+        """The words of each item in a row, filled up with -2."""
+        column, length = np.arange(self.length[item].max()), self.length[item][:, None]
+        return np.where(column < length, self.words[np.minimum(self.first[item][:, None] + column, len(self.words) - 1)], -2)
 
 
 def _blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[Items]:
@@ -128,10 +198,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, key: s
     """``key``, ``item``, score and end_word for each document that holds a benchmark item.
 
     The score is the best local alignment over the item's words: 1 for a whole
-    copy, less for edits; pairs below ``least`` are left out.  Case and ASCII
-    punctuation do not count.  Null texts and items, and items without a word,
-    match nothing; items of one or two words are compared as a whole only where
-    they stand in a text of at least three words.
+    copy, less for edits; pairs below ``least`` are left out, and so are edited items of
+    n words that earn no more than (n + 1) / 2.  Case and ASCII punctuation do
+    not count.  Null texts and items, and items without a word, match nothing;
+    items of one or two words are found only as a whole.  Rows that repeat a key,
+    or an item, give a row each.  Documents are read once for each BLOCK_CHARS
+    characters of benchmark.
     """
     rows = docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("text"))
     schema = T.StructType([docs.schema[key], T.StructField("item", T.IntegerType()), T.StructField("score", T.DoubleType()), T.StructField("end_word", T.LongType())])
@@ -145,12 +217,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, key: s
                 keys, texts = batch[key], batch["text"].tolist()
                 for part in slices(texts):
                     hashed, sizes = hashed_words([plain_words(t) for t in texts[part]])
-                    ends = np.cumsum(sizes)
-                    touched = np.unique(np.searchsorted(ends, block.value.hits(hashed)[0], side="right"))
-                    out = [(part.start + i, *m) for i in touched.tolist() for m in _matches(block.value, hashed[ends[i] - sizes[i] : ends[i]], least)]
-                    if out:
-                        row, number, score, end = zip(*out, strict=True)
-                        yield pd.DataFrame({key: keys.iloc[list(row)].array, "item": number, "score": score, "end_word": end})
+                    found = block.value.matches(hashed, sizes, least)
+                    if len(found):
+                        yield pd.DataFrame({key: keys.iloc[part.start + found["row"]].array, **found[["item", "score", "end_word"]].to_dict("series")})
 
         names = spark.createDataFrame(list(enumerate(items.ids)), T.StructType([T.StructField("item", T.IntegerType()), T.StructField("named", benchmark.schema[item].dataType)]))
         return rows.mapInPandas(match, schema).join(F.broadcast(names), "item").select(key, F.col("named").alias(item), "score", "end_word")

@@ -204,11 +204,56 @@ def test_benchmark_blocks_hold_every_item_once_without_a_global_order(spark, mon
     assert plans and not any("Window" in plan for plan in plans)
 
 
+def plain_alignment(item, text):
+    """Best local alignment, cell by cell."""
+    row, best = [0.0] * (len(text) + 1), 0.0
+    for word in item:
+        new = [0.0]
+        for j, other in enumerate(text):
+            new.append(max(0.0, row[j] + (1 if word == other else -0.5), row[j + 1] - 0.5, new[-1] - 0.5))
+        row, best = new, max(best, *new)
+    return best
+
+
 def test_no_alignment_exceeds_its_bound():
     draw = np.random.default_rng(5)
-    for _ in range(300):
-        item, text = draw.integers(0, 12, 15), draw.integers(0, 20, 30)
-        assert decontamination.align(item, text)[0] <= decontamination.most(item, text)
+    items, texts = draw.integers(0, 12, (300, 15)), draw.integers(0, 20, (300, 30))
+    scores, _ = decontamination.align(items, texts)
+    assert scores.tolist() == [plain_alignment(i, t) for i, t in zip(items.tolist(), texts.tolist(), strict=True)]
+    assert (scores <= decontamination.most(np.array([np.isin(i, t) for i, t in zip(items, texts, strict=True)]))).all()
+
+
+@pytest.mark.parametrize("least", [0.3, 0.5, 0.7])
+def test_leaks_equal_aligning_every_item_to_every_document(spark, monkeypatch, least):
+    monkeypatch.setattr(decontamination, "PAIRS", 50)
+    monkeypatch.setattr(decontamination, "CELLS", 500)
+    draw = random.Random(21)
+    items = [[f"w{draw.randrange(60)}" for _ in range(n)] for n in (1, 2, 2, 3, 4, 5, 8, 16, 32, 32, 90)]
+    items += [["same", "phrase", *(f"w{draw.randrange(60)}" for _ in range(12))] for _ in range(10)]
+
+    def edited(item):
+        kind, every = draw.choice(["insert", "replace", "drop"]), draw.choice([2, 3, 5, 99])
+        for i, word in enumerate(item):
+            hit = i % every == every - 1
+            yield from ([word, "foreign"] if kind == "insert" and hit else ["foreign"] if kind == "replace" and hit else [] if kind == "drop" and hit else [word])
+
+    noise = lambda: [f"w{draw.randrange(400)}" for _ in range(draw.randrange(60))]
+    texts = [[*noise(), *edited(draw.choice(items)), *noise(), *edited(draw.choice(items))] for _ in range(150)] + [["same", "phrase"] * 40, ["w1"], []]
+    expected = {}
+    for (d, text), (i, item) in product(enumerate(texts), enumerate(items)):
+        score, n = plain_alignment(item, text), len(item)
+        if score >= least * n and (score == n or score > (n + 1) / 2):
+            expected[d, i] = pytest.approx(score / n)
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = decontamination.find_leaks(table(spark, map(" ".join, texts)), benchmark, least).collect()
+    assert len(found) == len(expected) > 150 and {(r.doc_id, r.item_id): r.score for r in found} == expected
+
+
+def test_a_foreign_word_after_every_second_word_hides_no_item(spark):
+    item = [f"w{i}" for i in range(32)]
+    text = " ".join(w + " foreign" * (i % 2) for i, w in enumerate(item))
+    found = decontamination.find_leaks(table(spark, [text]), spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+    assert [(r.item_id, r.end_word) for r in found] == [(7, 47)] and found[0].score > 0.75
 
 
 def test_personal_data_equals_plain_regular_expressions(spark):
