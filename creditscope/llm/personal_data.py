@@ -19,6 +19,8 @@ from creditscope.llm.corpus import read_table
 CONTEXT_CHARS = 40
 #: No kind has a shorter match, so this many characters bound how many matches the context can hold.
 LEAST_CHARS = 4
+#: Matches of one text that are read together; array expressions copy what they extend, so short arrays keep long texts linear.
+BLOCK = 100
 SPAN = "struct<start:int,rank:int,end:int,kind:string,score:double>"
 
 
@@ -92,17 +94,30 @@ KINDS = (
 )
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _pieces(text: Column, kind: Kind) -> Column:
-    """Each match with its score and the text between it and the match before; the rest of the text comes last, without a match."""
+    """Blocks of matches, each with its score and the text between it and the match before; the rest of the text comes last, without a match."""
     cut = F.arrays_zip(
         F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("match"),
         F.split(text, kind.pattern, -1).alias("gap"),
     )
+    earlier = CONTEXT_CHARS // LEAST_CHARS  # pieces before a block that its contexts may need
 
-    def scored(pieces: Column) -> Column:
-        return F.transform(pieces, lambda piece, i: F.struct(piece["match"].alias("match"), piece["gap"].alias("gap"), _score(pieces, piece, i, kind).alias("score")))
+    def block(pieces: Column, number: Column) -> Column:
+        extra = F.when(number > 0, earlier).otherwise(0)
+        return _let(
+            F.slice(pieces, number * BLOCK + 1 - extra, extra + BLOCK),
+            lambda part: F.transform(
+                F.sequence(extra + 1, F.greatest(F.size(part), extra + 1)),
+                lambda i: _let(part[i - 1], lambda piece: F.struct(piece["match"].alias("match"), piece["gap"].alias("gap"), _score(part, piece, i - 1, kind).alias("score"))),
+            ),
+        )
 
-    return F.transform(F.array(cut), scored)[0]  # the outer array lets the text be cut once for all pieces
+    return _let(cut, lambda pieces: F.transform(F.sequence(F.lit(0), F.floor((F.size(pieces) - 1) / BLOCK).cast("int")), lambda number: block(pieces, number)))
 
 
 def _score(pieces: Column, piece: Column, i: Column, kind: Kind) -> Column:
@@ -114,16 +129,26 @@ def _score(pieces: Column, piece: Column, i: Column, kind: Kind) -> Column:
     return F.when(piece["match"].isNotNull() & kind.confirm(piece["match"]), kind.score + F.when(near, 0.3).otherwise(0.0))
 
 
+def _size(piece: Column) -> Column:
+    return F.length(piece["gap"]) + F.coalesce(F.length(piece["match"]), F.lit(0))
+
+
 def _spans(text: Column, rank: int, kind: Kind) -> Column:
+    none = F.array().cast(f"array<{SPAN}>")
+
     def read(done: Column, piece: Column) -> Column:
-        start = done["at"] + F.length(piece["gap"])
-        end = start + F.coalesce(F.length(piece["match"]), F.lit(0))
+        start, end = done["at"] + F.length(piece["gap"]), done["at"] + _size(piece)
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind.name).alias("kind"), piece["score"].alias("score"))
         found = F.when(piece["score"] >= 0.5, F.concat(done["found"], F.array(span.cast(SPAN)))).otherwise(done["found"])
         return F.struct(end.alias("at"), found.alias("found"))
 
-    none = F.array().cast(f"array<{SPAN}>")
-    read_all = F.aggregate(_pieces(text, kind), F.struct(F.lit(0).alias("at"), none.alias("found")), read, lambda done: done["found"])
+    def placed(blocks: Column, sizes: Column) -> Column:
+        """The finds of each block, which begins where the blocks before it end."""
+        begins = lambda number: F.aggregate(F.slice(sizes, 1, number), F.lit(0), lambda total, size: total + size)
+        return F.transform(blocks, lambda block, number: F.aggregate(block, F.struct(begins(number).alias("at"), none.alias("found")), read, lambda done: done["found"]))
+
+    total = lambda block: F.aggregate(block, F.lit(0), lambda size, piece: size + _size(piece))
+    read_all = _let(_pieces(text, kind), lambda blocks: _let(F.transform(blocks, total), lambda sizes: F.flatten(placed(blocks, sizes))))
     return F.when(text.rlike(kind.pattern), read_all).otherwise(none)
 
 
@@ -146,7 +171,7 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
             shown = F.when(piece["score"] >= 0.5, F.lit(f"[{kind.name}]")).otherwise(F.coalesce(piece["match"], F.lit("")))
             return F.concat(piece["gap"], shown)
 
-        return F.when(whole.rlike(kind.pattern), F.array_join(F.transform(_pieces(whole, kind), mask), "")).otherwise(whole)
+        return F.when(whole.rlike(kind.pattern), F.array_join(F.transform(F.flatten(_pieces(whole, kind)), mask), "")).otherwise(whole)
 
     order = {"email": 0, "phone": 1, "iban": 2}  # a card number may be part of the others
     for kind in sorted(KINDS, key=lambda k: order.get(k.name, 3)):

@@ -299,6 +299,17 @@ def test_context_reaches_back_over_earlier_matches(spark):
     assert spans == [[(4, 15), (17, 28)], [(4, 15), (17, 28), (30, 41)], []]
 
 
+def test_very_many_finds_in_one_text(spark):
+    """Made-up addresses, and numbers that count only behind the word that names them."""
+    n = 20_000
+    texts = ["; ".join(f"user{i}@example.org" for i in range(n)), " ".join(f"{'phone' if i % 2 else 'x' * 50} 030 {i + 1234567}" for i in range(501))]
+    rows = personal_data.find_spans(table(spark, texts)).orderBy("doc_id").collect()
+    assert [(s.start, s.end) for s in rows[0].spans] == [m.span() for m in re.finditer(r"user[0-9]+@example\.org", texts[0])]
+    assert [(s.start, s.end) for s in rows[1].spans] == [m.span(1) for m in re.finditer(r"phone (030 [0-9]+)", texts[1])]
+    masked = [r.text for r in personal_data.redact(table(spark, texts)).orderBy("doc_id").collect()]
+    assert masked[0] == "; ".join(["[email]"] * n) and masked[1].count("[national_phone]") == 250
+
+
 def test_url_rules(spark):
     pages = ["http://A.Net/x", "http://a.net", "https://m.example.net/en/1?q", "https://example.net/en", "http://b.org/fr/", "x", None, "http://notnet/", "http://a.net/x"]
     rules = spark.createDataFrame([("net/", "block"), ("example.net/en/", "allow"), ("org/fr/", "allow"), (None, "block")], "rule string, verdict string")
