@@ -25,6 +25,8 @@ BLOCK_CHARS = 8_000_000
 PAIRS, CELLS = 1_000_000, 2_000_000
 #: Words of a text are counted by class, for each stretch of so many, to rule out items before they are aligned.
 CLASSES, STRETCH = 1024, 128
+#: Words of an item that are looked up before all others.
+FIRST_WORDS = 8
 #: What a replaced, missing or added word costs; an equal word earns 1.
 EDIT_COST = 0.5
 PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
@@ -75,6 +77,16 @@ def enough(score: np.ndarray, length: np.ndarray, least: float) -> np.ndarray:
     return (score >= least * length) & ((2 * score > length + 1) | (score == length))
 
 
+def spare(seeds: np.ndarray, length: np.ndarray, least: float) -> np.ndarray:
+    """How many words of an item may be absent from a find with at most ``seeds`` pairs of equal neighbours.
+
+    An alignment of m equal words and e edits earns m - e / 2 and has at least
+    m - 1 - e such pairs, so few pairs demand many equal words.
+    """
+    twice = np.minimum(np.maximum(np.ceil(2 * least * length), length + 2), 2 * length)
+    return length + 1 + seeds - twice
+
+
 @dataclass
 class Items:
     """One block of benchmark items; words are numbered, ``seeds`` holds each pair of neighbours, sorted."""
@@ -132,36 +144,46 @@ class Items:
         whole = at[:0]
         load = np.cumsum(holders)
         cuts = np.flatnonzero(np.diff(load // PAIRS)) + 1
-        for a, f, n in zip(np.split(at, cuts), np.split(first, cuts), np.split(holders, cuts), strict=True):
+        per_text = np.bincount(owner[at], minlength=len(sizes))
+        for part, f, n in zip(np.split(at, cuts), np.split(first, cuts), np.split(holders, cuts), strict=True):
             seed = np.repeat(f - (np.cumsum(n) - n), n) + np.arange(n.sum())
-            a, item = np.repeat(a, n), self.item[seed]
+            a, item = np.repeat(part, n), self.item[seed]
             start, row = a - self.place[seed], owner[a]
             name = row * len(self.ids) + item
             # alignments whose diagonals start within one length of the item are judged together
             area = pd.DataFrame({"name": name, "cell": start // self.length[item], "start": start})
             if len(whole):
                 area = area[~np.isin(name, whole)]
+            name, seeds = np.unique(name, return_counts=True)
             area = area.groupby(["name", "cell"], sort=False)["start"].agg(["min", "max"]).reset_index()
             row, item = np.divmod(area["name"].to_numpy(), len(self.ids))
             length = self.length[item]
+            seeds = seeds[np.searchsorted(name, area["name"])] + (per_text - np.bincount(owner[part], minlength=len(sizes)))[row]
             reach = np.minimum(length, (length * max(0.0, 1 - least) / EDIT_COST).astype(np.int64) + 1)
             low = np.maximum(area["min"].to_numpy() - reach, ends[row] - sizes[row])
             high = np.minimum(area["max"].to_numpy() + length + reach, ends[row])
-            which, score, end = self._judged(words, counts, item, low, high, least)
+            which, score, end = self._judged(words, counts, item, low, high, spare(seeds, length, least), least)
             row, item = row[which], item[which]
             found.append(pd.DataFrame({"row": row, "item": item, "score": score / self.length[item], "end_word": end - (ends[row] - sizes[row])}))
             whole = np.append(whole, (row * len(self.ids) + item)[score == self.length[item]])
         return pd.concat(found).sort_values(["row", "item", "score", "end_word"], ascending=[True, True, False, True]).drop_duplicates(["row", "item"])
 
-    def _judged(self, words: np.ndarray, counts: np.ndarray, item: np.ndarray, low: np.ndarray, high: np.ndarray, least: float) -> tuple[np.ndarray, ...]:
-        """Number, score and end of each stretch of ``words`` (from ``low`` to ``high``) that holds its item."""
+    def _judged(self, words: np.ndarray, counts: np.ndarray, item: np.ndarray, low: np.ndarray, high: np.ndarray, absent: np.ndarray, least: float) -> tuple[np.ndarray, ...]:
+        """Number, score and end of each stretch of ``words`` (from ``low`` to ``high``) that holds its item but for ``absent`` words at most."""
+
+        def inside(part: np.ndarray, columns: int | None = None) -> np.ndarray:
+            classes = self._words_of(item[part], columns) % CLASSES
+            before, behind = (low[part] // STRETCH)[:, None], ((high[part] - 1) // STRETCH + 1)[:, None]
+            return counts[behind, classes] > counts[before, classes]
+
         out = [(item[:0], np.zeros(0, np.float32), item[:0])]
         for part in self._batches(item, 1):
-            length = self.length[item[part]]
-            classes = self._words_of(item[part]) % CLASSES
-            before, behind = (low[part] // STRETCH)[:, None], ((high[part] - 1) // STRETCH + 1)[:, None]
-            inside = (counts[behind, classes] > counts[before, classes]) & (np.arange(classes.shape[1]) < length[:, None])
-            near = part[enough(most(inside), length, least)]
+            first = np.minimum(self.length[item[part]], FIRST_WORDS)
+            part = part[((np.arange(FIRST_WORDS) < first[:, None]) & ~inside(part, FIRST_WORDS)).sum(1) <= absent[part]]
+            if not len(part):
+                continue
+            length, present = self.length[item[part]], inside(part)
+            near = part[enough(most(present & (np.arange(present.shape[1]) < length[:, None])), length, least)]
             for some in self._batches(item[near], 4):  # a stretch is at most four times as long as its item
                 some = near[some]
                 place = low[some][:, None] + np.arange((high - low)[some].max())
@@ -176,9 +198,9 @@ class Items:
         order = np.argsort(self.length[item], kind="stable")
         return iter(np.split(order, np.flatnonzero(np.diff(np.cumsum(self.length[item[order]] * width) // CELLS)) + 1) if len(order) else [])
 
-    def _words_of(self, item: np.ndarray) -> np.ndarray:
-        """The words of each item in a row, filled up with -2."""
-        column, length = np.arange(self.length[item].max()), self.length[item][:, None]
+    def _words_of(self, item: np.ndarray, columns: int | None = None) -> np.ndarray:
+        """The words of each item in a row, or the first ``columns`` of them, filled up with -2."""
+        column, length = np.arange(columns or self.length[item].max()), self.length[item][:, None]
         return np.where(column < length, self.words[np.minimum(self.first[item][:, None] + column, len(self.words) - 1)], -2)
 
 
