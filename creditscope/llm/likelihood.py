@@ -1,8 +1,8 @@
 """Pseudo-likelihood of documents under a small network that guesses each token from both sides.
 
-Tokens are those of the byte-level vocabulary; an id is written as two digits of
-240 values.  The network reads the two tokens before and the two after the hidden
-one and predicts the first digit, then the second.  Every partition trains its
+Tokens are those of the byte-level vocabulary; an id is written as three digits of
+37 values.  The network reads the two tokens before and the two after the hidden
+one and predicts the digits one after another.  Every partition trains its
 own copy from the same start; the copies are averaged, weighted by their tokens,
 so what is learnt grows with the corpus while each task holds one small model.
 """
@@ -20,13 +20,15 @@ from pyspark.sql import types as T
 from creditscope.llm import bpe
 from creditscope.llm.corpus import read_table, slices
 from creditscope.llm.token_counts import vocabulary_path
+from creditscope.session import run_folder
 
-DIGIT = 240
-CLASSES = DIGIT * DIGIT
+BASE, DIGITS = 37, 3
+CLASSES = BASE**DIGITS
 EDGE = CLASSES  # stands before the first and behind the last token of a text
 OFFSETS = (-2, -1, 1, 2)
 WIDTH = 16
-SHAPES = {"seen": (len(OFFSETS), CLASSES + 1, WIDTH), "high": (WIDTH, DIGIT), "high_bias": (DIGIT,), "low": (WIDTH, DIGIT), "low_bias": (DIGIT, DIGIT)}
+#: ``bias`` has a row for every beginning of an id: none, one digit, two digits.
+SHAPES = {"seen": (len(OFFSETS), CLASSES + 1, WIDTH), "out": (WIDTH, DIGITS * BASE), "bias": (1 + BASE + BASE**2, BASE)}
 BATCH = 2048
 ROUNDS = 2
 
@@ -41,39 +43,43 @@ def _split(flat: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def fresh_weights() -> np.ndarray:
-    """The common start of all copies."""
+    """The common start of all copies, filled up to whole rows of WIDTH."""
     size = sum(int(np.prod(s)) for s in SHAPES.values())
-    weights = np.random.default_rng(1).normal(0, 0.1, size).astype(np.float32)
-    for name in ("high_bias", "low_bias"):
-        _split(weights)[name][:] = 0
+    weights = np.random.default_rng(1).normal(0, 0.1, size + -size % WIDTH).astype(np.float32)
+    _split(weights)["bias"][:] = 0
     return weights
 
 
-def tokens(encoder: bpe.ByteBpe, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Token ids of all texts with two edge marks around each, positions of the tokens, and tokens per text."""
-    if encoder.width > CLASSES:
-        raise ValueError(f"the vocabulary has more than {CLASSES} ids")
-    ids = encoder.encode(texts)
+def in_line(ids: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids of all texts with two edge marks around each, positions of the tokens, and tokens per text."""
     sizes = np.fromiter(map(len, ids), np.int64, len(ids))
     flat = np.concatenate(ids)
-    at = np.arange(len(flat)) + 2 * (np.repeat(np.arange(len(texts)), sizes) + 1)
-    line = np.full(len(flat) + 2 * len(texts) + 2, EDGE, np.int64)
+    at = np.arange(len(flat)) + 2 * (np.repeat(np.arange(len(ids)), sizes) + 1)
+    line = np.full(len(flat) + 2 * len(ids) + 2, EDGE, np.int64)
     line[at] = flat
     return line, at, sizes
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x -= x.max(1, keepdims=True)
-    np.exp(x, out=x)
-    x /= x.sum(1, keepdims=True)
-    return x
+def tokens(encoder: bpe.ByteBpe, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What in_line() makes of the token ids of ``texts``."""
+    if encoder.width > CLASSES:
+        raise ValueError(f"the vocabulary has more than {CLASSES} ids")
+    return in_line(encoder.encode(texts))
 
 
 def _guess(w: dict[str, np.ndarray], line: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Hidden layer, both digits of the tokens at ``at``, and the probabilities of all digits there."""
-    hidden = np.tanh(sum(w["seen"][k][line[at + o]] for k, o in enumerate(OFFSETS)))
-    high, low = np.divmod(line[at], DIGIT)
-    return hidden, high, low, _softmax(hidden @ w["high"] + w["high_bias"]), _softmax(hidden @ w["low"] + w["low_bias"][high])
+    """Hidden layer, the digits of the tokens at ``at``, their rows in ``bias``, and for all digits there what is proportional to their probability, with its sum."""
+    hidden = w["seen"][0][line[at + OFFSETS[0]]]
+    for k, o in enumerate(OFFSETS[1:], 1):
+        hidden += w["seen"][k][line[at + o]]
+    np.tanh(hidden, out=hidden)
+    ids = line[at]
+    begun = np.stack([np.zeros_like(ids), 1 + ids // BASE**2, 1 + BASE + ids // BASE], 1)
+    digits = np.stack([ids // BASE**2, ids // BASE % BASE, ids % BASE], 1)
+    p = (hidden @ w["out"]).reshape(-1, DIGITS, BASE)
+    p += w["bias"][begun]
+    np.exp(np.minimum(p, 80, out=p), out=p)  # within the range of 32-bit numbers
+    return hidden, digits, begun, p, (p.reshape(-1, BASE) @ np.ones(BASE, np.float32)).reshape(-1, DIGITS, 1) + np.float32(1e-30)
 
 
 def log_likelihood(weights: np.ndarray, line: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -81,59 +87,84 @@ def log_likelihood(weights: np.ndarray, line: np.ndarray, at: np.ndarray) -> np.
     w, out = _split(weights), np.zeros(len(at))
     for first in range(0, len(at), BATCH):
         part = at[first : first + BATCH]
-        _, high, low, p, q = _guess(w, line, part)
-        rows = np.arange(len(part))
-        out[first : first + BATCH] = np.log(p[rows, high] + 1e-30) + np.log(q[rows, low] + 1e-30)
+        _, digits, _, p, total = _guess(w, line, part)
+        out[first : first + BATCH] = np.log(np.take_along_axis(p, digits[:, :, None], 2) / total + 1e-30).sum((1, 2))
     return out
 
 
 def _summed(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct row numbers and the sum of the values of each."""
-    order = np.argsort(rows, kind="stable")
+    order = np.argsort(rows.astype(np.uint16), kind="stable")  # 16 bits are sorted in linear time
     rows = rows[order]
     first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
     return rows[first], np.add.reduceat(values[order], first, axis=0)
 
 
-def train(weights: np.ndarray, squares: np.ndarray, line: np.ndarray, at: np.ndarray, rate: float = 0.1) -> None:
+def train(weights: np.ndarray, squares: np.ndarray, line: np.ndarray, at: np.ndarray, rate: float = 0.2) -> None:
     """Adagrad steps on the tokens at ``at``, in place; only rows of tokens that occur are touched."""
     w, sums = _split(weights), _split(squares)
-    seen, seen_sums = w["seen"].reshape(-1, WIDTH), sums["seen"].reshape(-1, WIDTH)
     for first in range(0, len(at), BATCH):
         part = at[first : first + BATCH]
-        hidden, high, low, p, q = _guess(w, line, part)
-        rows = np.arange(len(part))
-        p[rows, high] -= 1
-        q[rows, low] -= 1
-        back = (p @ w["high"].T + q @ w["low"].T) * (1 - hidden**2)
-        read = np.concatenate([line[part + o] + k * (CLASSES + 1) for k, o in enumerate(OFFSETS)])
-        slopes = [(w[name], sums[name], slice(None), slope) for name, slope in (("high", hidden.T @ p), ("low", hidden.T @ q), ("high_bias", p.sum(0)))]
-        slopes += [(w["low_bias"], sums["low_bias"], *_summed(high, q)), (seen, seen_sums, *_summed(read, np.tile(back, (len(OFFSETS), 1))))]
-        for values, total, place, slope in slopes:
-            slope = slope / len(part)
-            total[place] += slope**2
-            values[place] -= rate * slope / np.sqrt(total[place] + 1e-10)
-
-
-def learn(docs: DataFrame, text: str = "text", rounds: int = ROUNDS, vocabulary: str | None = None) -> np.ndarray:
-    """Weights learnt from all texts, every token hidden once.
+        hidden, digits, begun, slope, whole = _guess(w, line, part)
+        slope /= whole * len(part)
+        slope[np.arange(len(part))[:, None], np.arange(DIGITS), digits] -= np.float32(1 / len(part))
+        flat = slope.reshape(len(part), -1)
+        back = (flat @ w["out"].T) * (1 - hidden**2)
+        steps = [(w["out"], sums["out"], slice(None), hidden.T @ flat), (w["bias"], sums["bias"], *_summed(begun.ravel(), slope.reshape(-1, BASE)))]
+        steps += [(w["seen"][k], sums["seen"][k], *_summed(line[part + o], back)) for k, o in enumerate(OFFSETS)]
+        for values, total, place, change in steps:
+            grown = total[place] + change**2
+            total[place] = grown
+            values[place] -= np.float32(rate) * change / np.sqrt(grown + np.float32(1e-10))
+
+
+def encoded(docs: DataFrame, key: str = "doc_id", text: str = "text", vocabulary: str | None = None) -> DataFrame:
+    """key, n_words and ids (two bytes each) of every whole text, written to the shared folder so that texts are encoded once."""
+    vocabulary = vocabulary or vocabulary_path()
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder = bpe.load(vocabulary)
+        if encoder.width > CLASSES:
+            raise ValueError(f"the vocabulary has more than {CLASSES} ids")
+        for batch in batches:
+            texts = batch.pop("text").tolist()
+            for part in slices(texts):
+                ids = [i.astype("<u2").tobytes() for i in encoder.encode(texts[part])]
+                yield batch[part].assign(n_words=[len(t.encode("utf-8", "surrogatepass").split()) for t in texts[part]], ids=ids)
+
+    schema = T.StructType([T.StructField("key", docs.schema[key].dataType), T.StructField("n_words", T.LongType()), T.StructField("ids", T.BinaryType())])
+    rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")).mapInPandas(encode, schema)
+    path = run_folder(docs.sparkSession, "tokens")
+    rows.write.parquet(path)
+    return docs.sparkSession.read.schema(schema).parquet(path)
+
+
+def _lines(batch: pd.DataFrame) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+    """Slices of the encoded rows with what in_line() makes of each."""
+    for part in slices(batch["ids"].tolist()):
+        yield part, *in_line([np.frombuffer(i, "<u2") for i in batch["ids"].iloc[part]])
+
+
+def learn(docs: DataFrame, text: str = "text", vocabulary: str | None = None) -> np.ndarray:
+    """Weights learnt from all texts, every token hidden once."""
+    return learn_encoded(encoded(docs, text, text, vocabulary))
+
+
+def learn_encoded(rows: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
+    """Weights learnt from the ids that encoded() wrote.
 
     Each round takes its share of the rows, trains by partition and averages
     each row of weights over the copies that changed it.
     """
-    weights, vocabulary = fresh_weights(), vocabulary or vocabulary_path()
-    whole = docs.select(F.col(text).alias("text")).dropna()
+    weights = fresh_weights()
     columns = [f"w{i}" for i in range(WIDTH)]
     for round_ in range(rounds):
-        start = docs.sparkSession.sparkContext.broadcast(weights)  # 13 MB at every size
+        start = rows.sparkSession.sparkContext.broadcast(weights)  # 13 MB at every size
 
         def fit(batches: Iterator[pd.DataFrame], start=start) -> Iterator[pd.DataFrame]:
-            encoder = bpe.load(vocabulary)
             own, squares, hidden = start.value.copy(), np.zeros_like(start.value), 0
             for batch in batches:
-                texts = batch["text"].tolist()
-                for part in slices(texts):
-                    line, at, _ = tokens(encoder, texts[part])
+                for _, line, at, _ in _lines(batch):
                     train(own, squares, line, np.random.default_rng(len(at)).permutation(at))
                     hidden += len(at)
             own = own.reshape(-1, WIDTH)
@@ -142,7 +173,7 @@ def learn(docs: DataFrame, text: str = "text", rounds: int = ROUNDS, vocabulary:
                 place = changed[first : first + 20_000]
                 yield pd.DataFrame(own[place], columns=columns).assign(place=place, tokens=float(hidden))
 
-        share = whole.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == round_)
+        share = rows.select("ids").where(F.pmod(F.xxhash64("ids"), F.lit(rounds)) == round_)
         copies = share.mapInPandas(fit, ", ".join(f"{c} float" for c in columns) + ", place int, tokens double")
         mean = copies.groupBy("place").agg(*((F.sum(F.col(c) * F.col("tokens")) / F.sum("tokens")).cast("float").alias(c) for c in columns)).toPandas()
         weights = weights.copy()
@@ -154,26 +185,27 @@ def score(docs: DataFrame, weights: np.ndarray, key: str = "doc_id", text: str =
     """``key``, n_words, log_likelihood (summed over all tokens) and per_word of every whole text.
 
     Empty texts, null included, have the likelihood 0; those without words have a null per_word.
+    Repeated rows are scored alike and each keep their own row.
     """
-    vocabulary = vocabulary or vocabulary_path()
-    shared = docs.sparkSession.sparkContext.broadcast(weights)
+    return score_encoded(encoded(docs, key, text, vocabulary), weights).withColumnRenamed("key", key)
+
+
+def score_encoded(rows: DataFrame, weights: np.ndarray) -> DataFrame:
+    """What score() returns, from the ids that encoded() wrote."""
+    shared = rows.sparkSession.sparkContext.broadcast(weights)
 
     def rate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = bpe.load(vocabulary)
         for batch in batches:
-            texts = batch.pop("text").tolist()
-            for part in slices(texts):
-                line, at, sizes = tokens(encoder, texts[part])
+            for part, line, at, sizes in _lines(batch):
                 owner = np.repeat(np.arange(len(sizes)), sizes)
                 total = np.bincount(owner, log_likelihood(shared.value, line, at), len(sizes))
-                yield batch[part].assign(n_words=[len(t.encode("utf-8", "surrogatepass").split()) for t in texts[part]], log_likelihood=total)
+                yield batch[["key", "n_words"]].iloc[part].assign(log_likelihood=total)
 
-    schema = T.StructType([docs.schema[key], T.StructField("n_words", T.LongType()), T.StructField("log_likelihood", T.DoubleType())])
-    rows = docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("text")).mapInPandas(rate, schema)
-    return rows.withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
+    schema = T.StructType([*rows.schema.fields[:2], T.StructField("log_likelihood", T.DoubleType())])
+    return rows.mapInPandas(rate, schema).withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
 
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Pseudo-likelihood of every document under a network trained on all of them."""
-    docs = read_table(spark, folder, "documents")
-    return score(docs, learn(docs))
+    rows = encoded(read_table(spark, folder, "documents"))
+    return score_encoded(rows, learn_encoded(rows)).withColumnRenamed("key", "doc_id")

@@ -443,3 +443,36 @@ def test_every_token_is_hidden_once_in_training(spark):
     changed = changed.reshape(len(likelihood.OFFSETS), likelihood.CLASSES + 1, likelihood.WIDTH).any(2)
     line, at, _ = likelihood.tokens(ByteBpe(token_counts.vocabulary_path()), [text])
     assert all(changed[k, line[at + o]].all() for k, o in enumerate(likelihood.OFFSETS))
+
+
+def test_probabilities_and_a_training_step_equal_a_plain_version():
+    line, at, _ = likelihood.in_line([np.array([5, 50_000, 5, 1369, 36, 5]), np.array([], np.int64), np.array([7])])
+    start, base = likelihood.fresh_weights(), likelihood.BASE
+    w = {name: values.astype(float) for name, values in likelihood._split(start).items()}
+    slopes, logs = {name: np.zeros_like(values) for name, values in w.items()}, []
+    for t in at.tolist():
+        hidden = np.tanh(sum(w["seen"][k, line[t + o]] for k, o in enumerate(likelihood.OFFSETS)))
+        a, b, c = line[t] // base**2, line[t] // base % base, line[t] % base
+        back, log = np.zeros(likelihood.WIDTH), 0.0
+        for k, (digit, begun) in enumerate([(a, 0), (b, 1 + a), (c, 1 + base + a * base + b)]):
+            out = w["out"][:, k * base : (k + 1) * base]
+            p = np.exp(hidden @ out + w["bias"][begun])
+            p /= p.sum()
+            log += np.log(p[digit])
+            error = (p - np.eye(base)[digit]) / len(at)
+            slopes["out"][:, k * base : (k + 1) * base] += np.outer(hidden, error)
+            slopes["bias"][begun] += error
+            back += out @ error
+        for k, o in enumerate(likelihood.OFFSETS):
+            slopes["seen"][k, line[t + o]] += back * (1 - hidden**2)
+        logs.append(log)
+    assert np.allclose(likelihood.log_likelihood(start, line, at), logs, atol=1e-4)
+    trained = start.copy()
+    likelihood.train(trained, np.zeros_like(start), line, at, rate=0.1)
+    for name, values in likelihood._split(trained).items():
+        assert np.allclose(values, w[name] - 0.1 * slopes[name] / np.sqrt(slopes[name] ** 2 + 1e-10), atol=1e-3)
+
+
+def test_pseudo_likelihood_of_an_empty_table(spark):
+    empty = table(spark, ["a"]).limit(0)
+    assert likelihood.score(empty, likelihood.learn(empty)).count() == 0
