@@ -22,13 +22,37 @@ from creditscope.llm.corpus import key_fold, read_table, slices
 SAMPLE_TEXTS, SAMPLE_CHARS = 80, 500
 #: Places of a longer text that these characters come from.
 SAMPLE_PLACES = 5
-#: Characters of one lane; lanes are read side by side.  The cut between two adds one piece at most, for all languages alike.
-LANE = 1024
+#: Characters of one lane; lanes are read side by side, and again from their beginning where a piece reaches across the cut.
+LANE = 256
+#: Letters, the most frequent ones, whose moves are kept in a table; those of all others are searched.
+TABLE_LETTERS = 250
 UNKNOWN = "und"
 
 
-def suffix_automaton(symbols: list[int], width: int) -> np.ndarray:
-    """Transitions (states x width) of the automaton of all substrings; 0: none, 1: the start."""
+@dataclass
+class Automaton:
+    """Moves between states by symbol; 0: none, 1: the start.  ``table`` (states x symbols) has the first symbols and a last column without moves."""
+
+    table: np.ndarray
+    keys: np.ndarray  # of the moves by other symbols: state and symbol in one number, sorted
+    targets: np.ndarray
+
+    def moved(self, state: np.ndarray, symbol: np.ndarray, others: bool = True) -> np.ndarray:
+        """Where each state moves by its symbol; ``others`` may be false if the table has all of these symbols."""
+        width = self.table.shape[1]
+        if not others:
+            return self.table.ravel()[state * width + symbol]
+        after = self.table.ravel()[state * width + np.minimum(symbol, width - 1)]
+        rare = np.flatnonzero(symbol >= width - 1)
+        if len(rare) and len(self.keys):
+            key = (state[rare].astype(np.int64) << 32) + symbol[rare]
+            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            after[rare] = np.where(self.keys[at] == key, self.targets[at], 0)
+        return after
+
+
+def suffix_automaton(symbols: list[int], width: int) -> Automaton:
+    """The automaton of all substrings; symbols below ``width`` go into its table."""
     link, length, moves = [0, 0], [0, 0], [{}, {}]
     last = 1
     for s in symbols:
@@ -54,11 +78,43 @@ def suffix_automaton(symbols: list[int], width: int) -> np.ndarray:
                     p = link[p]
                 link[q] = link[new] = copy
         last = new
-    table = np.zeros((len(length), width), np.int32)
-    for state, found in enumerate(moves):
-        if found:
-            table[state, list(found)] = list(found.values())
-    return table
+    found = np.array([(state, symbol, to) for state, by in enumerate(moves) for symbol, to in by.items()], np.int64).reshape(-1, 3)
+    state, symbol, to = found[np.lexsort((found[:, 1], found[:, 0]))].T
+    table, common = np.zeros((len(length), width + 1), np.int32), symbol < width
+    table[state[common], symbol[common]] = to[common]
+    return Automaton(table, ((state << 32) + symbol)[~common], to[~common].astype(np.int32))
+
+
+def _begun(automaton: Automaton, grid: np.ndarray, follows: np.ndarray) -> np.ndarray:
+    """Where a piece begins when each lane (column of ``grid``) is read on from the lane before it, if it ``follows`` that one."""
+    others = (grid >= automaton.table.shape[1] - 1).any(1)
+    states, begun = np.empty_like(grid), np.empty(grid.shape, bool)
+
+    def step(state: np.ndarray, row: int, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        after = automaton.moved(state, symbol, others[row])
+        stuck = after == 0
+        begins = stuck | (state == 1)  # a letter that the sample lacks is a piece by itself
+        again = np.flatnonzero(stuck)
+        after[again] = np.maximum(automaton.moved(np.ones(len(again), np.int32), symbol[again], others[row]), 1)
+        return after, begins
+
+    state = np.ones(grid.shape[1], np.int32)
+    for row in range(len(grid)):
+        state, begun[row] = step(state, row, grid[row])
+        states[row] = state
+    lane = np.flatnonzero(follows)
+    while len(lane):  # read again from the true state, until it is the one that was reached before
+        state = states[-1, lane - 1]
+        for row in range(len(grid)):
+            state, begun[row, lane] = step(state, row, grid[row, lane])
+            differs = state != states[row, lane]
+            lane, state = lane[differs], state[differs]
+            if not len(lane):
+                break
+            states[row, lane] = state
+        lane = lane[lane + 1 < len(follows)] + 1
+        lane = lane[follows[lane]]
+    return begun
 
 
 @dataclass
@@ -67,12 +123,12 @@ class LanguageModel:
 
     languages: list[str]
     alphabet: str
-    tables: list[np.ndarray]
+    automata: list[Automaton]
     bits: np.ndarray  # of one piece: the logarithm of the sample's length
 
     def symbols_of(self) -> np.ndarray:
-        """Symbol of each code point; letters outside the alphabet share the last one."""
-        table = np.fromiter((chr(c).isalpha() for c in range(0x110000)), np.uint8, 0x110000) * np.uint8(len(self.alphabet) + 1)
+        """Symbol of each code point; letters that no sample has share the last one."""
+        table = np.fromiter((chr(c).isalpha() for c in range(0x110000)), np.int32, 0x110000) * np.int32(len(self.alphabet) + 1)
         table[[ord(c) for c in self.alphabet]] = np.arange(1, len(self.alphabet) + 1)
         return table
 
@@ -90,23 +146,16 @@ class LanguageModel:
         lanes = -(-per_text // LANE)
         first = np.cumsum(lanes) - lanes
         place = np.arange(len(read)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
-        grid = np.zeros((LANE, lanes.sum()), np.uint8)
+        grid = np.zeros((LANE, lanes.sum()), np.int32)
         used = np.zeros((LANE, lanes.sum()), bool)
         at = place % LANE, first[owner] + place // LANE
         grid[at], used[at] = read, True
         lane_owner = np.repeat(np.arange(len(texts)), lanes)
-        found = np.zeros((len(self.tables), len(texts)))
-        for k, table in enumerate(self.tables):
-            flat, width = table.ravel(), table.shape[1]
-            start = np.maximum(table[1], 1)
-            state = np.ones(grid.shape[1], np.int32)
-            count = np.zeros(grid.shape[1], np.int32)
-            for row, valid in zip(grid, used, strict=True):
-                after = flat[state * width + row]
-                stuck = after == 0
-                count += valid & (stuck | (state == 1))  # a piece begins; a letter that the sample lacks is one by itself
-                state = np.where(stuck, start[row], after)
-            found[k] = np.bincount(lane_owner, count, len(texts))
+        follows = np.append(False, lane_owner[1:] == lane_owner[:-1])[: len(lane_owner)]
+        found = np.zeros((len(self.automata), len(texts)))
+        for k, automaton in enumerate(self.automata):
+            begun = _begun(automaton, grid, follows) & used
+            found[k] = np.bincount(lane_owner, begun.sum(0), len(texts))
         return letters, found
 
     def predict(self, texts: list[str], symbols: np.ndarray) -> tuple[list[str], np.ndarray]:
@@ -144,10 +193,11 @@ def learn(docs: DataFrame, key: str = "doc_id", text: str = "text", language: st
         samples[row["lang"]] = samples.get(row["lang"], "") + " " + " ".join("".join(c if c.isalpha() else " " for c in row["text"].lower()).split())
     samples = {k: v + " " for k, v in samples.items() if v.strip()}
     letters = pd.Series(list("".join(samples.values()).replace(" ", "")), dtype=object).value_counts()
-    alphabet = "".join(sorted(letters.index[:250]))
+    alphabet = "".join(letters.index)
     number = {c: i for i, c in enumerate(alphabet, 1)} | {" ": 0}
-    tables = [suffix_automaton([number.get(c, len(alphabet) + 1) for c in v], len(alphabet) + 2) for v in samples.values()]
-    return LanguageModel(list(samples), alphabet, tables, np.log2([len(v) + 1 for v in samples.values()]))
+    width = min(len(alphabet), TABLE_LETTERS) + 1
+    automata = [suffix_automaton([number[c] for c in v], width) for v in samples.values()]
+    return LanguageModel(list(samples), alphabet, automata, np.log2([len(v) + 1 for v in samples.values()]))
 
 
 def predict(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -336,19 +336,23 @@ def test_nearest_codes_equal_brute_force(spark):
     assert code_search.nearest_codes(rows.limit(3), rows.limit(1), k=5).count() == 2
 
 
-def test_suffix_automaton_accepts_exactly_the_substrings():
+@pytest.mark.parametrize("width", [1, 2, 3])
+def test_suffix_automaton_accepts_exactly_the_substrings(width):
     text = [1, 2, 1, 1, 2, 2, 1, 2]
-    moves = language.suffix_automaton(text, 3)
+    automaton = language.suffix_automaton(text, width)
     parts = {tuple(text[a:b]) for a in range(8) for b in range(a, 9)}
     for n in range(5):
         for path in product((1, 2), repeat=n):
             state = 1
             for s in path:
-                state = moves[state, s] if state else 0
+                state = int(automaton.moved(np.array([state], np.int32), np.array([s], np.int32))[0]) if state else 0
             assert (state > 0) == (path in parts)
 
 
-def test_pieces_equal_those_of_a_plain_parse():
+@pytest.mark.parametrize(("lane", "width"), [(256, 7), (1, 7), (5, 3), (16, 1)])
+def test_pieces_equal_those_of_a_plain_parse(monkeypatch, lane, width):
+    monkeypatch.setattr(language, "LANE", lane)
+
     def parse(text: str, sample: str) -> int:
         count, at = 0, 0
         while at < len(text):
@@ -361,10 +365,10 @@ def test_pieces_equal_those_of_a_plain_parse():
     samples = ["banana bandana ", "ab ba cab "]
     letters = "abcdn"
     number = {c: i for i, c in enumerate(letters, 1)} | {" ": 0}
-    tables = [language.suffix_automaton([number[c] for c in s], len(letters) + 2) for s in samples]
-    model = language.LanguageModel(["x", "y"], letters, tables, np.ones(2))
+    automata = [language.suffix_automaton([number[c] for c in s], min(width, len(letters) + 1)) for s in samples]
+    model = language.LanguageModel(["x", "y"], letters, automata, np.ones(2))
     draw = random.Random(13)
-    texts = ["bxanxa", "x", "xx", *("x" + "".join(draw.choice("aabbnncdx ") for _ in range(draw.randint(0, 60))) for _ in range(300))]
+    texts = ["bxanxa", "x", "xx", "x" + "banana bandana " * 20, *("x" + "".join(draw.choice("aabbnncdx ") for _ in range(draw.randint(0, 60))) for _ in range(300))]
     found = model.pieces(texts, model.symbols_of())[1]
     assert found[0][0] == 5
     for k, sample in enumerate(samples):
@@ -376,6 +380,18 @@ def test_languages_on_held_out_documents(spark, sf001):
     assert named.where("held_out").agg(F.avg(F.expr("int(lang = lang_pred)"))).first()[0] > 0.97
 
 
+def test_languages_with_more_letters_than_the_table_has(spark):
+    """Made-up texts over two sets of 900 signs each."""
+    draw = random.Random(31)
+    signs = {"one": range(0x4E00, 0x4E00 + 900), "two": range(0x4E00 + 900, 0x4E00 + 1800)}
+    rows = [(i, "".join(chr(draw.choice(signs[lang])) for _ in range(400)), lang) for i, lang in enumerate(["one", "two"] * 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.learn(docs.where("doc_id < 60"))
+    assert len(model.alphabet) > 1700
+    named = {r.doc_id: r.lang_pred for r in language.predict(docs.where("doc_id >= 60"), model).collect()}
+    assert named == {i: lang for i, _, lang in rows[60:]}
+
+
 def test_language_of_odd_texts(spark, odd_texts):
     docs = table(spark, odd_texts).withColumn("lang", F.when(F.col("doc_id") % 2 == 0, "aa"))
     got = language.predict(docs, language.learn(docs)).orderBy("doc_id").collect()
