@@ -22,7 +22,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,9 +35,34 @@ from creditscope.operators.sizing import join_small, materialize
 Z_975 = 1.959964
 
 
+def fit_weighted_logit(
+    data: DataFrame, weight: str, max_iter: int, tol: float
+) -> tuple[GeneralizedLinearRegressionModel, list[float], float, float]:
+    """Unpenalised logit of ``label`` on ``features`` where a row stands for ``weight`` rows.
+
+    MLlib starts a row of weight w at the probability (w * label + 0.5) / (w + 1).  For
+    heavy rows that is next to 0 or 1, from where its Newton steps diverge.  So the
+    weights are divided by the largest one: the estimates stay the same, and errors and
+    deviances are scaled back.
+
+    Returns the model, the standard errors (intercept last), the deviance and the
+    deviance of the intercept-only model.  Raises ``RuntimeError`` without convergence.
+    """
+    unit = data.agg(F.max(weight)).first()[0] or 1.0
+    glr = GeneralizedLinearRegression(
+        family="binomial", link="logit", maxIter=max_iter, tol=tol, regParam=0.0, weightCol=weight
+    )
+    model = glr.fit(data.withColumn(weight, F.col(weight) / F.lit(unit)))
+    s = model.summary
+    if s.numIterations >= max_iter:
+        raise RuntimeError(f"the logit has not converged after {max_iter} iterations")
+    errors = [float(e) / unit**0.5 for e in s.coefficientStandardErrors]
+    return model, errors, s.deviance * unit, s.nullDeviance * unit
+
+
 def logistic_regression(
     df: DataFrame, feature: str, label: str, max_iter: int = 100
-) -> tuple[GeneralizedLinearRegression, DataFrame]:
+) -> tuple[GeneralizedLinearRegressionModel, DataFrame]:
     """Unpenalised logit of ``label`` on ``feature`` with intercept.
 
     Returns the fitted model and a coefficient table: term, estimate,
@@ -54,20 +79,13 @@ def logistic_regression(
             "_w",
         )
     )
-    glr = GeneralizedLinearRegression(
-        family="binomial", link="logit", maxIter=max_iter, tol=1e-10, regParam=0.0, weightCol="_w"
-    )
-    model = glr.fit(weighted)
-    s = model.summary
-    if s.numIterations >= max_iter:
-        raise RuntimeError(f"the logit has not converged after {max_iter} iterations")
-    se = list(s.coefficientStandardErrors)
+    model, se, deviance, null_deviance = fit_weighted_logit(weighted, "_w", max_iter, tol=1e-10)
     n = int(weighted.agg(F.sum("_w")).first()[0])
-    ll = -s.deviance / 2.0
-    ll0 = -s.nullDeviance / 2.0
+    ll = -deviance / 2.0
+    ll0 = -null_deviance / 2.0
     rows = [
-        ("intercept", float(model.intercept), float(se[-1])),
-        (feature, float(model.coefficients[0]), float(se[0])),
+        ("intercept", float(model.intercept), se[-1]),
+        (feature, float(model.coefficients[0]), se[0]),
     ]
     spark = df.sparkSession
     table = spark.createDataFrame(rows, "term string, estimate double, std_error double")

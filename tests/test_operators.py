@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -220,6 +221,27 @@ def test_logit_recovers_known_fit(spark):
     assert got["x"].std_error == pytest.approx(0.547723, rel=1e-4)
 
 
+def test_logit_converges_on_values_that_many_rows_share(spark):
+    # Made up for the test: 20 values, each held by up to 60,000 rows, with few positives.
+    cells = [(x, y, 60_000 - 2_000 * x if y == 0 else 400 - 19 * x) for x in range(20) for y in (0, 1)]
+    df = spark.createDataFrame(cells, "x int, y int, n int")
+    rows = df.select("x", "y", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("copy"))
+    got = {r.term: r for r in logistic_regression(rows, "x", "y")[1].collect()}
+    x, y, n = np.array(cells, float).T
+    design = np.stack([np.ones_like(x), x], axis=1)
+    b = np.zeros(2)
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-design @ b))
+        information = (design * (n * p * (1 - p))[:, None]).T @ design
+        b += np.linalg.solve(information, design.T @ (n * (y - p)))
+    errors = np.sqrt(np.diag(np.linalg.inv(information)))
+    likelihood = float(np.sum(n * np.log(np.where(y == 1, p, 1 - p))))
+    for i, term in enumerate(["intercept", "x"]):
+        assert got[term].estimate == pytest.approx(b[i], rel=1e-7)
+        assert got[term].std_error == pytest.approx(errors[i], rel=1e-6)
+        assert got[term].log_likelihood == pytest.approx(likelihood, rel=1e-9)
+
+
 def test_tree_single_split(spark):
     df = spark.createDataFrame([(-500, 1), (-400, 1), (-329, 0), (0, 0)], "x int, y int")
     nodes = {r.node_id: r for r in tree_thresholds(df, "x", "y", 3).collect()}
