@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditscope.functions.flags import is_yes, norm_key
 from creditscope.functions.tiers import age_band
-from creditscope.operators.models import Z_975
+from creditscope.operators.models import Z_975, fit_weighted_logit
 from creditscope.operators.rates import rate
 from creditscope.operators.sizing import join_small, materialize
 from creditscope.plans.common import FIRST, is_test_row, load
@@ -168,13 +167,9 @@ def campaign_response_model(spark: SparkSession, data_dir: str, max_iter: int =
         raise RuntimeError("the model has no finite maximum: every channel needs clients with and without a deposit")
     terms = [F.col("duration") / F.lit(60.0), *[(F.col("channel") == c).cast("double") for c in ("telephone", "unknown")]]
     data = counts.select(array_to_vector(F.array(*terms)).alias("features"), "label", "w")
-    glr = GeneralizedLinearRegression(family="binomial", link="logit", maxIter=max_iter, tol=1e-9, regParam=0.0, weightCol="w")
-    model = glr.fit(data)
-    errors = list(model.summary.coefficientStandardErrors)
-    if model.summary.numIterations >= max_iter:
-        raise RuntimeError(f"the model has not converged after {max_iter} iterations")
+    model, errors, _, _ = fit_weighted_logit(data, "w", max_iter, tol=1e-9)
     names, values = ["intercept", "minutes", "telephone", "unknown"], [model.intercept, *model.coefficients]
-    fitted = [(name, float(b), float(e)) for name, b, e in zip(names, values, errors[-1:] + errors[:-1], strict=True)]
+    fitted = [(name, float(b), e) for name, b, e in zip(names, values, errors[-1:] + errors[:-1], strict=True)]
     effect = dict(zip(names, map(float, values), strict=True))
     eta = F.lit(effect["intercept"]) + F.lit(effect["minutes"]) * F.col("duration") / 60 + F.when(group == "cellular", 0.0).when(group == "telephone", effect["telephone"]).otherwise(effect["unknown"])
     scored = known.where(is_test_row()).select("id", "duration", "contact", is_yes("deposit").alias("took"), (1 / (1 + F.exp(-eta))).alias("probability"))

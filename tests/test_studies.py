@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from creditscope.operators.duplicates import duplicate_rows
 from creditscope.operators.sizing import measured_bytes
 from creditscope.plans import customers, risk, thresholds, uptake
+from creditscope.sources.extracts import EXTRACT_SCHEMA
 
 
 def test_saved_forest_scores_the_second_extract_and_names_its_cuts(spark, sf0001):
@@ -63,6 +64,30 @@ def test_response_model_solves_the_score_equations(spark, sf0001):
         assert ((p - (text("deposit") == "yes")) * v).sum() == pytest.approx(0, abs=1e-4)
 
 
+@pytest.fixture(scope="module")
+def crowded(spark, tmp_path_factory):
+    """A folder with a first extract made up for the tests: 600,000 clients who share 20 balances and call lengths."""
+    folder = str(tmp_path_factory.mktemp("crowded"))
+    i, u = F.col("id"), F.pmod(F.xxhash64("id"), F.lit(10_000))
+    values = {
+        "id": i, "balance": i % 20 * 100, "duration": i % 20 * 30, "default": F.when(u < 200 - i % 20 * 9, "yes").otherwise("no"),
+        "deposit": F.when(u < 20 + i % 20 * 20, "yes").otherwise("no"),
+        "contact": F.element_at(F.array(*map(F.lit, ("cellular", "telephone", "unknown"))), (i % 3 + 1).cast("int")),
+    }
+    columns = [values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in EXTRACT_SCHEMA]
+    spark.range(600_000).select(*columns).write.parquet(f"{folder}/bank_marketing.parquet")
+    return folder
+
+
+def test_response_model_of_calls_of_equal_length(spark, crowded):
+    fit = {r.term: r for r in uptake.campaign_response_model(spark, crowded).collect()}
+    d = spark.read.parquet(f"{crowded}/bank_marketing.parquet").where("id % 10 >= 3").toPandas()
+    x = {"intercept": 1.0, "minutes": d.duration / 60, "telephone": (d.contact == "telephone") * 1.0, "unknown": (d.contact == "unknown") * 1.0}
+    p = 1 / (1 + 2.718281828459045 ** -sum(fit[k].estimate * v for k, v in x.items()))
+    for v in x.values():
+        assert ((p - (d.deposit == "yes")) * v).sum() == pytest.approx(0, abs=1e-3)
+
+
 def test_segments_in_spanish_and_by_seed(spark, sf0001):
     shown = customers.customer_segments_in_spanish(spark, sf0001).toPandas()
     assert len(shown) == customers.customer_value_scores(spark, sf0001).count()
