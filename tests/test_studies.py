@@ -88,6 +88,12 @@ def test_response_model_of_calls_of_equal_length(spark, crowded):
         assert ((p - (d.deposit == "yes")) * v).sum() == pytest.approx(0, abs=1e-3)
 
 
+def test_risk_report_of_clients_with_equal_balances(spark, crowded):
+    tiers = risk.balance_risk_report(spark, crowded).collect()
+    assert [r.tier_order for r in sorted(tiers, key=lambda r: r.tier_order)] == [1, 2, 3, 4]
+    assert sum(r.defaulters + r.non_defaulters for r in tiers) == 600_000
+
+
 def test_segments_in_spanish_and_by_seed(spark, sf0001):
     shown = customers.customer_segments_in_spanish(spark, sf0001).toPandas()
     assert len(shown) == customers.customer_value_scores(spark, sf0001).count()
