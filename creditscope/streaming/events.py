@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from creditscope.operators.timeseries import HOUR, SECOND, within_interval
 from creditscope.session import new_run_id, run_folder
-from creditscope.streaming.jobs import _as_glob
+from creditscope.streaming.jobs import file_stream
 
 EVENTS = "event_id long, ts timestamp_ntz, user_id long, event_type string, value double, props string"
 ATTEMPTS = "batch_id long, attempt string, mark timestamp_ntz"
@@ -26,9 +26,9 @@ KEPT = "event_id long, ts timestamp_ntz, user_id long, event_type string, attemp
 PAIRS = "click_id long, outcome_id long, user_id long, outcome_type string, seconds_after double, attempt string"
 
 
-def event_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def event_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Rows of the events file or folder at ``path`` as a stream."""
-    return spark.readStream.schema(EVENTS).option("maxFilesPerTrigger", files_per_batch).parquet(_as_glob(path))
+    return file_stream(spark, path, EVENTS, files_per_batch)
 
 
 def _run_recorded(stream: DataFrame, folder: str, step: Callable[[DataFrame, str, Row | None], object]) -> None:

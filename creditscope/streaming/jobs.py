@@ -31,13 +31,26 @@ def _as_glob(path: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
-def read_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+# Every batch has fixed costs, so batches are cut by size: their number does not grow with the number of files.
+BATCH_BYTES = 512 * 1024 * 1024
+
+
+def file_stream(spark: SparkSession, path: str, schema: T.StructType | str, files_per_batch: int | None = None) -> DataFrame:
+    """Rows of the Parquet file or folder at ``path`` as a stream.
+
+    A batch takes files of about ``BATCH_BYTES`` together, or ``files_per_batch`` files if given.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is None:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    else:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(_as_glob(path))
+
+
+def read_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Rows of the Parquet file or folder at ``path`` as a stream with the declared extract schema."""
-    return (
-        spark.readStream.schema(EXTRACT_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(_as_glob(path))
-    )
+    return file_stream(spark, path, EXTRACT_SCHEMA, files_per_batch)
 
 
 ATTEMPTS = "batch_id long, attempt string"
@@ -125,7 +138,7 @@ def streaming_audit(spark: SparkSession, source: str, folder: str, files_per_bat
     return totals.select(F.inline(F.array(*structs)))
 
 
-def streaming_bin_rates(spark: SparkSession, source: str, folder: str, files_per_batch: int = 1) -> DataFrame:
+def streaming_bin_rates(spark: SparkSession, source: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Running default rate per floor(balance / 100) bin; returns the final table."""
     stream = read_stream(spark, source, files_per_batch).where(F.col("balance").isNotNull())
     agg = stream.groupBy(F.floor(F.col("balance") / F.lit(100)).cast("long").alias("bin")).agg(

@@ -111,6 +111,12 @@ def test_streaming_bin_rates_equal_batch(spark, v2, split_copy):
     assert got == {r.bin: (r.clients, r.d) for r in want.collect()}
 
 
+def test_small_files_share_a_batch(spark, split_copy, tmp_path):
+    rates = streaming_bin_rates(spark, split_copy, str(tmp_path))
+    assert rates.agg(F.sum("clients")).first()[0] == spark.read.parquet(split_copy).where("balance is not null").count()
+    assert spark.read.parquet(f"{tmp_path}/attempts").count() == 1
+
+
 def test_a_run_stopped_while_committing_can_be_repeated(spark, tmp_path):
     root = str(tmp_path)
     (tmp_path / "t" / "_log" / "v00001" / "_temporary").mkdir(parents=True)
