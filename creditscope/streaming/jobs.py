@@ -116,7 +116,7 @@ def _audit_columns(schema: T.StructType) -> list[Column]:
     return aggs
 
 
-def streaming_audit(spark: SparkSession, source: str, folder: str, files_per_batch: int = 1) -> DataFrame:
+def streaming_audit(spark: SparkSession, source: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Null, blank and untrimmed counts per column, maintained as rows arrive; returns the final totals."""
     stream = read_stream(spark, source, files_per_batch)
     wide = stream.agg(*_audit_columns(EXTRACT_SCHEMA))

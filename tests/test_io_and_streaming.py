@@ -117,6 +117,12 @@ def test_small_files_share_a_batch(spark, split_copy, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/attempts").count() == 1
 
 
+def test_small_files_share_an_audit_batch(spark, v2, split_copy, tmp_path):
+    audit = streaming_audit(spark, split_copy, str(tmp_path))
+    assert_same_rows([tuple(r) for r in audit.collect()], [tuple(r) for r in quality_audit(v2).collect()])
+    assert spark.read.parquet(f"{tmp_path}/attempts").count() == 1
+
+
 def test_a_run_stopped_while_committing_can_be_repeated(spark, tmp_path):
     root = str(tmp_path)
     (tmp_path / "t" / "_log" / "v00001" / "_temporary").mkdir(parents=True)
