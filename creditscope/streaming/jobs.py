@@ -1,14 +1,13 @@
 """Streaming jobs: state is kept by Spark, progress in a checkpoint, results in a batch-stamped sink.
 
-Each query is a stateful streaming aggregation.  After every micro-batch,
+Counts and rates are stateful streaming aggregations.  The dedupe would need one
+state entry per distinct record, as much as the table itself, so its batches are
+reduced one by one and the sink is its state.  After every micro-batch,
 ``foreachBatch`` writes the rows that changed to a Parquet sink, stamped with the
 batch id and the attempt, and then records the attempt: that publishes the
 batch.  A batch that is replayed after a restart is not written again once it is
 recorded, and rows of an attempt that was stopped before are not read.  So "latest
 row per key" counts every input row once, whatever the arrival order.
-
-For very large state (the dedupe keeps one entry per distinct record) run the
-session with the RocksDB state store provider.
 """
 
 from __future__ import annotations
@@ -56,13 +55,15 @@ def read_stream(spark: SparkSession, path: str, files_per_batch: int | None = No
 ATTEMPTS = "batch_id long, attempt string"
 
 
-def _stamped_sink(folder: str) -> Callable[[DataFrame, int], None]:
+def _stamped_sink(folder: str, reduce: Callable[[DataFrame], DataFrame] | None) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         recorded = spark.read.schema(ATTEMPTS).parquet(f"{folder}/attempts")
         if not recorded.where(F.col("batch_id") == batch_id).isEmpty():
-            batch.write.format("noop").mode("overwrite").save()  # brings the state up to this batch
+            if reduce is None:
+                batch.write.format("noop").mode("overwrite").save()  # brings the state up to this batch
             return
+        batch = batch if reduce is None else reduce(batch)
         attempt = new_run_id()
         stamped = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("attempt", F.lit(attempt))
         stamped.write.mode("append").parquet(f"{folder}/sink")
@@ -78,13 +79,16 @@ def published(spark: SparkSession, folder: str, schema: T.StructType) -> DataFra
     return join_small(spark.read.schema(full).parquet(f"{folder}/sink"), attempts, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
-def run_to_end(agg: DataFrame, mode: str, folder: str) -> None:
-    """Run ``agg`` over everything available, batch by batch, into the sink below ``folder``."""
+def run_to_end(agg: DataFrame, mode: str, folder: str, reduce: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Run ``agg`` over everything available, batch by batch, into the sink below ``folder``.
+
+    A stream without state may give ``reduce``, which is applied to each batch before it is written.
+    """
     agg.sparkSession.createDataFrame([], ATTEMPTS).write.mode("ignore").parquet(f"{folder}/attempts")
     query = (
         agg.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{folder}/checkpoint")
-        .foreachBatch(_stamped_sink(folder))
+        .foreachBatch(_stamped_sink(folder, reduce))
         .trigger(availableNow=True)
         .start()
     )
@@ -152,17 +156,20 @@ def streaming_bin_rates(spark: SparkSession, source: str, folder: str, files_per
     return out.withColumn("default_rate", F.lit(100.0) * F.col("defaulters") / F.col("clients"))
 
 
-def streaming_dedupe(spark: SparkSession, source: str, folder: str, files_per_batch: int = 1) -> DataFrame:
+def streaming_dedupe(spark: SparkSession, source: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Copies removed as rows arrive: per group of equal non-key columns, the lowest id.
 
-    The kept rows are written as a table of their own below ``folder`` and returned.
+    Each batch leaves the lowest id of its own groups in the sink; the lowest of all
+    batches are written as a table of their own below ``folder`` and returned.
     """
-    stream = read_stream(spark, source, files_per_batch)
     cols = [F.col(f"`{c}`") for c in NON_KEY_COLUMNS]
-    agg = stream.groupBy(*cols).agg(F.min("id").alias("id"))
-    run_to_end(agg, "update", folder)
+
+    def lowest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*cols).agg(F.min("id").alias("id"))
+
+    run_to_end(read_stream(spark, source, files_per_batch), "append", folder, lowest)
     schema = T.StructType([EXTRACT_SCHEMA[c] for c in NON_KEY_COLUMNS] + [EXTRACT_SCHEMA["id"]])
-    kept = published(spark, folder, schema).groupBy(*cols).agg(F.min("id").alias("id"))
+    kept = lowest(published(spark, folder, schema))
     table = f"{folder}/kept/{new_run_id()}"
     kept.select(*[F.col(f"`{c}`") for c in EXTRACT_SCHEMA.names]).write.parquet(table)
     return spark.read.schema(EXTRACT_SCHEMA).parquet(table)

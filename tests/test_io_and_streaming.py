@@ -123,6 +123,12 @@ def test_small_files_share_an_audit_batch(spark, v2, split_copy, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/attempts").count() == 1
 
 
+def test_dedupe_keeps_no_record_in_memory_between_batches(spark, v2, split_copy, tmp_path):
+    out = streaming_dedupe(spark, split_copy, str(tmp_path))
+    assert out.count() == v2.select(NON_KEY_COLUMNS).distinct().count()
+    assert (tmp_path / "checkpoint" / "commits").exists() and not (tmp_path / "checkpoint" / "state").exists()
+
+
 def test_a_run_stopped_while_committing_can_be_repeated(spark, tmp_path):
     root = str(tmp_path)
     (tmp_path / "t" / "_log" / "v00001" / "_temporary").mkdir(parents=True)
