@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from creditscope.operators.sizing import join_small, materialize
+
 
 def _q(name: str) -> Column:
     return F.col(f"`{name}`")
@@ -114,13 +116,14 @@ def untrimmed_rows(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
 def key_check(df: DataFrame, key: str) -> DataFrame:
     """Repeated keys and the null-key group: key, occurrences, identical.
 
-    The count per key is a narrow shuffle of the key alone; only the few repeated
-    keys are joined back and compared in full.  ``identical`` tells whether all
+    The count per key is a narrow shuffle of the key alone.  The repeated keys are
+    written and measured, so that the rows stay where they are unless those keys are
+    many; only the rows that have them are compared in full.  ``identical`` tells whether all
     rows of the group agree in every column, nulls equal.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("occurrences"))
-    repeated = counts.where((F.col("occurrences") > 1) | F.col(key).isNull())
-    rows = df.join(repeated.select(key), df[key].eqNullSafe(repeated[key]), "left_semi")
+    repeated = materialize(counts.where((F.col("occurrences") > 1) | F.col(key).isNull()).select(_q(key).alias("_repeated")))
+    rows = join_small(df, repeated, _q(key).eqNullSafe(F.col("_repeated")), "left_semi")
     others = [c for c in df.columns if c != key]
     whole = F.struct(*[_q(c) for c in others])
     detail = rows.groupBy(key).agg(

@@ -22,6 +22,7 @@ from creditscope.operators.models import (
     tree_thresholds,
 )
 from creditscope.operators.ordered import running_totals
+from creditscope.operators.profile import key_check
 from creditscope.operators.quantiles import flag_outliers, log_shift, quartile_fences
 from creditscope.operators.rates import pct_change_scan
 from creditscope.operators.stat_tests import change_point, chi_square, dunn_test, kruskal_wallis, odds_ratios
@@ -210,6 +211,19 @@ def test_running_totals_match_python(spark):
         assert got[k] == run
 
 
+def test_key_check_leaves_the_rows_where_they_are(spark):
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (2, "a"), (2, None), (3, "b"), (None, "c")], "id long, v string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a table too large for Spark to broadcast
+    try:
+        found = key_check(df, "id")
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert {tuple(r) for r in found.collect()} == {(1, 2, True), (2, 2, False), (None, 1, True)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_logit_recovers_known_fit(spark):
     rows = [(0, 1)] * 20 + [(0, 0)] * 10 + [(1, 1)] * 10 + [(1, 0)] * 20
     df = spark.createDataFrame(rows, "x int, y int")
