@@ -22,6 +22,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import SparseVector, Vectors, VectorUDT
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
@@ -417,34 +418,55 @@ def cumulative_gain(df: DataFrame, score: str, label: str, count: Column | None
     )
 
 
-def _sq_dist(features: Column, centre: list[float]) -> Column:
+@F.udf(VectorUDT())
+def _sparse(size: int, entries: list) -> SparseVector:
+    return Vectors.sparse(size, [(e["place"], e["value"]) for e in entries])
+
+
+def sparse_vectors(df: DataFrame, entries: Column, size: Column, features: str = "features") -> DataFrame:
+    """``df`` with ``features`` as sparse vectors of ``size`` numbers and ``entries``, their (place, value) pairs.
+
+    Places count from 0.  The k-means functions below read the pairs, so a vector costs
+    as much as it has numbers other than zero, however many levels its columns have.
+    """
+    return materialize(df.withColumn("entries", entries).withColumn(features, _sparse(size, F.col("entries"))))
+
+
+def _points(vectors: DataFrame, features: str) -> DataFrame:
+    """``vectors`` with ``entries``; arrays of numbers become sparse vectors first."""
+    if "entries" in vectors.columns:
+        return vectors
+    pairs = F.transform(F.col(features), lambda x, i: F.struct(i.alias("place"), x.cast("double").alias("value")))
+    return sparse_vectors(vectors, F.filter(pairs, lambda e: e["value"] != 0), F.size(features), features)
+
+
+def _sq_dist(entries: Column, centre: list[float]) -> Column:
     # One text literal keeps the plan small however long the vectors are.
     c = F.split(F.lit(",".join(repr(float(v)) for v in centre)), ",").cast("array<double>")
-    return F.aggregate(F.zip_with(features, c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v)
+    square = float(sum(float(v) ** 2 for v in centre))
+    total = F.aggregate(entries, F.lit(square), lambda acc, e: acc + e["value"] * (e["value"] - F.get(c, e["place"]) * 2))
+    return F.greatest(total, F.lit(0.0))
 
 
-def nearest(features: Column, centres: list[list[float]]) -> tuple[Column, Column]:
+def nearest(entries: Column, centres: list[list[float]]) -> tuple[Column, Column]:
     """(index of the nearest centre, lowest index on ties; squared distance to it)."""
     best = F.array_min(
-        F.array(*[F.struct(_sq_dist(features, c).alias("d"), F.lit(j).alias("j")) for j, c in enumerate(centres)])
+        F.array(*[F.struct(_sq_dist(entries, c).alias("d"), F.lit(j).alias("j")) for j, c in enumerate(centres)])
     )
     return best["j"], best["d"]
 
 
-def _mean_vector(features: str, weight: str) -> Column:
-    return Summarizer.mean(array_to_vector(F.col(features)), F.col(weight))
-
-
 def total_sum_of_squares(vectors: DataFrame, features: str = "features", weight: str = "w") -> float:
     """Weighted squared distance of every vector to the weighted mean vector (k-means cost at k = 1)."""
-    mean = vectors.select(_mean_vector(features, weight)).first()[0]
-    return float(vectors.agg(F.sum(F.col(weight) * _sq_dist(F.col(features), mean.toArray()))).first()[0])
+    points = _points(vectors, features)
+    mean = points.select(Summarizer.mean(F.col(features), F.col(weight))).first()[0]
+    return float(points.agg(F.sum(F.col(weight) * _sq_dist(F.col("entries"), mean.toArray()))).first()[0])
 
 
 def kmeans_cost(vectors: DataFrame, k: int, seed: int = 42, features: str = "features", weight: str = "w") -> float:
     """Weighted within-cluster sum of squares of an MLlib k-means clustering (k-means|| start)."""
-    data = vectors.select(array_to_vector(F.col(features)).alias("_v"), F.col(weight))
-    return float(KMeans(k=k, seed=seed, featuresCol="_v", weightCol=weight).fit(data).summary.trainingCost)
+    data = _points(vectors, features).select(features, weight)
+    return float(KMeans(k=k, seed=seed, featuresCol=features, weightCol=weight).fit(data).summary.trainingCost)
 
 
 def kmeans_fit(
@@ -458,18 +480,18 @@ def kmeans_fit(
     vectors halfway between two means.  An empty cluster is re-seeded with the
     vector farthest from its centre.  Returns the centres and the cost.
     """
-    data = vectors.select(array_to_vector(F.col(features)).alias("_v"), F.col(features), F.col(weight))
-    model = KMeans(k=k, seed=seed, featuresCol="_v", weightCol=weight, maxIter=50, tol=1e-9).fit(data)
+    points = _points(vectors, features).select(features, "entries", weight)
+    model = KMeans(k=k, seed=seed, featuresCol=features, weightCol=weight, maxIter=50, tol=1e-9).fit(points)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     centres += [centres[-1]] * (k - len(centres))  # fewer distinct vectors than clusters
     prev: list[list[float]] | None = None
     least = float("inf")
     while True:
-        j, d = nearest(F.col(features), centres)
-        moved = F.lit(1) if prev is None else (nearest(F.col(features), prev)[0] != j).cast("int")
-        assigned = vectors.select(F.col(features), F.col(weight), j.alias("j"), d.alias("d"), moved.alias("moved"))
+        j, d = nearest(F.col("entries"), centres)
+        moved = F.lit(1) if prev is None else (nearest(F.col("entries"), prev)[0] != j).cast("int")
+        assigned = points.select(F.col(features), F.col(weight), j.alias("j"), d.alias("d"), moved.alias("moved"))
         agg = assigned.groupBy("j").agg(
-            _mean_vector(features, weight).alias("mean"),
+            Summarizer.mean(F.col(features), F.col(weight)).alias("mean"),
             F.sum(F.col(weight) * F.col("d")).alias("cost"),
             F.max_by(F.col(features), F.col("d")).alias("far"),
             F.max("d").alias("far_d"),
@@ -481,5 +503,5 @@ def kmeans_fit(
         if prev is not None:
             least = cost
         means = {int(r["j"]): r["mean"].toArray().tolist() for r in agg}
-        far = list(map(float, max(agg, key=lambda r: r["far_d"])["far"]))
+        far = max(agg, key=lambda r: r["far_d"])["far"].toArray().tolist()
         prev, centres = centres, [means.get(i, far) for i in range(k)]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from creditscope.functions.flags import is_yes, recode
 from creditscope.functions.tiers import AGE_BANDS, age_band, band_order
 from creditscope.operators.binning import with_quantile_bands
-from creditscope.operators.models import kmeans_cost, kmeans_fit, nearest, total_sum_of_squares
+from creditscope.operators.models import kmeans_cost, kmeans_fit, nearest, sparse_vectors, total_sum_of_squares
 from creditscope.operators.ordered import running_totals
 from creditscope.operators.quantiles import drop_outliers, quartile_fences
 from creditscope.operators.sizing import join_small, materialize
@@ -78,27 +78,33 @@ def _numbered_levels(df: DataFrame, cols: list[str]) -> DataFrame:
     return materialize(placed.select("category", "level", F.col("before_one").cast("int").alias("number")))
 
 
-def with_features(scored: DataFrame) -> DataFrame:
-    """Adds ``features``: total_score, then one 0/1 indicator per level except the first of each category."""
+def _with_level_numbers(scored: DataFrame) -> tuple[DataFrame, list[tuple[Column, int]]]:
+    """``scored`` with the numbers of its text levels; for each category a row's level number from 0 and the number of levels."""
     text = ["job", "marital", "education"]
     numbered = _numbered_levels(scored, text)
     sizes = {r["category"]: r["count"] for r in numbered.groupBy("category").count().collect()}  # at most three rows
-
-    def indicators(number: Column, levels: int) -> Column:
-        if levels < 2:
-            return F.array().cast("array<double>")
-        return F.transform(F.sequence(F.lit(1), F.lit(levels - 1)), lambda i: F.when(i == number, 1.0).otherwise(0.0))
-
     out = scored
     for c in text:
         numbers = numbered.where(F.col("category") == c).select(F.col("level").alias(c), F.col("number").alias(f"_{c}"))
         out = join_small(out, numbers, c)
-    features = F.concat(
-        F.array(F.col("total_score").cast("double")),
-        indicators(band_order(F.col("age_group"), AGE_BANDS) - 1, len(AGE_BANDS)),
-        *[indicators(F.col(f"_{c}"), sizes.get(c, 0)) for c in text],
-        indicators(band_order(F.col("balance_category"), BALANCE_CATEGORIES) - 1, len(BALANCE_CATEGORIES)),
-    )
+    return out, [
+        (band_order(F.col("age_group"), AGE_BANDS) - 1, len(AGE_BANDS)),
+        *[(F.col(f"_{c}"), sizes.get(c, 0)) for c in text],
+        (band_order(F.col("balance_category"), BALANCE_CATEGORIES) - 1, len(BALANCE_CATEGORIES)),
+    ]
+
+
+def _indicators(number: Column, levels: int) -> Column:
+    """0/1 for every level but the first."""
+    if levels < 2:
+        return F.array().cast("array<double>")
+    return F.transform(F.sequence(F.lit(1), F.lit(levels - 1)), lambda i: F.when(i == number, 1.0).otherwise(0.0))
+
+
+def with_features(scored: DataFrame) -> DataFrame:
+    """Adds ``features``: total_score, then one 0/1 indicator per level except the first of each category."""
+    out, categories = _with_level_numbers(scored)
+    features = F.concat(F.array(F.col("total_score").cast("double")), *[_indicators(*c) for c in categories])
     return out.withColumn("features", features).select(*scored.columns, "features")
 
 
@@ -108,9 +114,19 @@ def customer_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _weighted_vectors(scored: DataFrame) -> DataFrame:
-    """Each combination of score and categories once, with its features and its number of rows ``w``."""
+    """Each combination of score and categories once, with its features as a sparse vector and its number of rows ``w``."""
     groups = materialize(scored.groupBy(*VECTOR_COLUMNS).agg(F.count(F.lit(1)).cast("double").alias("w")))
-    return materialize(with_features(groups))
+    out, categories = _with_level_numbers(groups)
+
+    def entry(place: Column, value: Column) -> Column:
+        return F.struct(place.cast("int").alias("place"), value.cast("double").alias("value"))
+
+    entries, size = [entry(F.lit(0), F.col("total_score"))], 1
+    for number, levels in categories:
+        entries.append(F.when(number >= 1, entry(number + (size - 1), F.lit(1))))
+        size += max(levels - 1, 0)
+    vectors = sparse_vectors(out, F.array_compact(F.array(*entries)), F.lit(size))
+    return vectors.select(*groups.columns, "entries", "features")
 
 
 def _elbow_costs(spark: SparkSession, vectors: DataFrame) -> DataFrame:
@@ -141,7 +157,7 @@ def segment_customers(
     """
     scored, vectors = prepared or _prepared_customers(spark, data_dir)
     centres, _ = kmeans_fit(vectors, k, seed=42)
-    placed = vectors.withColumn("_j", nearest(F.col("features"), centres)[0])
+    placed = vectors.withColumn("_j", nearest(F.col("entries"), centres)[0])
     mean = F.sum(F.col("total_score") * F.col("w")) / F.sum("w")
     ranked = sorted((r["m"], r["_j"]) for r in placed.groupBy("_j").agg(mean.alias("m")).collect())
     order = [j for _, j in ranked]
@@ -266,7 +282,7 @@ def kmeans_stability_by_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for seed in range(10):
         centres, _ = kmeans_fit(vectors, 4, seed=seed)
-        j, d = nearest(F.col("features"), centres)
+        j, d = nearest(F.col("entries"), centres)
         w = F.col("w")
         clusters = vectors.select("total_score", "w", j.alias("j"), d.alias("d")).groupBy("j").agg(
             (F.sum(F.col("total_score") * w) / F.sum(w)).alias("score"), F.sum(w).alias("n"), F.sum(w * F.col("d")).alias("cost")

@@ -115,3 +115,13 @@ def test_bootstrap_does_not_depend_on_the_partitioning(spark):
     once, again = ({r.x: r.probability for r in bagged_forest(t, "x", "y", trees=20).collect()} for t in (train, train.repartition(5)))
     assert once == pytest.approx(again)
     assert len(set(once.values())) > 10
+
+
+def test_vectors_hold_only_numbers_other_than_zero_however_many_levels_there_are(spark):
+    rows = [(1 + i % 3, "18-30", f"job {i:03d}", "single", None, "low") for i in range(300)]
+    names = "total_score int, age_group string, job string, marital string, education string, balance_category string"
+    scored = spark.createDataFrame(rows, names)
+    dense = {r.job: r.features for r in customers.with_features(scored).collect()}
+    for r in customers._weighted_vectors(scored).collect():
+        assert len(r.entries) <= 2 and r.features.numNonzeros() == len(r.entries)
+        assert list(r.features.toArray()) == dense[r.job]
