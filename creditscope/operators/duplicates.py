@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditscope.operators.sizing import broadcast_threshold, materialize, measured_bytes
+
 #: Copies of one record that are emitted from one array.
 CHUNK = 10_000
 
@@ -38,6 +40,19 @@ def dedupe(df: DataFrame, cols: list[str], key: str) -> DataFrame:
     return kept.select(*_cols(df.columns))
 
 
+def _with_repeated_hash(df: DataFrame, cols: list[str]) -> DataFrame:
+    """``df`` without most of the rows that have no copy.
+
+    Equal records have equal hashes, so a row whose hash occurs once has no copy.  Only
+    hashes are shuffled to find the repeated ones; when those are many, all rows stay.
+    """
+    hashed = df.withColumn("_hash", F.xxhash64(*_cols(cols)))
+    repeated = materialize(hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash"))
+    if measured_bytes(repeated) > broadcast_threshold(df):
+        return df
+    return hashed.join(F.broadcast(repeated), "_hash", "left_semi").select(*_cols(df.columns))
+
+
 def duplicate_rows(df: DataFrame, cols: list[str], key: str) -> DataFrame:
     """The rows a dedupe removes: every row of a group but one row with its lowest key.
 
@@ -45,6 +60,7 @@ def duplicate_rows(df: DataFrame, cols: list[str], key: str) -> DataFrame:
     c - 1 rows of (key, kept key).  Counting per (record, key) first keeps the
     shuffles small and lets a massively repeated row be emitted by ``explode``.
     """
+    df = _with_repeated_hash(df, cols)
     per_key = df.groupBy(*_cols(cols), F.col(key)).agg(F.count(F.lit(1)).alias("_n"))
     groups = (
         per_key.groupBy(*_cols(cols))

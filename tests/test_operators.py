@@ -98,6 +98,14 @@ def test_exact_repeat_of_kept_row_is_a_copy(spark):
     assert copies == [((False, 1), 1), ((True, None), 1)]
 
 
+def test_copies_are_sought_only_among_rows_with_a_repeated_hash(spark, capsys):
+    df = spark.createDataFrame([(i, i, None) for i in range(1, 50)] + [(50, None, 1), (51, 7, None)], "id long, v long, w long")
+    copies = duplicate_rows(df, ["v", "w"], "id")
+    copies.explain()
+    assert "LeftSemi" in capsys.readouterr().out
+    assert [tuple(r) for r in copies.collect()] == [(51, 7)]  # 1, null is no copy of null, 1
+
+
 def test_mode_fill_ties_to_lowest_and_null_keys_stay(spark):
     df = spark.createDataFrame(
         [("g", "single"), ("g", "married"), ("g", None), (None, None), ("h", None)], "job string, marital string"
