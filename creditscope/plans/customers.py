@@ -95,10 +95,11 @@ def _with_level_numbers(scored: DataFrame) -> tuple[DataFrame, list[tuple[Column
 
 
 def _indicators(number: Column, levels: int) -> Column:
-    """0/1 for every level but the first."""
+    """0/1 for every level but the first: a stretch of one constant array, whose only 1 is in the middle."""
     if levels < 2:
         return F.array().cast("array<double>")
-    return F.transform(F.sequence(F.lit(1), F.lit(levels - 1)), lambda i: F.when(i == number, 1.0).otherwise(0.0))
+    zeros = F.array_repeat(F.lit(0.0), levels - 1)
+    return F.slice(F.concat(zeros, F.array(F.lit(1.0)), zeros), levels + 1 - F.coalesce(number, F.lit(0)), levels - 1)
 
 
 def with_features(scored: DataFrame) -> DataFrame:

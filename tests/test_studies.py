@@ -111,6 +111,19 @@ def test_features_of_thousands_of_jobs(spark):
     assert sum(got[0].features) == 1 and all(got[i].features[4 + i] == 1 for i in (1, 2, 2999))
 
 
+def test_features_take_no_step_per_level(spark, capsys):
+    columns = "total_score int, age_group string, job string, marital string, education string, balance_category string"
+    rows = [(2, "31-40", "a", "x", None, "high"), (1, None, "b", None, "p", "low"), (0, "18-30", "c", "y", "q", "medium")]
+    got = customers.with_features(spark.createDataFrame(rows, columns))
+    got.explain()
+    assert "lambda" not in capsys.readouterr().out
+    assert [r.features for r in got.orderBy("job").collect()] == [
+        [2, 1, 0, 0, 0, 0, 0, 0, 0, 0, 1],
+        [1, 0, 0, 0, 0, 1, 0, 0, 0, 0, 0],
+        [0, 0, 0, 0, 0, 0, 1, 1, 1, 1, 0],
+    ]
+
+
 def test_many_copies_of_one_record(spark):
     df = spark.range(25_001).selectExpr("id", "'same' as v")
     got = duplicate_rows(df.union(spark.createDataFrame([(0, "same")] * 20_500, df.schema)), ["v"], "id")
