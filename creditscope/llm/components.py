@@ -84,8 +84,20 @@ def _may_link(percent: int) -> Column:
     return F.least(x("n") - x("at"), y("n") - y("at")) >= least_overlap(x("n"), y("n"), percent)
 
 
+def _apart(postings: DataFrame, labels: DataFrame) -> DataFrame:
+    """Postings of the buckets that still hold several components.
+
+    Adds the ``label`` of each node, the ``main`` label of its bucket, and in how many ``parts`` the bucket is compared.
+    """
+    known = materialize(postings.join(labels.withColumnRenamed("node", "key"), "key", "left").withColumn("label", F.coalesce("label", "key")))
+    by_label = known.groupBy("bucket", "label").agg(F.count("*").alias("members"))
+    parts = F.ceil(F.sum("members") / PART_NODES).cast("int").alias("parts")
+    main = by_label.groupBy("bucket").agg(F.max_by("label", "members").alias("main"), F.count("*").alias("labels"), parts)
+    return known.join(main.where("labels > 1").drop("labels"), "bucket")
+
+
 def spanning_links(
-    postings: DataFrame, percent: int, verified: Callable[[DataFrame], DataFrame], unshared: Callable[[DataFrame], DataFrame] | None = None
+    postings: DataFrame, percent: int, verified: Callable[[DataFrame], DataFrame], rarest: Callable[[DataFrame], DataFrame] | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Verified links (a, b) that connect whatever all links together would connect, and the label of each linked node.
 
@@ -96,8 +108,11 @@ def spanning_links(
     Each node is first compared with one member of every bucket it is in.  What
     is connected by then need not be compared again; the other nodes of a bucket
     meet in parts, so that a bucket with very many of them is spread over tasks.
-    Before that, ``unshared`` may count for a table of keys the members that no other of these sets
-    has (key, alone): what is edited too much to be linked with any other meets none.
+    They meet only sets of such sizes as the places of what they share allow.
+
+    Where a bucket tells little about its sets, ``rarest`` gives postings for a table of keys
+    by the rarest members of each set.  The nodes left in such buckets then meet only if they
+    share one of these, so that many edited copies of one text are not all compared with each other.
     """
     shared = materialize(postings.groupBy("bucket").agg(F.count("*").alias("sharing")).where("sharing > 1").select("bucket"))
     postings = materialize(join_small(postings, shared, "bucket", "inner"))
@@ -109,19 +124,16 @@ def spanning_links(
     links = materialize(verified(pairs(near)))
 
     labels = component_labels(links, "a", "b")
-    known = materialize(postings.join(labels.withColumnRenamed("node", "key"), "key", "left").withColumn("label", F.coalesce("label", "key")))
-    by_label = known.groupBy("bucket", "label").agg(F.count("*").alias("members"))
-    parts = F.ceil(F.sum("members") / PART_NODES).cast("int").alias("parts")
-    main = by_label.groupBy("bucket").agg(F.max_by("label", "members").alias("main"), F.count("*").alias("labels"), parts).where("labels > 1").drop("labels")
-    apart = known.join(main, "bucket")
-    if unshared is not None:
-        apart = materialize(apart)
-        alone = materialize(unshared(materialize(apart.select("key").distinct())))
-        apart = join_small(apart, alone, "key").withColumn("at", F.greatest("at", "alone")).drop("alone")
-    x = apart.where("label <> main").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).alias("x")
+    apart = _apart(postings, labels)
+    if rarest is not None:
+        apart = _apart(rarest(materialize(apart.select("key").distinct())), labels)
+    apart = materialize(apart)
+    sizes = apart.groupBy("bucket", "n").agg(F.min("at").alias("at")).alias("y")
+    x = apart.where("label <> main").alias("x").join(sizes, (F.col("x.bucket") == F.col("y.bucket")) & _may_link(percent))
+    x = x.select("x.*", F.col("y.n").alias("size"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")).alias("x")
     y = apart.withColumn("part", F.pmod(F.xxhash64("key"), "parts").cast("int")).alias("y")
     once = (F.col("y.label") == F.col("y.main")) | (F.col("x.key") < F.col("y.key"))
-    same = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.part") == F.col("y.part"))
+    same = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.size") == F.col("y.n")) & (F.col("x.part") == F.col("y.part"))
     rest = x.join(y, same & (F.col("x.label") != F.col("y.label")) & once & _may_link(percent))
     more = materialize(verified(pairs(rest)))
     if more.isEmpty():

@@ -11,45 +11,21 @@ found without listing all their pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from hashlib import md5
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditscope.llm.components import placed, spanning_links
-from creditscope.llm.corpus import read_table, slices
-from creditscope.llm.shingles import confirmed, least_overlap, map_sets, sets_of_pairs, shingle_sets
+from creditscope.llm.corpus import read_table
+from creditscope.llm.shingles import confirmed, least_overlap, map_sets, rarest_shingles, sets_of_pairs
 from creditscope.operators.sizing import materialize
 
-#: Bits of an n-gram's fingerprint that select its counter; rare n-grams are told from frequent ones by it.
-COUNTER_BITS = 18
 #: Ranges of fingerprints whose n-grams are counted for each set.
 RANGES = 256
 
 
-def shingle_counts(docs: DataFrame, text: str, words: int) -> np.ndarray:
-    """How many n-grams of all texts fall on each of the 2**COUNTER_BITS counters."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(1 << COUNTER_BITS, np.int64)
-        for batch in batches:
-            texts = batch["text"].tolist()
-            for part in slices(texts):
-                found = np.concatenate(shingle_sets(texts[part], words))
-                total += np.bincount((found >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(total))
-        used = np.flatnonzero(total)
-        yield pd.DataFrame({"counter": used, "n": total[used]})
-
-    whole = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
-    rows = whole.mapInPandas(count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(1 << COUNTER_BITS, np.int64)
-    counts[rows["counter"]] = rows["n"]
-    return counts
-
-
 def _range_counts(s: np.ndarray) -> tuple:
     return len(s), np.bincount((s & np.uint64(RANGES - 1)).astype(np.int64), minlength=RANGES)
 
@@ -79,15 +55,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
     """
     sets = materialize(map_sets(docs, key, text, words, "n int, same binary", lambda s: (len(s), md5(s.tobytes()).digest())))
     nodes = materialize(sets.where("n > 0").groupBy("same").agg(F.min("key").alias("node"), F.max("key").alias("last")))
-    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, text, words))  # 2 MB at every size
-
-    def rarest(s: np.ndarray) -> tuple:
-        places = (s >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
-        longest = len(s) + 1 - -(-percent * len(s) // 100) if len(s) else 0
-        first = np.lexsort((s, counts.value[places]))[:longest]
-        return len(s), s[first].view(np.int64)
-
-    prefixes = map_sets(docs, key, text, words, "n int, prefix array<long>", rarest)
+    prefixes = rarest_shingles(docs, key, text, words, percent)
     prefixes = materialize(prefixes.join(nodes.select(F.col("node").alias("key")), "key", "left_semi"))
     postings = prefixes.select(F.posexplode("prefix").alias("at", "bucket"), "key", "n")
     links, labels = spanning_links(postings, percent, lambda pairs: _verified(pairs, docs, key, text, words, percent))

@@ -13,6 +13,9 @@ from pyspark.sql import types as T
 from creditscope.llm.corpus import hashed_ngrams, hashed_words, slices
 from creditscope.operators.sizing import join_small, materialize
 
+#: Bits of an n-gram's fingerprint that select its counter; rare n-grams are told from frequent ones by it.
+COUNTER_BITS = 18
+
 
 def shingle_sets(texts: list[str], words: int) -> list[np.ndarray]:
     """Sorted 64-bit fingerprints of the distinct word n-grams of each text.
@@ -56,12 +59,40 @@ def sets_of_pairs(pairs: DataFrame, docs: DataFrame, key: str, text: str, words:
     return materialize(map_sets(texts, "key", "text", words, schema, make))
 
 
-def unshared_counts(keys: DataFrame, docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
-    """``key`` and alone: how many n-grams of its set occur in no other set of ``keys``, where there are any."""
-    texts = join_small(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), keys, "key", "left_semi")
-    sets = map_sets(texts, "key", "text", words, "shingles array<long>", lambda s: (s.view(np.int64),))
-    held = sets.select("key", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.min("key").alias("key"), F.count("*").alias("holders"))
-    return held.where("holders = 1").groupBy("key").agg(F.count("*").cast("int").alias("alone"))
+def shingle_counts(docs: DataFrame, text: str, words: int) -> np.ndarray:
+    """How many n-grams of all texts fall on each of the 2**COUNTER_BITS counters."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(1 << COUNTER_BITS, np.int64)
+        for batch in batches:
+            texts = batch["text"].tolist()
+            for part in slices(texts):
+                found = np.concatenate(shingle_sets(texts[part], words))
+                total += np.bincount((found >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(total))
+        used = np.flatnonzero(total)
+        yield pd.DataFrame({"counter": used, "n": total[used]})
+
+    whole = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
+    rows = whole.mapInPandas(count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(1 << COUNTER_BITS, np.int64)
+    counts[rows["counter"]] = rows["n"]
+    return counts
+
+
+def rarest_shingles(docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
+    """key, n (size of its set) and prefix, the rarest n-grams of the set, rarest first.
+
+    Two sets that agree to ``percent`` per cent of their union have one of these in common.
+    """
+    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, text, words))  # 2 MB at every size
+
+    def rarest(s: np.ndarray) -> tuple:
+        places = (s >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+        longest = len(s) + 1 - -(-percent * len(s) // 100) if len(s) else 0
+        first = np.lexsort((s, counts.value[places]))[:longest]
+        return len(s), s[first].view(np.int64)
+
+    return map_sets(docs, key, text, words, "n int, prefix array<long>", rarest)
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:

@@ -5,7 +5,9 @@ differ in a place with the probability that their sets of n-grams differ by.
 Signatures are cut into chunks of equal width.  By the pigeonhole principle, two
 signatures within the allowed distance have a chunk with at most one difference,
 so every chunk is indexed once without each of its places.  That finds all
-pairs within the distance; whole sets confirm them.
+pairs within the distance; whole sets confirm them.  Edited copies of one text
+that are not near enough share many chunks all the same: such sets are compared
+only if they also share one of their rarest n-grams, as all linked sets do.
 """
 
 from __future__ import annotations
@@ -23,8 +25,8 @@ from pyspark.sql import types as T
 
 from creditscope.llm.components import placed, spanning_links
 from creditscope.llm.corpus import read_table
-from creditscope.llm.shingles import confirmed, map_sets, unshared_counts
-from creditscope.operators.sizing import materialize
+from creditscope.llm.shingles import confirmed, map_sets, rarest_shingles
+from creditscope.operators.sizing import join_small, materialize
 
 CHUNKS = 18
 #: N-grams that are hashed at a time, so that the products stay in the processor's cache.
@@ -125,8 +127,11 @@ def signature_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: st
         both = pairs.join(signature("a"), "a").join(signature("b"), "b")
         return confirmed(materialize(both.mapInPandas(near, pairs.schema)), docs, key, text, words, percent)
 
-    unshared = lambda keys: unshared_counts(keys, docs, key, text, words)
-    links, labels = spanning_links(postings, percent, verified, unshared)
+    def rarest(keys: DataFrame) -> DataFrame:
+        texts = join_small(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), keys, "key", "left_semi")
+        return rarest_shingles(texts, "key", "text", words, percent).select(F.posexplode("prefix").alias("at", "bucket"), "key", "n")
+
+    links, labels = spanning_links(postings, percent, verified, rarest)
     return placed(sets.drop("signature"), nodes.select("same", "node", "last"), links, labels, key)
 
 

@@ -134,6 +134,31 @@ def test_groups_of_near_copies_equal_brute_force(spark, monkeypatch, part_nodes,
     assert all(r.linked_to in linked if linked else r.linked_to is None for r, linked in zip(got, links, strict=True))
 
 
+def test_edited_copies_of_one_text_are_not_all_compared(spark, monkeypatch):
+    draw = random.Random(8)
+    text = words(draw, 150)
+    texts = [" ".join(text)]
+    for _ in range(120):  # nine edits each: no two copies are linked, but most share an edit with some other
+        copy = list(text)
+        for place in draw.sample(range(2, 148, 5), 9):
+            copy[place] = f"edit{draw.randrange(20)}"
+        texts.append(" ".join(copy))
+    compared = []
+
+    def counting(postings, percent, verified, *more):
+        def counted(pairs):
+            compared.append(pairs.count())
+            return verified(pairs)
+
+        return spanning_links(postings, percent, counted, *more)
+
+    spanning_links = signature_copies.spanning_links
+    monkeypatch.setattr(signature_copies, "spanning_links", counting)
+    got = {r["doc_id"]: r["component_id"] for r in signature_copies.signature_groups(table(spark, texts), words=4).collect()}
+    assert got == dict(enumerate(brute_force_groups(texts, 4, 80)[1]))
+    assert compared[1] < 10 * len(texts)
+
+
 def test_near_copies_of_chains_and_empty_tables(spark):
     draw = random.Random(8)
     chain = [words(draw, 80)]
