@@ -31,6 +31,11 @@ WIDTH = 16
 SHAPES = {"seen": (len(OFFSETS), CLASSES + 1, WIDTH), "out": (WIDTH, DIGITS * BASE), "bias": (1 + BASE + BASE**2, BASE)}
 BATCH = 2048
 ROUNDS = 2
+OUTPUTS = DIGITS * BASE
+#: Row of ``seen``, taken as one table, where the tokens of each neighbour start.
+STARTS = np.arange(len(OFFSETS))[:, None] * (CLASSES + 1)
+#: The outputs that stand for the digits of each id.
+PLACES = np.stack([np.arange(CLASSES) // BASE**2, np.arange(CLASSES) // BASE % BASE + BASE, np.arange(CLASSES) % BASE + 2 * BASE], 1)
 
 
 def _split(flat: np.ndarray) -> dict[str, np.ndarray]:
@@ -67,54 +72,81 @@ def tokens(encoder: bpe.ByteBpe, texts: list[str]) -> tuple[np.ndarray, np.ndarr
     return in_line(encoder.encode(texts))
 
 
-def _guess(w: dict[str, np.ndarray], line: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Hidden layer, the digits of the tokens at ``at``, their rows in ``bias``, and for all digits there what is proportional to their probability, with its sum."""
-    hidden = w["seen"][0][line[at + OFFSETS[0]]]
-    for k, o in enumerate(OFFSETS[1:], 1):
-        hidden += w["seen"][k][line[at + o]]
+def _runs(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values of sorted ``rows`` and where each begins."""
+    first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+    return rows[first], first
+
+
+def _by_id(line: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Order of the tokens at ``at`` by id, so that those with the same beginning stand together."""
+    return np.argsort(line[at].astype(np.uint16), kind="stable")  # 16 bits are sorted in linear time
+
+
+def _room() -> np.ndarray:
+    """Memory for the outputs of one batch and for their biases, used again for every batch."""
+    return np.empty((2, BATCH, OUTPUTS), np.float32)
+
+
+def _guess(w: dict[str, np.ndarray], line: np.ndarray, at: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, ...]:
+    """What the network makes of the tokens at ``at``, sorted by id.
+
+    Returns the rows of the neighbours in ``seen``, the hidden layer, the distinct beginnings (all digits but the last)
+    and where each starts, what is proportional to the probability of all digits, its sums, and the places of the true digits.
+    """
+    near = line[at + np.array(OFFSETS)[:, None]] + STARTS
+    seen = w["seen"].reshape(-1, WIDTH)
+    hidden = seen.take(near[0], 0)
+    for rows in near[1:]:
+        hidden += seen.take(rows, 0)
     np.tanh(hidden, out=hidden)
     ids = line[at]
-    begun = np.stack([np.zeros_like(ids), 1 + ids // BASE**2, 1 + BASE + ids // BASE], 1)
-    digits = np.stack([ids // BASE**2, ids // BASE % BASE, ids % BASE], 1)
-    p = (hidden @ w["out"]).reshape(-1, DIGITS, BASE)
-    p += w["bias"][begun]
-    np.exp(np.minimum(p, 80, out=p), out=p)  # within the range of 32-bit numbers
-    return hidden, digits, begun, p, (p.reshape(-1, BASE) @ np.ones(BASE, np.float32)).reshape(-1, DIGITS, 1) + np.float32(1e-30)
+    begun, first = _runs(ids // BASE)
+    bias = w["bias"].take(np.stack([0 * begun, 1 + begun // BASE, 1 + BASE + begun], 1), 0).reshape(-1, OUTPUTS)
+    owner = np.repeat(np.arange(len(first)), np.diff(first, append=len(ids)))
+    p = np.matmul(hidden, w["out"], out=room[0, : len(at)])
+    p += bias.take(owner, 0, out=room[1, : len(at)], mode="clip")
+    if np.abs(w["out"]).sum(0).max() + w["bias"].max() > 80:
+        np.minimum(p, 80, out=p)  # within the range of 32-bit numbers
+    np.exp(p, out=p)
+    total = (p.reshape(-1, BASE) @ np.ones(BASE, np.float32)).reshape(-1, DIGITS) + np.float32(1e-30)
+    return near, hidden, begun, first, p, total, PLACES.take(ids, 0) + np.arange(0, p.size, OUTPUTS)[:, None]
 
 
 def log_likelihood(weights: np.ndarray, line: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Natural logarithm of the probability of each token given its neighbours on both sides."""
-    w, out = _split(weights), np.zeros(len(at))
-    for first in range(0, len(at), BATCH):
-        part = at[first : first + BATCH]
-        _, digits, _, p, total = _guess(w, line, part)
-        out[first : first + BATCH] = np.log(np.take_along_axis(p, digits[:, :, None], 2) / total + 1e-30).sum((1, 2))
+    w, out, room = _split(weights), np.zeros(len(at)), _room()
+    for start in range(0, len(at), BATCH):
+        part = at[start : start + BATCH]
+        order = _by_id(line, part)
+        *_, p, total, true = _guess(w, line, part[order], room)
+        out[start + order] = np.log(p.take(true) / total + 1e-30).sum(1)
     return out
 
 
-def _summed(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct row numbers and the sum of the values of each."""
-    order = np.argsort(rows.astype(np.uint16), kind="stable")  # 16 bits are sorted in linear time
-    rows = rows[order]
-    first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
-    return rows[first], np.add.reduceat(values[order], first, axis=0)
-
-
 def train(weights: np.ndarray, squares: np.ndarray, line: np.ndarray, at: np.ndarray, rate: float = 0.2) -> None:
     """Adagrad steps on the tokens at ``at``, in place; only rows of tokens that occur are touched."""
-    w, sums = _split(weights), _split(squares)
-    for first in range(0, len(at), BATCH):
-        part = at[first : first + BATCH]
-        hidden, digits, begun, slope, whole = _guess(w, line, part)
-        slope /= whole * len(part)
-        slope[np.arange(len(part))[:, None], np.arange(DIGITS), digits] -= np.float32(1 / len(part))
-        flat = slope.reshape(len(part), -1)
-        back = (flat @ w["out"].T) * (1 - hidden**2)
-        steps = [(w["out"], sums["out"], slice(None), hidden.T @ flat), (w["bias"], sums["bias"], *_summed(begun.ravel(), slope.reshape(-1, BASE)))]
-        steps += [(w["seen"][k], sums["seen"][k], *_summed(line[part + o], back)) for k, o in enumerate(OFFSETS)]
-        for values, total, place, change in steps:
-            grown = total[place] + change**2
-            total[place] = grown
+    w, sums, room = _split(weights), _split(squares), _room()
+    for start in range(0, len(at), BATCH):
+        part = at[start : start + BATCH]
+        n = len(part)
+        near, hidden, begun, first, slope, total, true = _guess(w, line, part[_by_id(line, part)], room)
+        by_digit = slope.reshape(-1, BASE)
+        by_digit *= 1 / (total.reshape(-1, 1) * np.float32(n))
+        slope.reshape(-1)[true] -= np.float32(1 / n)
+        back = (slope @ w["out"].T) * (1 - hidden**2)
+        upper, second = _runs(begun // BASE)
+        middle = np.add.reduceat(slope[:, BASE : 2 * BASE], first[second], axis=0)
+        bias = np.concatenate([slope[:, :BASE].sum(0, keepdims=True), middle, np.add.reduceat(slope[:, 2 * BASE :], first, axis=0)])
+        order = np.argsort(near.ravel().astype(np.int32))
+        rows, begins = _runs(near.ravel()[order])
+        pairs = np.concatenate([back] * len(OFFSETS)).take(order, 0).view(np.complex64)  # two numbers are added at a time
+        steps = [("out", np.arange(WIDTH), hidden.T @ slope), ("bias", np.concatenate([[0], 1 + upper, 1 + BASE + begun]), bias)]
+        steps.append(("seen", rows, np.add.reduceat(pairs, begins, axis=0).view(np.float32)))
+        for name, place, change in steps:
+            values, squared = (x[name].reshape(-1, change.shape[1]) for x in (w, sums))
+            grown = squared.take(place, 0) + change * change
+            squared[place] = grown
             values[place] -= np.float32(rate) * change / np.sqrt(grown + np.float32(1e-10))
 
 
